@@ -1,0 +1,113 @@
+"""Versioned tables and published outputs on any Hadoop-compatible file system.
+
+Each write goes to a fresh version folder and becomes visible only when a commit record naming it
+is appended to the table's ``_commits`` log, after the data job has committed. Readers take the
+newest committed snapshot plus the appends committed after it. So a rerun replaces the result, a
+run stopped midway leaves no partial or doubled output (its folder is never committed), and nothing
+earlier is ever deleted: old versions stay for audit or rollback until an operator removes them.
+
+Appends carry an optional batch id; an append whose batch id is already committed is skipped, which
+makes micro-batch sinks exactly-once when a stream replays a batch after a restart.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark setting naming the store's root folder; defaults to a folder in the SQL warehouse.
+STORE_ROOT_SETTING = "spark.lexispark.store"
+
+_COMMIT_SCHEMA = "version string, kind string, path string, fmt string, batch_id long"
+
+
+def default_store_root(spark: SparkSession) -> str:
+    """The store root: the session's ``spark.lexispark.store``, else ``<warehouse>/lexispark``."""
+    configured = spark.conf.get(STORE_ROOT_SETTING, None)
+    if configured:
+        return configured.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{warehouse.rstrip('/')}/lexispark"
+
+
+def _new_version() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+class TableStore:
+    """Named, versioned datasets under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = (root or default_store_root(spark)).rstrip("/")
+
+    def _commits_path(self, name: str) -> str:
+        return f"{self.root}/{name}/_commits"
+
+    def _commit(self, name: str, version: str, kind: str, path: str, fmt: str, batch_id: int | None) -> None:
+        record = self.spark.createDataFrame([(version, kind, path, fmt, batch_id)], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").json(self._commits_path(name))
+
+    def commits(self, name: str) -> list:
+        """Commit records of ``name``, oldest first; one small row per write."""
+        try:
+            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits_path(name))
+            return sorted(log.collect(), key=lambda r: r["version"])
+        except Exception as exc:  # a table never written has no log yet
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                return []
+            raise
+
+    def write(self, name: str, df: DataFrame, fmt: str = "parquet", **options) -> str:
+        """Write ``df`` as the new snapshot of ``name``; returns the version folder."""
+        version = _new_version()
+        path = f"{self.root}/{name}/v_{version}"
+        df.write.mode("errorifexists").format(fmt).options(**options).save(path)
+        self._commit(name, version, "snapshot", path, fmt, None)
+        return path
+
+    def append(self, name: str, df: DataFrame, batch_id: int | None = None, fmt: str = "parquet") -> str | None:
+        """Append ``df`` to ``name``; a batch id already committed is skipped (returns None)."""
+        if batch_id is not None and any(r["batch_id"] == batch_id for r in self.commits(name)):
+            return None
+        version = _new_version()
+        path = f"{self.root}/{name}/a_{version}"
+        df.write.mode("errorifexists").format(fmt).save(path)
+        self._commit(name, version, "append", path, fmt, batch_id)
+        return path
+
+    def live_paths(self, name: str) -> list[tuple[str, str]]:
+        """``(path, fmt)`` of the newest snapshot and every append committed after it."""
+        live: list[tuple[str, str]] = []
+        for r in self.commits(name):
+            if r["kind"] == "snapshot":
+                live = [(r["path"], r["fmt"])]
+            else:
+                live.append((r["path"], r["fmt"]))
+        return live
+
+    def exists(self, name: str) -> bool:
+        return bool(self.live_paths(name))
+
+    def read(self, name: str, schema=None) -> DataFrame:
+        """The committed content of ``name``."""
+        live = self.live_paths(name)
+        if not live:
+            raise FileNotFoundError(f"no committed data for table {name!r} under {self.root}")
+        fmt = live[0][1]
+        reader = self.spark.read.format(fmt)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.load([p for p, _ in live])
+
+    def read_path(self, path: str, fmt: str = "parquet") -> DataFrame:
+        return self.spark.read.format(fmt).load(path)
+
+
+def batch_ids(store: TableStore, name: str) -> list[int]:
+    """Batch ids committed to ``name``."""
+    return [r["batch_id"] for r in store.commits(name) if r["batch_id"] is not None]
+
+
