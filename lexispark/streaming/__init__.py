@@ -1,0 +1,23 @@
+"""Structured Streaming jobs: the maintained feed lexicon, quarantine, page and file ingestion."""
+
+from lexispark.streaming.feed_stream import (
+    lexicon_changes,
+    maintained_category_counts,
+    maintained_lexicon,
+    quarantine_stream,
+    start_lexicon_stream,
+    start_quarantine_stream,
+)
+from lexispark.streaming.file_streams import read_landing, start_page_harvest, start_raw_line_ingest
+
+__all__ = [
+    "lexicon_changes",
+    "maintained_category_counts",
+    "maintained_lexicon",
+    "quarantine_stream",
+    "read_landing",
+    "start_lexicon_stream",
+    "start_page_harvest",
+    "start_quarantine_stream",
+    "start_raw_line_ingest",
+]
