@@ -91,13 +91,13 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.live_paths(name))
 
-    def read(self, name: str, schema=None) -> DataFrame:
-        """The committed content of ``name``."""
+    def read(self, name: str, schema=None, **options) -> DataFrame:
+        """The committed content of ``name``; ``options`` go to the reader (e.g. CSV dialect)."""
         live = self.live_paths(name)
         if not live:
             raise FileNotFoundError(f"no committed data for table {name!r} under {self.root}")
         fmt = live[0][1]
-        reader = self.spark.read.format(fmt)
+        reader = self.spark.read.format(fmt).options(**options)
         if schema is not None:
             reader = reader.schema(schema)
         return reader.load([p for p, _ in live])
