@@ -30,6 +30,11 @@ def _lexicon(spark: SparkSession, root: str) -> DataFrame:
     return _inputs(spark, root).lexicon()
 
 
+def _stored_lexicon(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
+    """Build the lexicon once, store it and read it back, for jobs that publish several outputs."""
+    return lexicon_jobs.store_lexicon(store, "lexicon", _lexicon(spark, root))
+
+
 # Sources -------------------------------------------------------------------------------------
 
 
@@ -179,6 +184,16 @@ def headword_token_counts(spark: SparkSession, root: str) -> DataFrame:
     return ops.headword_token_counts(_lexicon(spark, root))
 
 
+def headword_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Headwords that collide once case, spacing and accent composition are folded."""
+    return ops.headword_variants(_lexicon(spark, root))
+
+
+def category_label_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Category labels that are case or spacing variants of a curated label."""
+    return ops.category_label_variants(_lexicon(spark, root))
+
+
 # Statistics ----------------------------------------------------------------------------------
 
 
@@ -286,8 +301,9 @@ def guide_section(spark: SparkSession, root: str, category: str = "kinship") ->
 
 def flashcard_export(spark: SparkSession, root: str) -> DataFrame:
     """Flashcards of the lexicon, also published as a tab-separated import file set."""
-    cards = flashcards(_lexicon(spark, root))
-    TableStore(spark).write("flashcards_tsv", flashcard_lines(cards), fmt="text")
+    store = TableStore(spark)
+    cards = flashcards(_stored_lexicon(spark, root, store))
+    store.write("flashcards_tsv", flashcard_lines(cards), fmt="text")
     return cards
 
 
@@ -297,20 +313,21 @@ def flashcard_export(spark: SparkSession, root: str) -> DataFrame:
 def write_lexicon_csv(spark: SparkSession, root: str) -> DataFrame:
     """Publish the lexicon as CSV and return the published rows read back, numbered."""
     store = TableStore(spark)
-    path = publish.write_lexicon_csv(_lexicon(spark, root), store)
+    path = publish.write_lexicon_csv(_stored_lexicon(spark, root, store), store)
     return publish.read_lexicon_csv(store, path)
 
 
 def write_materials_json(spark: SparkSession, root: str) -> DataFrame:
     """Publish the study materials as JSON and return the rows per section read back."""
     store = TableStore(spark)
-    paths = publish.write_materials_json(_lexicon(spark, root), store)
+    paths = publish.write_materials_json(_stored_lexicon(spark, root, store), store)
     return publish.materials_section_counts(store, paths)
 
 
 def write_markdown_guide(spark: SparkSession, root: str) -> DataFrame:
     """Publish the Markdown guide and return its numbered blocks."""
-    _, blocks = publish.write_markdown_guide(_lexicon(spark, root), TableStore(spark))
+    store = TableStore(spark)
+    _, blocks = publish.write_markdown_guide(_stored_lexicon(spark, root, store), store)
     return blocks
 
 

@@ -17,6 +17,7 @@ from lexispark.operators.materials import (
     group_by_difficulty,
 )
 from lexispark.operators.ordering import ensure_checkpoint_dir, first_rows, with_position
+from lexispark.operators.review import category_label_variants, headword_variants
 from lexispark.operators.select import (
     blank_explanations,
     cultural_insights,
@@ -49,6 +50,7 @@ __all__ = [
     "build_lexicon",
     "build_materials",
     "category_counts",
+    "category_label_variants",
     "category_entry_pages",
     "combine_sources",
     "complexity_by_category",
@@ -70,6 +72,7 @@ __all__ = [
     "guide_blocks",
     "guide_section",
     "headword_token_counts",
+    "headword_variants",
     "lexicon_with_tier",
     "ordered_guide",
     "overridden_compounds",

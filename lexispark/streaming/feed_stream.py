@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,29 +58,29 @@ def _first_per_word(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _keep_first(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Update a headword's winner; emit the new winner and the replaced category on change."""
-    (word,) = key
+    """Update a headword's winner; emit the new winner and the replaced category on change.
+
+    Called once per headword per micro-batch, so the common case (one chunk of one row after the
+    map-side reduction) avoids sorting and builds the output by slicing the input.
+    """
     current = state.get if state.exists else None
-    best = current
+    best_key = None if current is None else (int(current[0]), int(current[1]))
+    best_pdf, best_i = None, 0
     for pdf in rows:
-        if pdf.empty:
+        n = len(pdf)
+        if n == 0:
             continue
-        top = pdf.sort_values(["source_rank", "seq"], kind="stable").iloc[0]
-        candidate = (int(top["source_rank"]), int(top["seq"]), top["explanation"], top["category"])
-        if best is None or candidate[:2] < tuple(best[:2]):
-            best = candidate
-    if best is not None and (current is None or tuple(best[:2]) != tuple(current[:2])):
-        state.update(best)
-        yield pd.DataFrame(
-            {
-                "word": [word],
-                "explanation": [best[2]],
-                "category": [best[3]],
-                "source_rank": [best[0]],
-                "seq": [best[1]],
-                "previous_category": [None if current is None else current[3]],
-            }
-        )
+        i = 0 if n == 1 else int(np.lexsort((pdf["seq"].to_numpy(), pdf["source_rank"].to_numpy()))[0])
+        candidate = (int(pdf["source_rank"].iat[i]), int(pdf["seq"].iat[i]))
+        if best_key is None or candidate < best_key:
+            best_key, best_pdf, best_i = candidate, pdf, i
+    if best_pdf is None:
+        return
+    row = best_pdf.iloc[best_i : best_i + 1]
+    state.update((best_key[0], best_key[1], row["explanation"].iat[0], row["category"].iat[0]))
+    out = row[["word", "explanation", "category", "source_rank", "seq"]].copy()
+    out["previous_category"] = None if current is None else current[3]
+    yield out
 
 
 def valid_feed_entries(feed: DataFrame, ranks: DataFrame) -> DataFrame:

@@ -17,6 +17,13 @@ DEFAULT_TIERS = (
     ("intermediate", ("kinship", "time", "space")),
 )
 
+# The category labels of the built-in lexicon, in order of first appearance; the curated label set
+# that label-variant reports compare against.
+DEFAULT_LABELS = (
+    "kinship", "emotion", "philosophy", "virtue", "social", "quality", "food", "ritual", "sensory",
+    "time", "space", "manner", "grammar", "direction", "multiple", "spatial", "compound",
+)
+
 # Tier of every label that no tier above lists.
 DEFAULT_FALLBACK_TIER = "advanced"
 

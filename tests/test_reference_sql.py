@@ -9,7 +9,7 @@ import pytest
 
 from conftest import as_bag, duck
 from lexispark import jobs
-from lexispark.operators import curate, guide, select, stats
+from lexispark.operators import curate, guide, review, select, stats
 from lexispark.plans.reference_sql import FEED_ONLY_VIEWS, compose
 from lexispark.sources import compounds, feed, pages, raw_lines, themes
 
@@ -57,6 +57,8 @@ CASES = {
     "guide_section": (jobs.guide_section, compose(guide.GUIDE_SECTION_SQL)),
     "write_markdown_guide": (jobs.write_markdown_guide, compose(guide.GUIDE_BLOCKS_SQL)),
     "merge_new_entries": (jobs.merge_new_entries, compose(LEXICON, FEED_ONLY_VIEWS)),
+    "headword_variants": (jobs.headword_variants, compose(review.HEADWORD_VARIANTS_SQL)),
+    "category_label_variants": (jobs.category_label_variants, compose(review.CATEGORY_LABEL_VARIANTS_SQL)),
 }
 
 
