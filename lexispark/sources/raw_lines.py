@@ -20,8 +20,9 @@ from lexispark.sources.catalog import with_source_rank
 FIELDS = ("word", "explanation", "category")
 
 # One CSV field as written: a quoted field (quotes doubled inside, line breaks allowed) or an
-# unquoted run without comma, quote or line break.
-CSV_FIELD = r'("(?:[^"]|"")*"|[^",\r\n]*)'
+# unquoted run without comma, quote or line break. The quoted form is written as an unrolled loop
+# so that the regex engine iterates over long fields instead of recursing per character.
+CSV_FIELD = r'("[^"]*(?:""[^"]*)*"|[^",\r\n]*)'
 
 # A whole line holding exactly three fields, and a whole line holding any number of fields.
 CSV_RECORD3 = "^" + CSV_FIELD + "," + CSV_FIELD + "," + CSV_FIELD + r"\z"
@@ -162,10 +163,10 @@ SELECT line_id, source_id, file_name, line_no, fmt,
               AND coalesce(json_type(line, '$.category') = 'VARCHAR', false)
             WHEN fmt = 'jsonl' THEN false
             WHEN fmt = 'csv' THEN
-              regexp_full_match(line, '("(?:[^"]|"")*"|[^",\\r\\n]*),("(?:[^"]|"")*"|[^",\\r\\n]*),("(?:[^"]|"")*"|[^",\\r\\n]*)')
-              AND regexp_extract(line, '^("(?:[^"]|"")*"|[^",\\r\\n]*),("(?:[^"]|"")*"|[^",\\r\\n]*),("(?:[^"]|"")*"|[^",\\r\\n]*)$', 1) <> ''
-              AND regexp_extract(line, '^("(?:[^"]|"")*"|[^",\\r\\n]*),("(?:[^"]|"")*"|[^",\\r\\n]*),("(?:[^"]|"")*"|[^",\\r\\n]*)$', 2) <> ''
-              AND regexp_extract(line, '^("(?:[^"]|"")*"|[^",\\r\\n]*),("(?:[^"]|"")*"|[^",\\r\\n]*),("(?:[^"]|"")*"|[^",\\r\\n]*)$', 3) <> ''
+              regexp_full_match(line, '("[^"]*(?:""[^"]*)*"|[^",\\r\\n]*),("[^"]*(?:""[^"]*)*"|[^",\\r\\n]*),("[^"]*(?:""[^"]*)*"|[^",\\r\\n]*)')
+              AND regexp_extract(line, '^("[^"]*(?:""[^"]*)*"|[^",\\r\\n]*),("[^"]*(?:""[^"]*)*"|[^",\\r\\n]*),("[^"]*(?:""[^"]*)*"|[^",\\r\\n]*)$', 1) <> ''
+              AND regexp_extract(line, '^("[^"]*(?:""[^"]*)*"|[^",\\r\\n]*),("[^"]*(?:""[^"]*)*"|[^",\\r\\n]*),("[^"]*(?:""[^"]*)*"|[^",\\r\\n]*)$', 2) <> ''
+              AND regexp_extract(line, '^("[^"]*(?:""[^"]*)*"|[^",\\r\\n]*),("[^"]*(?:""[^"]*)*"|[^",\\r\\n]*),("[^"]*(?:""[^"]*)*"|[^",\\r\\n]*)$', 3) <> ''
             ELSE false END AS ok,
        line
 FROM raw_entry_lines
@@ -179,9 +180,9 @@ SELECT CASE WHEN r.fmt = 'jsonl' THEN json_extract_string(r.line, '$.word') ELSE
        s.source_rank, r.line_id AS seq
 FROM (SELECT *,
         CASE WHEN fmt = 'csv' THEN list_transform(
-          [regexp_extract(line, '^("(?:[^"]|"")*"|[^",\\r\\n]*),("(?:[^"]|"")*"|[^",\\r\\n]*),("(?:[^"]|"")*"|[^",\\r\\n]*)$', 1),
-           regexp_extract(line, '^("(?:[^"]|"")*"|[^",\\r\\n]*),("(?:[^"]|"")*"|[^",\\r\\n]*),("(?:[^"]|"")*"|[^",\\r\\n]*)$', 2),
-           regexp_extract(line, '^("(?:[^"]|"")*"|[^",\\r\\n]*),("(?:[^"]|"")*"|[^",\\r\\n]*),("(?:[^"]|"")*"|[^",\\r\\n]*)$', 3)],
+          [regexp_extract(line, '^("[^"]*(?:""[^"]*)*"|[^",\\r\\n]*),("[^"]*(?:""[^"]*)*"|[^",\\r\\n]*),("[^"]*(?:""[^"]*)*"|[^",\\r\\n]*)$', 1),
+           regexp_extract(line, '^("[^"]*(?:""[^"]*)*"|[^",\\r\\n]*),("[^"]*(?:""[^"]*)*"|[^",\\r\\n]*),("[^"]*(?:""[^"]*)*"|[^",\\r\\n]*)$', 2),
+           regexp_extract(line, '^("[^"]*(?:""[^"]*)*"|[^",\\r\\n]*),("[^"]*(?:""[^"]*)*"|[^",\\r\\n]*),("[^"]*(?:""[^"]*)*"|[^",\\r\\n]*)$', 3)],
           lambda x: CASE WHEN starts_with(x, '"') THEN replace(substr(x, 2, length(x) - 2), '""', '"') ELSE x END) END AS fs,
         fs[1] AS f1, fs[2] AS f2, fs[3] AS f3
       FROM raw_lines WHERE ok AND NOT is_header) r

@@ -4,7 +4,9 @@ from lexispark.streaming.feed_stream import (
     lexicon_changes,
     maintained_category_counts,
     maintained_lexicon,
+    quarantine_path,
     quarantine_stream,
+    start_feed_maintenance,
     start_lexicon_stream,
     start_quarantine_stream,
 )
@@ -14,8 +16,10 @@ __all__ = [
     "lexicon_changes",
     "maintained_category_counts",
     "maintained_lexicon",
+    "quarantine_path",
     "quarantine_stream",
     "read_landing",
+    "start_feed_maintenance",
     "start_lexicon_stream",
     "start_page_harvest",
     "start_quarantine_stream",

@@ -185,3 +185,29 @@ def start_quarantine_stream(feed: DataFrame, path: str, checkpoint: str, trigger
         .trigger(**(trigger or {"availableNow": True}))
     )
     return writer.start(path)
+
+
+def start_feed_maintenance(
+    read_feed,
+    ranks: DataFrame,
+    store: TableStore,
+    checkpoint_root: str,
+    name: str = "stream_lexicon",
+    trigger: dict | None = None,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start both continuous feed jobs: the maintained lexicon and the feed quarantine.
+
+    ``read_feed()`` returns a new streaming DataFrame of the feed (one per query, as each query
+    tracks its own progress). Rejected deliveries are appended, each once, to the Parquet folder
+    ``<store root>/<name>_quarantine``; checkpoints live under ``checkpoint_root``.
+    """
+    lexicon = start_lexicon_stream(read_feed(), ranks, store, f"{checkpoint_root}/lexicon", name, trigger)
+    quarantine = start_quarantine_stream(
+        read_feed(), quarantine_path(store, name), f"{checkpoint_root}/quarantine", trigger
+    )
+    return lexicon, quarantine
+
+
+def quarantine_path(store: TableStore, name: str = "stream_lexicon") -> str:
+    """Folder of the rejected deliveries written by ``start_feed_maintenance``."""
+    return f"{store.root}/{name}_quarantine"

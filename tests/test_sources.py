@@ -57,6 +57,7 @@ CSV_LINES = [
     'bad,a "quoted" middle,food',
     "",
     " pad , x ,social ",
+    'long,"' + "x " * 30000 + '""quoted"" tail",food',
 ]
 
 

@@ -22,7 +22,9 @@ from lexispark.sources.raw_lines import classify_raw_lines, parse_raw_entry_line
 from lexispark.streaming import (
     maintained_category_counts,
     maintained_lexicon,
+    quarantine_path,
     read_landing,
+    start_feed_maintenance,
     start_lexicon_stream,
     start_page_harvest,
     start_quarantine_stream,
@@ -154,3 +156,24 @@ def test_page_and_raw_line_streams(spark, ranks, tmp_path):
     batch = parse_raw_entry_lines(classify_raw_lines(spark.createDataFrame(lines, RAW_ENTRY_LINES)), ranks)
     assert got == sorted(tuple(r) for r in batch.collect())
     assert sorted(r["line_id"] for r in store.read("stream_raw_quarantine").collect()) == [3, 5]
+
+
+def test_feed_maintenance_keeps_lexicon_and_quarantine(spark, ranks, tmp_path):
+    folder = str(tmp_path)
+    store = TableStore(spark, f"{folder}/store")
+
+    def run():
+        for q in start_feed_maintenance(
+            lambda: read_landing(spark, f"{folder}/landing", ENTRY_FEED, 2), ranks, store, f"{folder}/ck"
+        ):
+            q.awaitTermination()
+
+    land(spark, feed_rows(ARRIVALS[0]), ENTRY_FEED, folder, 0)
+    run()
+    land(spark, feed_rows(ARRIVALS[1]), ENTRY_FEED, folder, 1)
+    land(spark, feed_rows(ARRIVALS[2]), ENTRY_FEED, folder, 2)
+    run()
+    all_rows = spark.createDataFrame([r for a in ARRIVALS for r in feed_rows(a)], ENTRY_FEED)
+    assert sorted(maintained_lexicon(store).collect()) == sorted(ops.build_lexicon(ingest_entry_feed(all_rows, ranks)).collect())
+    rejected = sorted(tuple(r) for r in spark.read.parquet(quarantine_path(store)).collect())
+    assert rejected == sorted(tuple(r) for r in quarantine_invalid_entries(all_rows).collect())
