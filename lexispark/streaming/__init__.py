@@ -1,7 +1,7 @@
 """Structured Streaming jobs: the maintained feed lexicon, quarantine, page and file ingestion."""
 
 from lexispark.streaming.feed_stream import (
-    lexicon_changes,
+    lexicon_winners,
     maintained_category_counts,
     maintained_lexicon,
     quarantine_path,
@@ -13,7 +13,7 @@ from lexispark.streaming.feed_stream import (
 from lexispark.streaming.file_streams import read_landing, start_page_harvest, start_raw_line_ingest
 
 __all__ = [
-    "lexicon_changes",
+    "lexicon_winners",
     "maintained_category_counts",
     "maintained_lexicon",
     "quarantine_path",

@@ -8,14 +8,17 @@ the batch feed lexicon, whatever the arrival order.
 
 Plan per micro-batch:
 
-1. ``mapInPandas`` keeps the first row per headword inside each input partition (a map-side
-   combine), so a headword holding a large share of the feed sends one row per partition to the
-   shuffle.
-2. ``applyInPandasWithState`` keyed by headword holds the current winner in the state store and
-   emits a row only when the winner changes, together with the category it replaces.
-3. ``foreachBatch`` appends the changed rows and per-category count deltas (+1 new, -1 replaced) to
-   the ``TableStore``; appends are keyed by batch id, so a batch replayed after a restart is
-   skipped. Progress (source offsets and state) lives in the checkpoint folder.
+1. A streaming aggregation keyed by headword keeps ``min(struct(source_rank, seq, ...))`` in the
+   state store. It is Spark's own stateful operator: partial aggregation before the shuffle turns a
+   headword holding a large share of the feed into one row per input partition, and state updates
+   run in the JVM. In update mode it emits the current winner of every headword the batch touched.
+2. ``foreachBatch`` finds the previous winners of those headwords in the stored change log (a
+   semi-join against the touched headwords, broadcast when their number is within a bound, and
+   restricted to earlier batches so that a replayed batch sees what the first attempt saw), keeps
+   the headwords whose winner changed, and appends them with the category they replace, together
+   with per-category count deltas (+1 new, -1 replaced). Appends are keyed by batch id, so a batch
+   replayed after a restart is skipped. Progress (source offsets and state) lives in the checkpoint
+   folder.
 
 Reading the maintained lexicon resolves the change log with the same first-wins rule; category
 counts are the sums of the deltas.
@@ -23,19 +26,14 @@ counts are the sums of the deltas.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lexispark.functions.labels import cultural_flag
 from lexispark.functions.text import token_count
 from lexispark.operators.curate import dedup_first
-from lexispark.operators.ordering import with_position
+from lexispark.operators.ordering import ensure_checkpoint_dir, with_position
 from lexispark.schemas import LEXICON_COLUMNS
 from lexispark.sinks.store import TableStore
 from lexispark.sources.feed import is_valid_entry, rejection_reason
@@ -43,44 +41,11 @@ from lexispark.sources.catalog import with_source_rank
 from lexispark.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 
 ENTRY_SCHEMA = "word string, explanation string, category string, source_rank int, seq long"
-CHANGE_SCHEMA = ENTRY_SCHEMA + ", previous_category string"
-STATE_SCHEMA = "source_rank int, seq long, explanation string, category string"
-CHANGE_SCHEMA_COLUMNS = ("word", "explanation", "category", "source_rank", "seq", "previous_category")
-
-
-def _first_per_word(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Within one partition, keep the row with the smallest (source_rank, seq) per headword."""
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        ordered = pdf.sort_values(["word", "source_rank", "seq"], kind="stable")
-        yield ordered.drop_duplicates(subset=["word"], keep="first")
-
+CHANGE_SCHEMA_COLUMNS = ("word", "explanation", "category", "source_rank", "seq", "previous_category", "batch_id")
 
-def _keep_first(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Update a headword's winner; emit the new winner and the replaced category on change.
-
-    Called once per headword per micro-batch, so the common case (one chunk of one row after the
-    map-side reduction) avoids sorting and builds the output by slicing the input.
-    """
-    current = state.get if state.exists else None
-    best_key = None if current is None else (int(current[0]), int(current[1]))
-    best_pdf, best_i = None, 0
-    for pdf in rows:
-        n = len(pdf)
-        if n == 0:
-            continue
-        i = 0 if n == 1 else int(np.lexsort((pdf["seq"].to_numpy(), pdf["source_rank"].to_numpy()))[0])
-        candidate = (int(pdf["source_rank"].iat[i]), int(pdf["seq"].iat[i]))
-        if best_key is None or candidate < best_key:
-            best_key, best_pdf, best_i = candidate, pdf, i
-    if best_pdf is None:
-        return
-    row = best_pdf.iloc[best_i : best_i + 1]
-    state.update((best_key[0], best_key[1], row["explanation"].iat[0], row["category"].iat[0]))
-    out = row[["word", "explanation", "category", "source_rank", "seq"]].copy()
-    out["previous_category"] = None if current is None else current[3]
-    yield out
+# Most headwords touched by one micro-batch that are broadcast to find their previous winners;
+# beyond it the change log is joined by shuffle.
+MAX_BROADCAST_TOUCHED = 1_000_000
 
 
 def valid_feed_entries(feed: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -89,19 +54,44 @@ def valid_feed_entries(feed: DataFrame, ranks: DataFrame) -> DataFrame:
     return with_source_rank(rows, ranks).select("word", "explanation", "category", "source_rank", "seq")
 
 
-def lexicon_changes(feed: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Streaming rows of headwords whose first entry changed, with the category replaced."""
+def lexicon_winners(feed: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Streaming current winner of each headword touched by a micro-batch (update mode).
+
+    The struct orders by ``(source_rank, seq)`` first, which is unique per entry, so its minimum is
+    the first-wins row; re-delivered copies are equal rows and change nothing.
+    """
     entries = valid_feed_entries(feed, ranks)
-    combined = entries.mapInPandas(_first_per_word, ENTRY_SCHEMA)
-    return combined.groupBy("word").applyInPandasWithState(
-        _keep_first,
-        outputStructType=CHANGE_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    first = F.min(F.struct("source_rank", "seq", "explanation", "category")).alias("first")
+    return entries.groupBy("word").agg(first).select(
+        "word", "first.explanation", "first.category", "first.source_rank", "first.seq"
     )
 
 
+def winner_changes(winners: DataFrame, log: DataFrame | None, batch_id: int) -> DataFrame:
+    """Headwords of ``winners`` whose first entry differs from the one in ``log`` before ``batch_id``.
+
+    ``log`` holds earlier changes with their ``batch_id``; the latest earlier winner of a headword is
+    its first-wins row there. Each returned row carries the category it replaces (null when new).
+    """
+    if log is None:
+        return winners.withColumn("previous_category", F.lit(None).cast("string"))
+    touched = winners.select(F.col("word").alias("touched_word"))
+    if touched.limit(MAX_BROADCAST_TOUCHED + 1).count() <= MAX_BROADCAST_TOUCHED:
+        touched = F.broadcast(touched)
+    earlier = log.where(F.col("batch_id") < F.lit(batch_id))
+    earlier = earlier.join(touched, earlier["word"] == touched["touched_word"], "left_semi")
+    previous = dedup_first(earlier.select("word", "source_rank", "seq", "category")).select(
+        "word",
+        F.col("source_rank").alias("previous_rank"),
+        F.col("seq").alias("previous_seq"),
+        F.col("category").alias("previous_category"),
+    )
+    changed = F.col("previous_rank").isNull() | (F.col("previous_rank") != F.col("source_rank")) | (
+        F.col("previous_seq") != F.col("seq")
+    )
+    return winners.join(previous, "word", "left").where(changed).drop("previous_rank", "previous_seq")
+
+
 def category_deltas(changes: DataFrame) -> DataFrame:
     """Per category: +1 for each new winner, -1 for each replaced winner."""
     plus = changes.select("category", F.lit(1).alias("delta"))
@@ -120,22 +110,26 @@ def start_lexicon_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start maintaining the feed lexicon (``<name>_changes``) and its counts (``<name>_deltas``)."""
-    changes = lexicon_changes(feed, ranks)
+    winners = lexicon_winners(feed, ranks)
+    log_name = f"{name}_changes"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            store.append(f"{name}_changes", batch.select(*CHANGE_SCHEMA_COLUMNS), batch_id)
-            store.append(f"{name}_deltas", category_deltas(batch), batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+        # The touched winners are used on both sides of a join; a reliable checkpoint runs the
+        # stateful plan once and lets later steps (and retried tasks) read its output instead.
+        ensure_checkpoint_dir(batch.sparkSession)
+        touched = batch.checkpoint(eager=True)
+        log = store.read(log_name) if store.exists(log_name) else None
+        changes = winner_changes(touched, log, batch_id).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        path = store.append(log_name, changes.select(*CHANGE_SCHEMA_COLUMNS), batch_id)
+        # The committed changes of this batch, whether written now or by an earlier attempt.
+        written = store.read_path(path) if path else store.read(log_name).where(F.col("batch_id") == batch_id)
+        store.append(f"{name}_deltas", category_deltas(written), batch_id)
+
+    writer = winners.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
 
-
 def maintained_lexicon(store: TableStore, name: str = "stream_lexicon", taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
     """The lexicon maintained by the stream: the first-wins resolution of its change log."""
     if not store.exists(f"{name}_changes"):
