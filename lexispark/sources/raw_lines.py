@@ -47,41 +47,42 @@ def _csv_value(raw: Column) -> Column:
     return F.when(raw.startswith('"'), F.regexp_replace(inner, '""', '"')).when(raw != "", raw)
 
 
-def _decode_csv(df: DataFrame) -> DataFrame:
-    fields = {}
-    for i, name in enumerate(FIELDS, start=1):
-        raw = F.regexp_extract("line", CSV_RECORD3, i)
-        fields[name] = raw
-    out = df
-    for name, raw in fields.items():
-        out = out.withColumn("raw", raw).withColumn(f"csv_{name}", _csv_value(F.col("raw")))
-    return out.drop("raw")
-
-
 def classify_raw_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its decoded fields, ``is_header`` and a ``reason`` (null when valid)."""
+    """Every line with its decoded fields, ``is_header`` and a ``reason`` (null when valid).
+
+    Each line is parsed once, in its own format, in one projection: the JSON parse (``v``) and the
+    raw CSV fields become columns. The verdict and the decoded fields are then read from those
+    columns through a one-row ``inline`` generator, so that a later filter on ``reason`` stays
+    above the parse; a filter pushed below it would repeat the JSON parse once per reference.
+    """
     is_csv = F.col("fmt") == "csv"
     is_json = F.col("fmt") == "jsonl"
-    is_header = is_csv & (F.col("line_no") == 0)
+    parsed = lines.select(
+        "line_id",
+        "source_id",
+        "file_name",
+        "line_no",
+        "fmt",
+        "line",
+        F.when(is_json, F.expr("try_parse_json(line)")).alias("v"),
+        F.when(is_csv, F.col("line").rlike(CSV_RECORD)).alias("csv_parses"),
+        F.when(is_csv, F.col("line").rlike(CSV_RECORD3)).alias("csv_three"),
+        *[F.when(is_csv, F.regexp_extract("line", CSV_RECORD3, i)).alias(f"csv_raw_{i}") for i in (1, 2, 3)],
+    )
 
-    variant = F.expr("try_parse_json(line)")
-    df = lines.withColumn("v", variant)
     json_is_object = F.expr("schema_of_variant(v)").startswith("OBJECT") & F.col("line").rlike(JSON_TAIL)
-    json_types = {name: F.expr(f"schema_of_variant(variant_get(v, '$.{name}'))") for name in FIELDS}
     json_missing = None
     json_wrong = None
     for name in FIELDS:
-        t = json_types[name]
+        t = F.expr(f"schema_of_variant(variant_get(v, '$.{name}'))")
         missing = t.isNull() | (t == "VOID")
         wrong = ~missing & (t != "STRING")
         json_missing = missing if json_missing is None else (json_missing | missing)
         json_wrong = wrong if json_wrong is None else (json_wrong | wrong)
+    csv_values = {name: _csv_value(F.col(f"csv_raw_{i}")) for i, name in enumerate(FIELDS, start=1)}
+    csv_missing = csv_values["word"].isNull() | csv_values["explanation"].isNull() | csv_values["category"].isNull()
 
-    df = _decode_csv(df)
-    csv_three = F.col("line").rlike(CSV_RECORD3)
-    csv_parses = F.col("line").rlike(CSV_RECORD)
-    csv_missing = F.col("csv_word").isNull() | F.col("csv_explanation").isNull() | F.col("csv_category").isNull()
-
+    is_header = is_csv & (F.col("line_no") == 0)
     reason = (
         F.when(is_header, F.lit(None).cast("string"))
         .when(F.col("line") == "", F.lit(EMPTY_LINE))
@@ -90,26 +91,22 @@ def classify_raw_lines(lines: DataFrame) -> DataFrame:
         .when(is_json & json_missing, F.lit(MISSING_FIELD))
         .when(is_json & json_wrong, F.lit(WRONG_TYPE))
         .when(is_json, F.lit(None).cast("string"))
-        .when(is_csv & ~csv_parses, F.lit(MALFORMED))
-        .when(is_csv & ~csv_three, F.lit(WRONG_FIELD_COUNT))
+        .when(is_csv & ~F.col("csv_parses"), F.lit(MALFORMED))
+        .when(is_csv & ~F.col("csv_three"), F.lit(WRONG_FIELD_COUNT))
         .when(is_csv & csv_missing, F.lit(MISSING_FIELD))
         .when(is_csv, F.lit(None).cast("string"))
         .otherwise(F.lit(UNKNOWN_FORMAT))
     )
     decoded = {
-        name: F.when(is_json, F.expr(f"variant_get(v, '$.{name}', 'string')")).otherwise(F.col(f"csv_{name}"))
+        name: F.when(is_json, F.expr(f"variant_get(v, '$.{name}', 'string')")).otherwise(csv_values[name])
         for name in FIELDS
     }
-    return df.select(
-        "line_id",
-        "source_id",
-        "file_name",
-        "line_no",
-        "fmt",
+    verdict = F.struct(
         is_header.alias("is_header"),
         reason.alias("reason"),
         *[decoded[name].alias(name) for name in FIELDS],
     )
+    return parsed.select("line_id", "source_id", "file_name", "line_no", "fmt", F.inline(F.array(verdict)))
 
 
 def parse_raw_entry_lines(classified: DataFrame, ranks: DataFrame) -> DataFrame:
