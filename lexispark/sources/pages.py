@@ -8,7 +8,7 @@ nothing. Glosses keep their tags, entities and line breaks as written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexispark.schemas import ENTRY_COLUMNS
@@ -17,14 +17,34 @@ from lexispark.sources.catalog import with_source_rank
 # One glossary entry. Groups: 1 category, 2 headword, 3 gloss. (?s) lets a gloss span lines.
 ENTRY_PATTERN = r'(?s)<dt(?: data-cat="([^"]*)")?>([^<]*)</dt><dd>(.*?)</dd>'
 
+# Opening of a term tag that carries a category.
+CATEGORY_OPEN = '<dt data-cat="'
+
 # seq of a harvested entry = page_id * PAGE_STRIDE + its match position in the page.
 PAGE_STRIDE = 100_000
 
 
+def match_fields(m: Column) -> tuple[Column, Column, Column]:
+    """``(category, word, gloss)`` of one whole ``ENTRY_PATTERN`` match, by position.
+
+    A match is ``<dt>`` or ``<dt data-cat="C">`` (C has no ``"``), a headword without ``<``,
+    ``</dt><dd>``, the gloss, and ``</dd>``; so the fields are cut out with string offsets instead
+    of matching the pattern again.
+    """
+    has_cat = m.startswith(CATEGORY_OPEN)
+    category = F.when(has_cat, F.substring_index(m.substr(F.lit(len(CATEGORY_OPEN) + 1), F.length(m)), '"', 1))
+    open_len = F.when(has_cat, F.length(category) + len(CATEGORY_OPEN) + 2).otherwise(F.lit(len("<dt>")))
+    rest = m.substr(open_len + 1, F.length(m))
+    word = F.substring_index(rest, "<", 1)
+    gloss_start = F.length(word) + len("</dt><dd>") + 1
+    gloss = rest.substr(gloss_start, F.length(rest) - gloss_start + 1 - len("</dd>"))
+    return category, word, gloss
+
+
 def harvest_glossary_pages(pages: DataFrame, ranks: DataFrame) -> DataFrame:
     """Entries of every page, in page then position order, with ``page_id`` kept.
 
-    The page is scanned once for whole matches; each (short) match is then split into its fields.
+    The page is scanned once for whole matches; each match is then cut into its fields.
     Everything happens inside the scan task, so harvesting never shuffles.
     """
     pattern = F.lit(ENTRY_PATTERN)
@@ -33,12 +53,13 @@ def harvest_glossary_pages(pages: DataFrame, ranks: DataFrame) -> DataFrame:
         "source_id",
         F.posexplode(F.regexp_extract_all("html", pattern, 0)).alias("pos", "m"),
     )
+    category, word, gloss = match_fields(F.col("m"))
     entries = matches.select(
         "page_id",
         "source_id",
-        F.regexp_extract("m", ENTRY_PATTERN, 2).alias("word"),
-        F.regexp_extract("m", ENTRY_PATTERN, 3).alias("explanation"),
-        F.when(F.col("m").startswith("<dt data-cat="), F.regexp_extract("m", ENTRY_PATTERN, 1)).alias("category"),
+        word.alias("word"),
+        gloss.alias("explanation"),
+        category.alias("category"),
         (F.col("page_id") * F.lit(PAGE_STRIDE) + F.col("pos")).alias("seq"),
     )
     return with_source_rank(entries, ranks).select("page_id", *ENTRY_COLUMNS)

@@ -138,7 +138,8 @@ def test_raw_lines_match_python_parsers(spark, ranks):
 
 
 # Made-up stored pages: a term with no gloss, a cut-off page, an untagged term, glosses with
-# entities, inline tags and line breaks.
+# entities, inline tags and line breaks; page 3 holds an empty category, '>' inside a category and
+# a headword, an empty headword and gloss, and a gloss that contains a closing term tag.
 PAGES = [
     (
         0,
@@ -148,6 +149,11 @@ PAGES = [
     ),
     (1, '<html><dl><dt data-cat="x">a</dt><dd>gloss</dd><dt>cut</dt><dd>never closed'),
     (2, "<html><p>no entries</p></html>"),
+    (
+        3,
+        '<dl><dt data-cat="">e</dt><dd>empty label</dd><dt data-cat="a>b">x>y</dt><dd>arrows</dd>'
+        '<dt></dt><dd></dd><dt>t</dt><dd>ends </dt> here</dd><dt data-cat="c">\u00a0w </dt><dd> g </dd></dl>',
+    ),
 ]
 
 
@@ -161,9 +167,9 @@ def test_harvest_matches_regex_scan(spark, ranks):
         for i, m in enumerate(pattern.finditer(html))
     )
     assert got == expected
-    assert [g[1] for g in got] == ["phở", "má", "bare", "a"]
+    assert [g[1] for g in got][:4] == ["phở", "má", "bare", "a"]
     counts = {r["page_id"]: r["entries"] for r in page_entry_counts(pages).collect()}
-    assert counts == {0: 3, 1: 1, 2: 0}
+    assert counts == {0: 3, 1: 1, 2: 0, 3: 5}
 
 
 def test_flatten_groups_keeps_nulls_and_order(spark, ranks):
