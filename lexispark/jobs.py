@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexispark import operators as ops
 from lexispark.operators.flashcards import flashcard_lines, flashcards
+from lexispark.operators.ordering import ensure_checkpoint_dir
 from lexispark.plans import lexicon_jobs
 from lexispark.plans.inputs import LexiconInputs
 from lexispark.sinks import publish
@@ -30,6 +31,12 @@ def _lexicon(spark: SparkSession, root: str) -> DataFrame:
     return _inputs(spark, root).lexicon()
 
 
+def _reused_lexicon(spark: SparkSession, root: str) -> DataFrame:
+    """The lexicon checkpointed once, for jobs that read it in several branches of one plan."""
+    ensure_checkpoint_dir(spark)
+    return _lexicon(spark, root).checkpoint(eager=True)
+
+
 def _stored_lexicon(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
     """Build the lexicon once, store it and read it back, for jobs that publish several outputs."""
     return lexicon_jobs.store_lexicon(store, "lexicon", _lexicon(spark, root))
@@ -241,8 +248,7 @@ def surviving_rows_by_source(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_headwords(spark: SparkSession, root: str) -> DataFrame:
     """Headwords offered more than once, with the winning source."""
-    inputs = _inputs(spark, root)
-    return ops.duplicate_headwords(inputs.combined(), inputs.lexicon())
+    return ops.duplicate_headwords(_inputs(spark, root).combined())
 
 
 def overridden_compounds(spark: SparkSession, root: str) -> DataFrame:
@@ -261,7 +267,7 @@ def approx_unique_headwords(spark: SparkSession, root: str) -> DataFrame:
 
 def group_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Ordered entry list per category, with its place of first appearance."""
-    return ops.group_by_category(_lexicon(spark, root))
+    return ops.group_by_category(_reused_lexicon(spark, root))
 
 
 def category_entry_pages(spark: SparkSession, root: str, page_span: int = ops.materials.DEFAULT_PAGE_SPAN) -> DataFrame:
@@ -281,7 +287,7 @@ def difficulty_word_pages(spark: SparkSession, root: str, page_span: int = ops.m
 
 def build_materials(spark: SparkSession, root: str) -> DataFrame:
     """The one-row study materials bundle."""
-    return ops.build_materials(_lexicon(spark, root))
+    return ops.build_materials(_reused_lexicon(spark, root))
 
 
 def format_heading(spark: SparkSession, root: str) -> DataFrame:

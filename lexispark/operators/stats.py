@@ -115,24 +115,27 @@ def surviving_rows_by_source(combined: DataFrame, lexicon: DataFrame, ranks: Dat
     )
 
 
-def duplicate_headwords(combined: DataFrame, lexicon: DataFrame) -> DataFrame:
+def duplicate_headwords(combined: DataFrame) -> DataFrame:
     """Headwords offered more than once: copies, distinct glosses and labels, and the winner.
 
-    Distinct counts are planned as two partial aggregations, so a hot headword is spread over its
-    distinct values before it is counted; the winner comes from the lexicon by an equi-join on word.
+    One aggregation per headword over the merged rows: the winner is the smallest
+    ``(source_rank, seq)``, which is the row first-wins deduplication keeps, so the lexicon is not
+    rebuilt and joined back. Distinct counts are planned as partial aggregations over
+    ``(word, value)``, so a hot headword is spread over its distinct values before it is counted.
     """
-    stats = (
-        combined.groupBy("word")
-        .agg(
-            F.count(F.lit(1)).alias("entries"),
-            F.count_distinct("explanation").alias("explanations"),
-            F.count_distinct("category").alias("categories"),
-        )
-        .where(F.col("entries") >= 2)
+    stats = combined.groupBy("word").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count_distinct("explanation").alias("explanations"),
+        F.count_distinct("category").alias("categories"),
+        F.min(F.struct("source_rank", "seq")).alias("_first"),
     )
-    winners = lexicon.select("word", F.col("source_rank").alias("winner_rank"), F.col("seq").alias("winner_seq"))
-    return stats.join(winners, "word", "inner").select(
-        "word", "entries", "explanations", "categories", "winner_rank", "winner_seq"
+    return stats.where(F.col("entries") >= 2).select(
+        "word",
+        "entries",
+        "explanations",
+        "categories",
+        F.col("_first.source_rank").alias("winner_rank"),
+        F.col("_first.seq").alias("winner_seq"),
     )
 
 
