@@ -251,6 +251,18 @@ def duplicate_headwords(spark: SparkSession, root: str) -> DataFrame:
     return ops.duplicate_headwords(_inputs(spark, root).combined())
 
 
+def source_category_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per source: entries offered, entries that won, and entries labelled like their winner."""
+    inputs = _inputs(spark, root)
+    return ops.source_category_agreement(inputs.combined(), inputs.lexicon(), inputs.ranks)
+
+
+def stale_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogued sources that win no headword, with what they offered and when they last delivered."""
+    inputs = _inputs(spark, root)
+    return ops.stale_sources(inputs.table("lexicon_sources"), inputs.combined(), inputs.lexicon(), inputs.deliveries())
+
+
 def overridden_compounds(spark: SparkSession, root: str) -> DataFrame:
     """Compound entries that lose their headword to an earlier source."""
     inputs = _inputs(spark, root)

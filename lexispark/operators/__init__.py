@@ -39,7 +39,9 @@ from lexispark.operators.stats import (
     distinct_categories,
     duplicate_headwords,
     overridden_compounds,
+    source_category_agreement,
     stage_counts,
+    stale_sources,
     summary_stats,
     surviving_rows_by_source,
 )
@@ -78,7 +80,9 @@ __all__ = [
     "overridden_compounds",
     "preview",
     "sort_by_complexity",
+    "source_category_agreement",
     "stage_counts",
+    "stale_sources",
     "summary_stats",
     "surviving_rows_by_source",
     "top_complex_entries",

@@ -155,6 +155,68 @@ def overridden_compounds(compounds: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
+def source_category_agreement(combined: DataFrame, lexicon: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Per source rank: entries offered, entries that won, and entries labelled like the winner.
+
+    ``agreeing`` counts offered entries whose category equals the category of the entry that won
+    their headword (the winners themselves included), so ``agreement`` ranks sources by how often
+    their labels match the curated outcome. Offered rows are first counted per
+    ``(word, source_rank, category)``, which turns a headword holding a large share of all rows into
+    a few rows per source before the join with the winners.
+    """
+    per_label = combined.groupBy("word", "source_rank", "category").agg(F.count(F.lit(1)).alias("n"))
+    winners = lexicon.select("word", F.col("category").alias("winner_category"))
+    offered = (
+        per_label.join(winners, "word")
+        .groupBy("source_rank")
+        .agg(
+            F.sum("n").alias("offered"),
+            F.sum(F.when(F.col("category") == F.col("winner_category"), F.col("n")).otherwise(0)).alias("agreeing"),
+        )
+    )
+    won = lexicon.groupBy("source_rank").agg(F.count(F.lit(1)).alias("won"))
+    offered_n = F.coalesce("offered", F.lit(0)).cast("long")
+    agreeing_n = F.coalesce("agreeing", F.lit(0)).cast("long")
+    return (
+        ranks.select("source_rank")
+        .distinct()
+        .join(offered, "source_rank", "left")
+        .join(won, "source_rank", "left")
+        .select(
+            "source_rank",
+            offered_n.alias("offered"),
+            F.coalesce("won", F.lit(0)).cast("long").alias("won"),
+            agreeing_n.alias("agreeing"),
+            F.when(offered_n > 0, agreeing_n / offered_n).cast("double").alias("agreement"),
+        )
+    )
+
+
+def stale_sources(catalog: DataFrame, combined: DataFrame, lexicon: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Catalogued sources none of whose entries wins a headword, with their last delivery time.
+
+    ``deliveries`` holds ``(source_id, delivered_at)`` rows from the source tables; a source that
+    never delivered has a null time. These are the candidates for retiring a dead or shadowed feed.
+    """
+    offered = combined.groupBy("source_rank").agg(F.count(F.lit(1)).alias("offered"))
+    winning = lexicon.select("source_rank").distinct()
+    last = deliveries.groupBy("source_id").agg(F.max("delivered_at").alias("last_delivered_at"))
+    sources = catalog.where(F.col("source_id").isNotNull()).select("source_id", "source_name", "kind", "source_rank")
+    return (
+        sources.join(winning, "source_rank", "left_anti")
+        .join(offered, "source_rank", "left")
+        .join(last, "source_id", "left")
+        .select(
+            "source_id",
+            "source_name",
+            "kind",
+            "source_rank",
+            F.coalesce("offered", F.lit(0)).cast("long").alias("offered"),
+            "last_delivered_at",
+        )
+    )
+
+
 def approx_unique_headwords(combined: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """HyperLogLog estimate of the distinct headwords offered; one row."""
     return combined.agg(F.approx_count_distinct("word", rsd).cast("long").alias("unique_words"))
@@ -233,3 +295,29 @@ SELECT c.word, c.source_rank, c.seq, l.source_rank AS winner_rank, l.seq AS winn
 FROM compound_entries c JOIN lexicon l ON l.word = c.word
 WHERE c.explanation IS NOT NULL AND (c.source_rank <> l.source_rank OR c.seq <> l.seq)
 """
+
+# Reference SQL (DuckDB) of label agreement with the winning entry per source.
+SOURCE_CATEGORY_AGREEMENT_SQL = """
+SELECT s.source_rank, coalesce(o.offered, 0)::BIGINT AS offered, coalesce(k.won, 0)::BIGINT AS won,
+       coalesce(o.agreeing, 0)::BIGINT AS agreeing,
+       CASE WHEN o.offered > 0 THEN o.agreeing::DOUBLE / o.offered END AS agreement
+FROM (SELECT DISTINCT source_rank FROM lexicon_sources WHERE source_id IS NOT NULL) s
+LEFT JOIN (SELECT c.source_rank, count(*) AS offered, count(*) FILTER (WHERE c.category = l.category) AS agreeing
+           FROM combined c JOIN lexicon l ON l.word = c.word GROUP BY c.source_rank) o ON o.source_rank = s.source_rank
+LEFT JOIN (SELECT source_rank, count(*) AS won FROM lexicon GROUP BY source_rank) k ON k.source_rank = s.source_rank
+"""
+
+# Reference SQL (DuckDB) of sources that win no headword, with their last delivery (UTC).
+STALE_SOURCES_SQL = """
+SELECT s.source_id, s.source_name, s.kind, s.source_rank, coalesce(o.n, 0)::BIGINT AS offered,
+       d.last_delivered_at AT TIME ZONE 'UTC' AS last_delivered_at
+FROM lexicon_sources s
+LEFT JOIN (SELECT source_rank, count(*) AS n FROM combined GROUP BY source_rank) o ON o.source_rank = s.source_rank
+LEFT JOIN (SELECT source_id, max(t) AS last_delivered_at FROM (
+             SELECT source_id, ingested_at AS t FROM entry_feed
+             UNION ALL SELECT source_id, updated_at FROM theme_groups
+             UNION ALL SELECT source_id, fetched_at FROM glossary_pages
+             UNION ALL SELECT source_id, found_at FROM compound_candidates
+             UNION ALL SELECT source_id, received_at FROM raw_entry_lines) GROUP BY source_id) d ON d.source_id = s.source_id
+WHERE s.source_id IS NOT NULL AND s.source_rank NOT IN (SELECT source_rank FROM lexicon)
+"""

@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexispark.operators.curate import build_lexicon, combine_sources
 from lexispark.sources.catalog import read_table, source_ranks
@@ -63,6 +66,18 @@ class LexiconInputs:
     def raw_quarantine(self) -> DataFrame:
         return raw_line_quarantine(self.classified_raw_lines())
 
+    def deliveries(self) -> DataFrame:
+        """``(source_id, delivered_at)`` of every delivered row: arrival, update, fetch, mining or receipt time."""
+        times = (
+            ("entry_feed", "ingested_at"),
+            ("theme_groups", "updated_at"),
+            ("glossary_pages", "fetched_at"),
+            ("compound_candidates", "found_at"),
+            ("raw_entry_lines", "received_at"),
+        )
+        parts = [self.table(name).select("source_id", F.col(column).alias("delivered_at")) for name, column in times]
+        return reduce(DataFrame.unionByName, parts)
+
     def combined(self, drop_feed_copies: bool = True) -> DataFrame:
         """Every source's valid entries, repeats kept.
 

@@ -52,6 +52,8 @@ CASES = {
     "surviving_rows_by_source": (jobs.surviving_rows_by_source, compose(stats.SURVIVING_ROWS_BY_SOURCE_SQL)),
     "duplicate_headwords": (jobs.duplicate_headwords, compose(stats.DUPLICATE_HEADWORDS_SQL)),
     "overridden_compounds": (jobs.overridden_compounds, compose(stats.OVERRIDDEN_COMPOUNDS_SQL)),
+    "source_category_agreement": (jobs.source_category_agreement, compose(stats.SOURCE_CATEGORY_AGREEMENT_SQL)),
+    "stale_sources": (jobs.stale_sources, compose(stats.STALE_SOURCES_SQL)),
     "format_heading": (jobs.format_heading, compose(guide.FORMAT_HEADING_SQL)),
     "format_entry": (jobs.format_entry, compose(guide.FORMAT_ENTRY_SQL)),
     "guide_section": (jobs.guide_section, compose(guide.GUIDE_SECTION_SQL)),
