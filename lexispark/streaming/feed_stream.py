@@ -43,6 +43,9 @@ from lexispark.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 ENTRY_SCHEMA = "word string, explanation string, category string, source_rank int, seq long"
 CHANGE_SCHEMA_COLUMNS = ("word", "explanation", "category", "source_rank", "seq", "previous_category", "batch_id")
 
+# Live parts (snapshot plus appends) of the change log beyond which a micro-batch compacts it.
+DEFAULT_COMPACT_AFTER = 64
+
 # Most headwords touched by one micro-batch that are broadcast to find their previous winners;
 # beyond it the change log is joined by shuffle.
 MAX_BROADCAST_TOUCHED = 1_000_000
@@ -108,8 +111,14 @@ def start_lexicon_stream(
     checkpoint: str,
     name: str = "stream_lexicon",
     trigger: dict | None = None,
+    compact_after: int = DEFAULT_COMPACT_AFTER,
 ) -> StreamingQuery:
-    """Start maintaining the feed lexicon (``<name>_changes``) and its counts (``<name>_deltas``)."""
+    """Start maintaining the feed lexicon (``<name>_changes``) and its counts (``<name>_deltas``).
+
+    Once the change log has more than ``compact_after`` live parts, the micro-batch that notices it
+    compacts both tables (see ``compact_lexicon_log``), so reading them stays bounded by the
+    lexicon rather than by the number of batches run.
+    """
     winners = lexicon_winners(feed, ranks)
     log_name = f"{name}_changes"
 
@@ -124,12 +133,29 @@ def start_lexicon_stream(
         # The committed changes of this batch, whether written now or by an earlier attempt.
         written = store.read_path(path) if path else store.read(log_name).where(F.col("batch_id") == batch_id)
         store.append(f"{name}_deltas", category_deltas(written), batch_id)
+        if len(store.live_paths(log_name)) > compact_after:
+            compact_lexicon_log(store, name)
 
     writer = winners.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
 
+def compact_lexicon_log(store: TableStore, name: str = "stream_lexicon") -> None:
+    """Rewrite the change log as one snapshot of current winners, and the deltas as one sum per category.
+
+    Every logged change improves its headword's winner, so the first-wins row per headword is its
+    latest change, kept with its batch id; later micro-batches read the same previous winners as
+    before. Run it from the stream's own batch writer (the only writer of these tables), so no
+    append can commit while a snapshot is being built.
+    """
+    log = store.read(f"{name}_changes").select(*CHANGE_SCHEMA_COLUMNS)
+    store.write(f"{name}_changes", dedup_first(log))
+    if store.exists(f"{name}_deltas"):
+        totals = store.read(f"{name}_deltas").groupBy("category").agg(F.sum("delta").cast("long").alias("delta"))
+        store.write(f"{name}_deltas", totals)
+
+
 def maintained_lexicon(store: TableStore, name: str = "stream_lexicon", taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
     """The lexicon maintained by the stream: the first-wins resolution of its change log."""
     if not store.exists(f"{name}_changes"):

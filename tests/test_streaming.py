@@ -98,6 +98,29 @@ def test_lexicon_stream_survives_restart(spark, ranks, tmp_path):
     assert store.read("stream_lexicon_changes").where(F.col("word") == "ma").count() == 2
 
 
+def test_lexicon_stream_with_compaction(spark, ranks, tmp_path):
+    folder = str(tmp_path)
+    store = TableStore(spark, f"{folder}/store")
+
+    def run():
+        feed = read_landing(spark, f"{folder}/landing", ENTRY_FEED, files_per_batch=1)
+        start_lexicon_stream(feed, ranks, store, f"{folder}/checkpoint", compact_after=1).awaitTermination()
+
+    land(spark, feed_rows(ARRIVALS[0]), ENTRY_FEED, folder, 0)
+    land(spark, feed_rows(ARRIVALS[1]), ENTRY_FEED, folder, 1)
+    run()
+    land(spark, feed_rows(ARRIVALS[2]), ENTRY_FEED, folder, 2)
+    run()
+
+    all_rows = [r for a in ARRIVALS for r in feed_rows(a)]
+    batch = ops.build_lexicon(ingest_entry_feed(spark.createDataFrame(all_rows, ENTRY_FEED), ranks))
+    assert sorted(maintained_lexicon(store).collect()) == sorted(batch.collect())
+    counts = {r["category"]: r["words"] for r in maintained_category_counts(store).collect()}
+    assert counts == {"ritual": 1, "kinship": 2, "food": 1}
+    assert len(store.live_paths("stream_lexicon_changes")) == 1
+    assert store.read("stream_lexicon_changes").count() == batch.count()
+
+
 def test_quarantine_stream_once_per_delivery(spark, tmp_path):
     folder = str(tmp_path)
     out, checkpoint = f"{folder}/quarantine", f"{folder}/checkpoint"
