@@ -58,15 +58,18 @@ def ordered_guide(lexicon: DataFrame, title: str = DEFAULT_GUIDE_TITLE) -> DataF
 
 
 def guide_section(lexicon: DataFrame, category: str = "kinship") -> DataFrame:
-    """One category's heading and entry lines, numbered from 1; empty if the category is absent."""
-    members = lexicon.where(F.col("category") == F.lit(category))
-    heading = members.select("category").distinct().select(
-        F.lit(0).alias("kind"), F.lit(None).cast("int").alias("source_rank"),
-        F.lit(None).cast("long").alias("seq"), guide_heading("category").alias("block")
+    """One category's heading and entry lines, numbered from 1; empty if the category is absent.
+
+    Only the entry lines are read from the lexicon and numbered. The heading is the same text for
+    every row of an exact category, so it is taken from the first numbered line, which is already
+    checkpointed; the section needs one pass over the lexicon, not a second one for a distinct.
+    """
+    lines = lexicon.where(F.col("category") == F.lit(category)).select(
+        "source_rank", "seq", guide_entry("word", "explanation").alias("block")
     )
-    lines = members.select(F.lit(1).alias("kind"), "source_rank", "seq", guide_entry("word", "explanation").alias("block"))
-    blocks = heading.unionByName(lines)
-    return with_position(blocks, block_order()[1:]).select("pos", "block")
+    numbered = with_position(lines, ["source_rank", "seq"])
+    heading = numbered.where(F.col("pos") == 1).select(F.lit(1).cast("long").alias("pos"), guide_heading(F.lit(category)).alias("block"))
+    return heading.unionByName(numbered.select((F.col("pos") + 1).alias("pos"), "block"))
 
 
 # Reference SQL (DuckDB) of Python-style title case of a column named category.
