@@ -19,6 +19,7 @@ from lexispark.sinks.store import TableStore
 from lexispark.sources.feed import ingest_entry_feed, quarantine_invalid_entries
 from lexispark.sources.pages import harvest_glossary_pages
 from lexispark.sources.raw_lines import classify_raw_lines, parse_raw_entry_lines
+from lexispark.streaming.feed_stream import winner_changes
 from lexispark.streaming import (
     maintained_category_counts,
     maintained_lexicon,
@@ -121,6 +122,26 @@ def test_lexicon_stream_with_compaction(spark, ranks, tmp_path):
     assert store.read("stream_lexicon_changes").count() == batch.count()
 
 
+def test_replayed_batch_sees_only_earlier_changes(spark):
+    # Batch 1 touched "ma" (new winner, seq 10) and "má" (no change); its own change row is already
+    # in the log, as after a stop between the change-log append and the delta append.
+    winners = spark.createDataFrame(
+        [("ma", "earliest", "ritual", 0, 10), ("má", "mother", "kinship", 0, 51)],
+        "word string, explanation string, category string, source_rank int, seq long",
+    )
+    log = spark.createDataFrame(
+        [
+            ("ma", "late loser", "food", 0, 50, None, 0),
+            ("má", "mother", "kinship", 0, 51, None, 0),
+            ("ma", "earliest", "ritual", 0, 10, "food", 1),
+        ],
+        "word string, explanation string, category string, source_rank int, seq long, previous_category string, batch_id long",
+    )
+    got = sorted((r["word"], r["seq"], r["previous_category"]) for r in winner_changes(winners, log, 1).collect())
+    assert got == [("ma", 10, "food")]
+    assert sorted(r["word"] for r in winner_changes(winners, None, 0).collect()) == ["ma", "má"]
+
+
 def test_quarantine_stream_once_per_delivery(spark, tmp_path):
     folder = str(tmp_path)
     out, checkpoint = f"{folder}/quarantine", f"{folder}/checkpoint"
