@@ -56,3 +56,16 @@ def test_aggregations_combine_map_side(inputs):
     assert "HashAggregate" in plan
     plan = executed_plan(ops.approx_unique_headwords(inputs.combined()))
     assert plan.count("HashAggregate") + plan.count("ObjectHashAggregate") >= 2
+
+
+def test_stream_winners_aggregate_map_side_without_python(inputs):
+    from lexispark.streaming import lexicon_winners
+
+    winners = lexicon_winners(inputs.table("entry_feed"), inputs.ranks)
+    plan = executed_plan(winners)
+    aggregates = plan.count("HashAggregate") + plan.count("ObjectHashAggregate") + plan.count("SortAggregate")
+    assert aggregates >= 2 and plan.count("Exchange hashpartitioning") == 1
+    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+    got = sorted(tuple(r) for r in winners.select("word", "source_rank", "seq").collect())
+    expected = sorted(tuple(r) for r in inputs.feed_lexicon().select("word", "source_rank", "seq").collect())
+    assert got == expected
