@@ -67,6 +67,12 @@ def redelivered_entries(spark: SparkSession, root: str) -> DataFrame:
     return feed_source.redelivered_entries(_inputs(spark, root).table("entry_feed"))
 
 
+def late_replacements(spark: SparkSession, root: str) -> DataFrame:
+    """Feed headwords whose winning entry arrived after another entry of the same headword."""
+    inputs = _inputs(spark, root)
+    return feed_source.late_replacements(inputs.table("entry_feed"), inputs.ranks)
+
+
 def flatten_theme_groups(spark: SparkSession, root: str) -> DataFrame:
     """Themed-group items as entries, in group order then item order."""
     return _inputs(spark, root).theme_entries()

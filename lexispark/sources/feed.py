@@ -72,6 +72,32 @@ def redelivered_entries(feed: DataFrame) -> DataFrame:
     )
 
 
+def late_replacements(feed: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Feed headwords whose first-wins entry arrived after another entry of the same headword.
+
+    These are the headwords a continuously maintained feed lexicon had to change because of late
+    data: it first held the entry that arrived earliest and was later replaced. One aggregation
+    per headword over valid rows (partial before the shuffle, so a hot headword costs one row per
+    map task): the winner is the smallest ``(source_rank, seq)`` (for re-delivered copies, the
+    earliest arrival), and ``lag_seconds`` is the whole seconds between the headword's first
+    arrival and its winner's arrival.
+    """
+    rows = with_source_rank(feed.where(is_valid_entry()).select("source_id", "word", "seq", "ingested_at"), ranks)
+    per_word = rows.groupBy("word").agg(
+        F.min(F.struct("source_rank", "seq", "ingested_at")).alias("_winner"),
+        F.min("ingested_at").alias("first_arrival_at"),
+    )
+    winner_at = F.col("_winner.ingested_at")
+    return per_word.where(winner_at > F.col("first_arrival_at")).select(
+        "word",
+        F.col("_winner.source_rank").alias("winner_rank"),
+        F.col("_winner.seq").alias("winner_seq"),
+        winner_at.alias("winner_ingested_at"),
+        "first_arrival_at",
+        F.expr("(unix_micros(_winner.ingested_at) - unix_micros(first_arrival_at)) div 1000000").alias("lag_seconds"),
+    )
+
+
 # Reference SQL (DuckDB) of the valid feed entries, over tables registered under their names.
 FEED_ENTRIES_SQL = """
 SELECT f.word, f.explanation, f.category, s.source_rank, f.seq
@@ -100,3 +126,20 @@ FROM feed_quarantine GROUP BY source_id, reason
 REDELIVERED_SQL = """
 SELECT entry_id, count(*)::BIGINT AS copies FROM entry_feed GROUP BY entry_id HAVING count(*) >= 2
 """
+
+# Reference SQL (DuckDB) of feed headwords whose winner arrived after their first arrival (UTC).
+LATE_REPLACEMENTS_SQL = """
+WITH v AS (
+  SELECT f.word, s.source_rank, f.seq, f.ingested_at
+  FROM entry_feed f JOIN lexicon_sources s ON s.source_id = f.source_id
+  WHERE f.word IS NOT NULL AND f.explanation IS NOT NULL AND f.category IS NOT NULL),
+first_arrival AS (SELECT word, min(ingested_at) AS first_arrival_at FROM v GROUP BY word),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY word ORDER BY source_rank, seq, ingested_at) AS rn FROM v)
+SELECT r.word, r.source_rank AS winner_rank, r.seq AS winner_seq,
+       r.ingested_at AT TIME ZONE 'UTC' AS winner_ingested_at,
+       a.first_arrival_at AT TIME ZONE 'UTC' AS first_arrival_at,
+       (epoch_us(r.ingested_at) - epoch_us(a.first_arrival_at)) // 1000000 AS lag_seconds
+FROM ranked r JOIN first_arrival a ON a.word = r.word
+WHERE r.rn = 1 AND r.ingested_at > a.first_arrival_at
+"""

@@ -23,6 +23,7 @@ CASES = {
     "quarantine_invalid_entries": (jobs.quarantine_invalid_entries, feed.FEED_QUARANTINE_SQL),
     "quarantine_counts_by_source": (jobs.quarantine_counts_by_source, compose(feed.QUARANTINE_COUNTS_SQL)),
     "redelivered_entries": (jobs.redelivered_entries, feed.REDELIVERED_SQL),
+    "late_replacements": (jobs.late_replacements, feed.LATE_REPLACEMENTS_SQL),
     "parse_raw_entry_lines": (jobs.parse_raw_entry_lines, compose("SELECT * FROM raw_entries")),
     "raw_line_rejections_by_file": (jobs.raw_line_rejections_by_file, compose(raw_lines.RAW_REJECTIONS_SQL)),
     "combine_sources": (jobs.combine_sources, compose("SELECT * FROM combined")),

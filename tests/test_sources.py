@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+from datetime import datetime
 
 import pytest
 
@@ -23,6 +24,7 @@ from lexispark.sources import (
     raw_line_rejections_by_file,
     select_compounds,
 )
+from lexispark.sources.feed import late_replacements
 from lexispark.sources.files import load_entries
 
 
@@ -213,6 +215,33 @@ def test_feed_copies_and_quarantine(spark, ranks):
     assert quarantine == [(2, "null_word"), (3, "null_explanation")]
 
 
+def test_late_replacements(spark, ranks):
+    # Made-up arrivals: "ma"'s winner (seq 10) arrives four days after a loser, and an invalid row
+    # arrives before both; "má"'s winner arrives after a lower-priority source; "anh"'s winner
+    # arrives first; "em"'s winner arrives first and is re-delivered as an exact copy.
+    def at(day, hour=0):
+        return datetime(2025, 1, day, hour)
+
+    rows = [
+        (9, 1, 1, "ma", None, "food", at(1)),
+        (1, 1, 50, "ma", "late loser", "food", at(1, 1)),
+        (2, 1, 10, "ma", "earliest", "ritual", at(5, 1)),
+        (4, 2, 5, "má", "mum", "kinship", at(1, 12)),
+        (3, 1, 20, "má", "mother", "kinship", at(2)),
+        (5, 1, 30, "anh", "brother", "kinship", at(1)),
+        (6, 2, 1, "anh", "bro", "kinship", at(3)),
+        (7, 1, 40, "em", "younger sibling", "kinship", at(2)),
+        (7, 1, 40, "em", "younger sibling", "kinship", at(2)),
+        (8, 2, 2, "em", "little one", "kinship", at(4)),
+    ]
+    feed = spark.createDataFrame([(e, s, q, w, x, c, None, t, 0) for e, s, q, w, x, c, t in rows], ENTRY_FEED)
+    got = sorted(tuple(r) for r in late_replacements(feed, ranks).collect())
+    assert got == [
+        ("ma", 0, 10, at(5, 1), at(1, 1), 4 * 86400),
+        ("má", 0, 20, at(2), at(1, 12), 12 * 3600),
+    ]
+
+
 def test_load_entries_rejects_nulls(spark, tmp_path):
     path = str(tmp_path / "entries")
     spark.createDataFrame([("a", "x", "food", 1), ("b", None, "food", 2)], "word string, explanation string, category string, seq long").write.parquet(path)
