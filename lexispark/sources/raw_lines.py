@@ -51,7 +51,7 @@ def classify_raw_lines(lines: DataFrame) -> DataFrame:
     """Every line with its decoded fields, ``is_header`` and a ``reason`` (null when valid).
 
     Each line is parsed once, in its own format, in one projection: the JSON parse (``v``) and the
-    raw CSV fields become columns. The verdict and the decoded fields are then read from those
+    raw CSV fields become columns. The outcome and the decoded fields are then read from those
     columns through a one-row ``inline`` generator, so that a later filter on ``reason`` stays
     above the parse; a filter pushed below it would repeat the JSON parse once per reference.
     """
@@ -101,12 +101,12 @@ def classify_raw_lines(lines: DataFrame) -> DataFrame:
         name: F.when(is_json, F.expr(f"variant_get(v, '$.{name}', 'string')")).otherwise(csv_values[name])
         for name in FIELDS
     }
-    verdict = F.struct(
+    outcome = F.struct(
         is_header.alias("is_header"),
         reason.alias("reason"),
         *[decoded[name].alias(name) for name in FIELDS],
     )
-    return parsed.select("line_id", "source_id", "file_name", "line_no", "fmt", F.inline(F.array(verdict)))
+    return parsed.select("line_id", "source_id", "file_name", "line_no", "fmt", F.inline(F.array(outcome)))
 
 
 def parse_raw_entry_lines(classified: DataFrame, ranks: DataFrame) -> DataFrame:
