@@ -69,3 +69,12 @@ def test_stream_winners_aggregate_map_side_without_python(inputs):
     got = sorted(tuple(r) for r in winners.select("word", "source_rank", "seq").collect())
     expected = sorted(tuple(r) for r in inputs.feed_lexicon().select("word", "source_rank", "seq").collect())
     assert got == expected
+
+
+def test_late_replacements_is_one_map_side_aggregation(inputs):
+    from lexispark.sources.feed import late_replacements
+
+    plan = executed_plan(late_replacements(inputs.table("entry_feed"), inputs.ranks))
+    aggregates = plan.count("HashAggregate") + plan.count("ObjectHashAggregate") + plan.count("SortAggregate")
+    assert aggregates >= 2 and shuffle_count(plan) == 1
+    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
