@@ -214,14 +214,18 @@ def start_feed_maintenance(
     checkpoint_root: str,
     name: str = "stream_lexicon",
     trigger: dict | None = None,
+    compact_after: int = DEFAULT_COMPACT_AFTER,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start both continuous feed jobs: the maintained lexicon and the feed quarantine.
 
     ``read_feed()`` returns a new streaming DataFrame of the feed (one per query, as each query
     tracks its own progress). Rejected deliveries are appended, each once, to the Parquet folder
     ``<store root>/<name>_quarantine``; checkpoints live under ``checkpoint_root``.
+    ``compact_after`` bounds the live parts of the lexicon's change log (see ``start_lexicon_stream``).
     """
-    lexicon = start_lexicon_stream(read_feed(), ranks, store, f"{checkpoint_root}/lexicon", name, trigger)
+    lexicon = start_lexicon_stream(
+        read_feed(), ranks, store, f"{checkpoint_root}/lexicon", name, trigger, compact_after
+    )
     quarantine = start_quarantine_stream(
         read_feed(), quarantine_path(store, name), f"{checkpoint_root}/quarantine", trigger
     )
