@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from lexispark.operators.ordering import ensure_checkpoint_dir
 
 
-def _summary(links: DataFrame) -> tuple:
-    row = links.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first()
-    return row[0], row[1]
+def _finished(links: DataFrame) -> bool:
+    """Whether every id hangs below one other, which hangs below none."""
+    ends = F.array(F.struct(F.col("hi").alias("id"), F.lit(1).alias("below")), F.struct(F.col("lo").alias("id"), F.lit(0).alias("below")))
+    seen = links.select(F.inline(ends)).groupBy("id").agg(F.sum("below").alias("below"), F.min("below").alias("least"))
+    return seen.where("below > 1 or below = 1 and least = 0").isEmpty()
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -29,16 +31,12 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    state = _summary(current)
-    while state[0]:
+    while not _finished(current):
         both = current.unionByName(current.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
         lowest = both.groupBy("hi").agg(F.least(F.min("lo"), F.col("hi")).alias("root"))
         larger = both.where("lo > hi").join(lowest, "hi").select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
         lowest = larger.groupBy("hi").agg(F.min("lo").alias("root"))
         smaller = larger.join(lowest, "hi").where("lo != root").select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
         current = smaller.unionByName(lowest.withColumnRenamed("root", "lo")).distinct().checkpoint()
-        before, state = state, _summary(current)
-        if state == before:
-            break
     roots = current.select(F.col("lo").alias("id"), F.col("lo").alias("component")).distinct()
     return current.select(F.col("hi").alias("id"), F.col("lo").alias("component")).unionByName(roots)

@@ -19,10 +19,20 @@ from pyspark.sql import functions as F
 from lexispark.llm.components import connected_components
 
 BLOCK_ROWS = 800
+BROADCAST_ROWS = 500_000
 BLOCK_CHARS = 8 << 20
 _COLUMNS = 4096
 
 
+def broadcast_if_small(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """``rows`` stored, to be broadcast if there are at most ``most`` of them, and shuffled otherwise.
+
+    For rows of a few numbers, that join a table of whole texts, which then stays where it is.
+    """
+    stored = rows.checkpoint()
+    return F.broadcast(stored) if stored.limit(most + 1).count() <= most else stored
+
+
 def groups_of(near: np.ndarray) -> np.ndarray:
     """The smallest index that each index reaches, from a symmetric boolean matrix."""
     label = np.full(len(near), -1)

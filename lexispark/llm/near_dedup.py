@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexispark.llm.linking import groups_of, link_similar, overlaps
+from lexispark.llm.linking import broadcast_if_small, groups_of, link_similar, overlaps
 from lexispark.llm.text_arrays import LOWER, chunks, mix, multipliers, windows
 from lexispark.operators.ordering import ensure_checkpoint_dir
 from lexispark.sources.catalog import table_path
@@ -101,7 +101,7 @@ def near_duplicates(
     first_of = usable.groupBy("same").agg(F.min("id").alias("first"))
     firsts = described.join(first_of.select(F.col("first").alias("id")).distinct(), "id").where("same is not null")
     keyed = firsts.groupBy("id").agg(F.flatten(F.collect_set("keys")).alias("keys"), (F.sum("n_shingles") * 8).alias("size"))
-    linked = link_similar(keyed, lambda placed: placed.join(rows, "id"), lambda texts: similar_sets(texts, width, percent))
+    linked = link_similar(keyed, lambda placed: rows.join(broadcast_if_small(placed), "id"), lambda texts: similar_sets(texts, width, percent))
     return _with_components(described, first_of, linked, id_column)
 
 

@@ -25,8 +25,8 @@ from lexispark.sources.catalog import table_path
 CONTEXTS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 32 * 4096
 END_OF_DOCUMENT = 2
-CACHED_WORDS = 1_500_000
-CHUNK_BYTES = 6 << 20
+CACHED_WORDS = 1_000_000
+CHUNK_BYTES = 3 << 20
 POOL_TOKENS = 1 << 20
 # A special token of the tokenizer that parts words encoded in one go.
 _BETWEEN = " <|startoftext|> "
@@ -45,13 +45,14 @@ class WordTokenizer:
         self.between = self.encoder.token_to_id(_BETWEEN.strip())
         self.hashes, self.starts, self.sizes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.encoder.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        joined = [_BETWEEN.join(words[i:i + 4000]) for i in range(0, len(words), 4000)]
-        tokens = [np.array(x.ids + [self.between], np.uint32) for x in self.encoder.encode_batch_fast(joined, add_special_tokens=False)]
-        ids = np.concatenate(tokens)
+        ids = np.concatenate([self._encode(_BETWEEN.join([*words[i:i + 4000], ""])) for i in range(0, len(words), 4000)])
         marks = np.flatnonzero(ids == self.between)
         if len(marks) != len(words):  # a word holds the mark itself
-            tokens = [np.array(x.ids, np.uint32) for x in self.encoder.encode_batch_fast(words, add_special_tokens=False)]
+            tokens = [self._encode(word) for word in words]
             ids, marks = np.concatenate(tokens), np.cumsum([len(x) for x in tokens])
             starts, sizes = np.concatenate([[0], marks[:-1]]), np.diff(marks, prepend=0)
         else:
