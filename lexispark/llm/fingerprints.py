@@ -27,7 +27,7 @@ def fingerprints(texts: DataFrame, keys: list[str], text_column: str = "text") -
     words = F.filter(F.split(F.coalesce(F.col(text_column).cast("string"), F.lit("")), "[ \\x09-\\x0D]+"), lambda x: x != "")
     each = texts.select(*keys, F.explode_outer(words).alias("_word"))
     size = F.least(F.length("_word"), F.lit(HEAVIEST)).cast("long")
-    each = each.select(*keys, F.xxhash64("_word").alias("_hash"), F.coalesce(size * size, F.lit(0)).alias("_weight"))
+    each = each.select(*keys, F.xxhash64("_word").alias("_hash"), F.when(F.col("_word").isNull(), 0).otherwise(size * size).alias("_weight"))
     votes = [F.sum(F.shiftrightunsigned("_hash", i).bitwiseAND(F.lit(_LANES)) * F.col("_weight")).alias(f"_{i}") for i in range(BITS // 2)]
     summed = each.groupBy(*keys).agg(F.sum("_weight").alias("_all"), *votes)
 

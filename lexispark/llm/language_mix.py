@@ -100,7 +100,7 @@ def mixtures(chunk: TextChunk, model: LanguageModel) -> np.ndarray:
     rank = np.argsort(np.argsort(-full, axis=1), axis=1)
     best = np.full(len(filled), -np.inf)
     for size in range(1, min(MOST_LANGUAGES, len(model.languages)) + 1):
-        allowed = np.where(rank < size, np.maximum(full, 1e-6), 1e-12)
+        allowed = np.where(rank < size, np.maximum(full, 1e-6), 0)
         shares, fit = _proportions(likely, bounds, allowed / allowed.sum(axis=1, keepdims=True))
         fit -= size * np.log(np.diff(bounds) + 1)
         better = fit > best
