@@ -22,7 +22,7 @@ DEFAULT_PAGE_SPAN = 10_000
 
 
 def _page(page_span: int) -> Column:
-    return F.floor(F.col("seq") / F.lit(page_span)).cast("long").alias("page")
+    return F.expr(f"seq div {int(page_span)}").alias("page")
 
 
 def _ordered(items: Column, fields: list[str]) -> Column:

@@ -1,7 +1,8 @@
 """Versioned tables and published outputs on any Hadoop-compatible file system.
 
-Each write goes to a fresh version folder and becomes visible only when a commit record naming it
-is appended to the table's ``_commits`` log, after the data job has committed. Readers take the
+Each write goes to a fresh folder and becomes visible only when a commit record naming it is added to
+the table's ``_commits`` log, after the data job has committed. Commits are numbered one after another,
+so their order never depends on a clock, and a number that another writer took is refused. Readers take the
 newest committed snapshot plus the appends committed after it. So a rerun replaces the result, a
 run stopped midway leaves no partial or doubled output (its folder is never committed), and nothing
 earlier is ever deleted: old versions stay for audit or rollback until an operator removes them.
@@ -12,9 +13,9 @@ makes micro-batch sinks exactly-once when a stream replays a batch after a resta
 
 from __future__ import annotations
 
-import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark setting naming the store's root folder; defaults to a folder in the SQL warehouse.
@@ -32,8 +33,8 @@ def default_store_root(spark: SparkSession) -> str:
     return f"{warehouse.rstrip('/')}/lexispark"
 
 
-def _new_version() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+def _new_folder() -> str:
+    return uuid.uuid4().hex
 
 
 class TableStore:
@@ -46,14 +47,29 @@ class TableStore:
     def _commits_path(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
 
-    def _commit(self, name: str, version: str, kind: str, path: str, fmt: str, batch_id: int | None) -> None:
-        record = self.spark.createDataFrame([(version, kind, path, fmt, batch_id)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self._commits_path(name))
+    def _commit(self, name: str, kind: str, path: str, fmt: str, batch_id: int | None) -> None:
+        last = self._last_number(name)
+        number = last + 1
+        while True:
+            version = f"{number:020d}"
+            record = self.spark.createDataFrame([(version, kind, path, fmt, batch_id)], _COMMIT_SCHEMA)
+            try:
+                record.coalesce(1).write.mode("errorifexists").json(f"{self._commits_path(name)}/{version}")
+                return
+            except AnalysisException as exc:
+                if "PATH_ALREADY_EXISTS" not in str(exc):
+                    raise
+                if self._last_number(name) > last:
+                    raise RuntimeError(f"another writer committed to {name!r} meanwhile") from exc
+                number += 1  # a writer stopped before its record was complete
+
+    def _last_number(self, name: str) -> int:
+        return max((int(r["version"].split("-")[0]) for r in self.commits(name)), default=0)
 
     def commits(self, name: str) -> list:
         """Commit records of ``name``, oldest first; one small row per write."""
         try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits_path(name))
+            log = self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(self._commits_path(name))
             return sorted(log.collect(), key=lambda r: r["version"])
         except Exception as exc:  # a table never written has no log yet
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
@@ -62,20 +78,18 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, fmt: str = "parquet", **options) -> str:
         """Write ``df`` as the new snapshot of ``name``; returns the version folder."""
-        version = _new_version()
-        path = f"{self.root}/{name}/v_{version}"
+        path = f"{self.root}/{name}/v_{_new_folder()}"
         df.write.mode("errorifexists").format(fmt).options(**options).save(path)
-        self._commit(name, version, "snapshot", path, fmt, None)
+        self._commit(name, "snapshot", path, fmt, None)
         return path
 
     def append(self, name: str, df: DataFrame, batch_id: int | None = None, fmt: str = "parquet") -> str | None:
         """Append ``df`` to ``name``; a batch id already committed is skipped (returns None)."""
         if batch_id is not None and any(r["batch_id"] == batch_id for r in self.commits(name)):
             return None
-        version = _new_version()
-        path = f"{self.root}/{name}/a_{version}"
+        path = f"{self.root}/{name}/a_{_new_folder()}"
         df.write.mode("errorifexists").format(fmt).save(path)
-        self._commit(name, version, "append", path, fmt, batch_id)
+        self._commit(name, "append", path, fmt, batch_id)
         return path
 
     def live_paths(self, name: str) -> list[tuple[str, str]]:

@@ -1,8 +1,7 @@
 """Reading source tables and attaching each source's priority.
 
 Every entry source carries a ``source_id``; its priority (``source_rank``, lower wins) lives in the
-small ``lexicon_sources`` catalog. The catalog is joined by broadcast only after its row count has
-been checked against a bound; a larger catalog falls back to a shuffled join.
+small ``lexicon_sources`` catalog.
 """
 
 from __future__ import annotations
@@ -12,9 +11,6 @@ from pyspark.sql import functions as F
 
 from lexispark.schemas import SOURCE_TABLES
 
-# Largest source catalog that is broadcast to every task; beyond it the join shuffles.
-MAX_BROADCAST_SOURCES = 100_000
-
 
 def table_path(root: str, name: str) -> str:
     """Location of a source table inside a folder of Parquet tables."""
@@ -27,11 +23,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def source_ranks(sources: DataFrame) -> DataFrame:
-    """``(source_id, source_rank)`` of the catalog, broadcast when its size is within the bound."""
-    ranks = sources.select("source_id", "source_rank").where(F.col("source_id").isNotNull())
-    if ranks.limit(MAX_BROADCAST_SOURCES + 1).count() <= MAX_BROADCAST_SOURCES:
-        return F.broadcast(ranks)
-    return ranks
+    """``(source_id, source_rank)`` of the catalog; Spark broadcasts it when it has few enough bytes."""
+    return sources.select("source_id", "source_rank").where(F.col("source_id").isNotNull())
 
 
 def with_source_rank(df: DataFrame, ranks: DataFrame) -> DataFrame:

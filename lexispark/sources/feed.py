@@ -37,13 +37,13 @@ def rejection_reason() -> F.Column:
 def ingest_entry_feed(feed: DataFrame, ranks: DataFrame, drop_copies: bool = True) -> DataFrame:
     """Valid feed rows as priority-ordered entries.
 
-    Re-delivered copies are dropped by ``entry_id``. Callers that immediately keep the first entry
+    Re-delivered copies are equal in every column and are dropped by a hash aggregation. Callers that immediately keep the first entry
     per headword may pass ``drop_copies=False``: copies are identical, share ``(source_rank, seq)``
     and are absorbed by that deduplication, which saves a full shuffle of the largest table.
     """
     rows = feed.where(is_valid_entry())
     if drop_copies:
-        rows = rows.dropDuplicates(["entry_id"])
+        rows = rows.select("entry_id", "source_id", "word", "explanation", "category", "seq").distinct()
     return with_source_rank(rows.select("source_id", "word", "explanation", "category", "seq"), ranks).select(
         *ENTRY_COLUMNS
     )
@@ -54,7 +54,7 @@ def quarantine_invalid_entries(feed: DataFrame) -> DataFrame:
     return (
         feed.where(~is_valid_entry())
         .select("entry_id", "source_id", "seq", rejection_reason().alias("reason"))
-        .dropDuplicates(["entry_id"])
+        .distinct()
     )
 
 

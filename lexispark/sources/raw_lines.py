@@ -20,16 +20,13 @@ from lexispark.sources.catalog import with_source_rank
 FIELDS = ("word", "explanation", "category")
 
 # One CSV field as written: a quoted field (quotes doubled inside, line breaks allowed) or an
-# unquoted run without comma, quote or line break. The quoted form is written as an unrolled loop
-# so that the regex engine iterates over long fields instead of recursing per character.
-CSV_FIELD = r'("[^"]*(?:""[^"]*)*"|[^",\r\n]*)'
+# unquoted run without comma, quote or line break. Possessive quantifiers never give anything back,
+# so the regex engine needs no stack for lines with very many quotes or fields.
+CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 
 # A whole line holding exactly three fields, and a whole line holding any number of fields.
 CSV_RECORD3 = "^" + CSV_FIELD + "," + CSV_FIELD + "," + CSV_FIELD + r"\z"
-CSV_RECORD = "^(?:" + CSV_FIELD + ")(?:," + CSV_FIELD + r")*\z"
-
-# JSON text may be followed by JSON whitespace only.
-JSON_TAIL = r"\}[ \t\n\r]*\z"
+CSV_RECORD = "^(?:" + CSV_FIELD + ")(?:," + CSV_FIELD + r")*+\z"
 
 # Quarantine reasons for dropped-file lines.
 EMPTY_LINE = "empty_line"
@@ -64,13 +61,17 @@ def classify_raw_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         "fmt",
         "line",
-        F.when(is_json, F.expr("try_parse_json(line)")).alias("v"),
+        F.when(is_json, F.expr("try_parse_json(concat('[', line, ',', xxhash64(line), ']'))")).alias("pair"),
         F.when(is_csv, F.col("line").rlike(CSV_RECORD)).alias("csv_parses"),
         F.when(is_csv, F.col("line").rlike(CSV_RECORD3)).alias("csv_three"),
         *[F.when(is_csv, F.regexp_extract("line", CSV_RECORD3, i)).alias(f"csv_raw_{i}") for i in (1, 2, 3)],
     )
 
-    json_is_object = F.expr("schema_of_variant(v)").startswith("OBJECT") & F.col("line").rlike(JSON_TAIL)
+    # The parser stops after one value, so a line is parsed in a list together with its own hash: only
+    # a line that is exactly one value leaves the hash in second and last place.
+    single = F.expr("try_variant_get(pair, '$[1]', 'bigint') = xxhash64(line) and variant_get(pair, '$[2]') is null")
+    parsed = parsed.withColumn("v", F.when(single, F.expr("variant_get(pair, '$[0]')")))
+    json_is_object = F.expr("schema_of_variant(v)").startswith("OBJECT")
     json_missing = None
     json_wrong = None
     for name in FIELDS:

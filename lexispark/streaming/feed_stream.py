@@ -46,9 +46,6 @@ CHANGE_SCHEMA_COLUMNS = ("word", "explanation", "category", "source_rank", "seq"
 # Live parts (snapshot plus appends) of the change log beyond which a micro-batch compacts it.
 DEFAULT_COMPACT_AFTER = 64
 
-# Most headwords touched by one micro-batch that are broadcast to find their previous winners;
-# beyond it the change log is joined by shuffle.
-MAX_BROADCAST_TOUCHED = 1_000_000
 
 
 def valid_feed_entries(feed: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -79,8 +76,6 @@ def winner_changes(winners: DataFrame, log: DataFrame | None, batch_id: int) ->
     if log is None:
         return winners.withColumn("previous_category", F.lit(None).cast("string"))
     touched = winners.select(F.col("word").alias("touched_word"))
-    if touched.limit(MAX_BROADCAST_TOUCHED + 1).count() <= MAX_BROADCAST_TOUCHED:
-        touched = F.broadcast(touched)
     earlier = log.where(F.col("batch_id") < F.lit(batch_id))
     earlier = earlier.join(touched, earlier["word"] == touched["touched_word"], "left_semi")
     previous = dedup_first(earlier.select("word", "source_rank", "seq", "category")).select(

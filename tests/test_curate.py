@@ -206,3 +206,16 @@ def test_tiers_partition_and_counts_sum(spark, rows):
     assert sum(r["words"] for r in ops.category_counts(lexicon).collect()) == n
     pages = ops.category_entry_pages(lexicon, page_span=3).collect()
     assert sum(len(p["entries"]) for p in pages) == n
+
+
+def test_far_pages_are_numbered_exactly(spark):
+    """Positions of groups above 3 million, whose seq is beyond what doubles hold exactly."""
+    seqs = [(3_000_000 + i) * 2**32 + (i * 7919) % 10_000 for i in range(200)]
+    rows = [(f"w{i}", "text", "food", 1, "x", seq) for i, seq in enumerate(seqs)]
+    lexicon = spark.createDataFrame([(w, e, c, r, s) for w, e, c, r, _, s in rows], "word string, explanation string, category string, source_rank int, seq long")
+    for pages, column in ((ops.category_entry_pages(lexicon), "entries"), (ops.difficulty_word_pages(lexicon), "words")):
+        found = sorted((p["page"], len(p[column])) for p in pages.collect())
+        expected: dict = {}
+        for seq in seqs:
+            expected[seq // 10_000] = expected.get(seq // 10_000, 0) + 1
+        assert found == sorted(expected.items())

@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv
 import glob
 import json
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -140,3 +142,20 @@ def test_batch_job_writes_every_output(spark, data_dir, store_root):
     assert len(store.live_paths("lexicon")) == 1
     pub = publish(again, store, "again")
     assert read_lexicon_csv(store, pub.csv).count() == n
+
+
+def test_commits_keep_their_order_when_the_clock_steps_back(spark, store_root, monkeypatch):
+    store = TableStore(spark, store_root)
+    store.write("t", spark.range(3))
+    monkeypatch.setattr(time, "time_ns", lambda: 0)
+    store.append("t", spark.range(2), batch_id=1)
+    assert store.read("t").count() == 5
+    assert store.append("t", spark.range(2), batch_id=1) is None
+
+
+def test_an_unfinished_commit_blocks_nobody(spark, store_root):
+    store = TableStore(spark, store_root)
+    store.write("t", spark.range(3))
+    (Path(store_root) / "t" / "_commits" / f"{2:020d}").mkdir()
+    store.append("t", spark.range(2))
+    assert store.read("t").count() == 5

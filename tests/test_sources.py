@@ -250,3 +250,18 @@ def test_load_entries_rejects_nulls(spark, tmp_path):
     ok = str(tmp_path / "ok")
     spark.createDataFrame([("a", "x", "food", 1)], "word string, explanation string, category string, seq long").write.json(ok)
     assert load_entries(spark, ok, 3, fmt="json").first()["source_rank"] == 3
+
+
+def test_raw_lines_of_one_value_only(spark, ranks):
+    """Made-up lines: more than one JSON value is malformed, and very many quotes or commas do no harm."""
+    good = '{"word":"a","explanation":"b","category":"c"}'
+    cases = [
+        ("jsonl", good, None), ("jsonl", f" {good} ", None), ("jsonl", f"{good} {good}", "malformed"), ("jsonl", f"{good},{good}", "not_object"),
+        ("jsonl", f"{good} junk }}", "malformed"), ("jsonl", "[1]", "not_object"), ("csv", 'a,"' + '""' * 100_000 + '",c', None), ("csv", "," * 100_000, "wrong_field_count"),
+    ]
+    lines = spark.createDataFrame(
+        [(i, 1, "f", i + 1, fmt, line) for i, (fmt, line, _) in enumerate(cases)], "line_id long, source_id int, file_name string, line_no int, fmt string, line string"
+    )
+    found = {r["line_id"]: r["reason"] for r in classify_raw_lines(lines).select("line_id", "reason").collect()}
+    for i, (_, line, reason) in enumerate(cases):
+        assert (found[i] is None) == (reason is None), line[:80]
