@@ -61,7 +61,7 @@ def within_radius(queries: DataFrame, table: DataFrame, radius: int = 3) -> Data
 
     Both have ``fingerprint``. Its bits are cut into ``2 * radius`` blocks. Two fingerprints within the
     radius agree in at least ``radius`` of them, so one table for each choice of that many blocks,
-    keyed by them, finds every match. Equal fingerprints are merged first; ``documents`` counts them.
+    keyed by them, finds every match: 20 tables for 3 bits, 70 for 4, and soon too many beyond. Equal fingerprints are merged first; ``documents`` counts them.
     """
     blocks = max(2 * radius, 1)
     edges = [BITS * i // blocks for i in range(blocks + 1)]
