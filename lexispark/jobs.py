@@ -88,6 +88,12 @@ def page_entry_counts(spark: SparkSession, root: str) -> DataFrame:
     return page_source.page_entry_counts(_inputs(spark, root).table("glossary_pages"))
 
 
+def page_refetch_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Words added, removed or changed each time a glossary page was fetched again."""
+    inputs = _inputs(spark, root)
+    return page_source.page_refetch_changes(inputs.table("glossary_pages"), inputs.page_entries())
+
+
 def select_compounds(spark: SparkSession, root: str) -> DataFrame:
     """Two-token compound candidates labelled ``compound``."""
     return _inputs(spark, root).compound_entries()
@@ -207,6 +213,23 @@ def category_label_variants(spark: SparkSession, root: str) -> DataFrame:
     return ops.category_label_variants(_lexicon(spark, root))
 
 
+def headword_senses(spark: SparkSession, root: str) -> DataFrame:
+    """Every different explanation offered for each headword, in priority order."""
+    return ops.headword_senses(_inputs(spark, root).combined())
+
+
+def compound_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """The parts of each compound headword, explained by the lexicon's own entries."""
+    return ops.compound_breakdown(_reused_lexicon(spark, root))
+
+
+def reverse_lookup_index(spark: SparkSession, root: str) -> DataFrame:
+    """Index from the terms of explanations to headwords, stored in term order so that lookups skip files."""
+    store = TableStore(spark)
+    index = ops.reverse_lookup_index(_lexicon(spark, root))
+    return store.read_path(store.write("reverse_lookup_index", index.orderBy("term", "word")))
+
+
 # Statistics ----------------------------------------------------------------------------------
 
 
@@ -243,13 +266,13 @@ def difficulty_tier_counts(spark: SparkSession, root: str) -> DataFrame:
 def stage_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per source after merging, all merged rows, and unique headwords."""
     inputs = _inputs(spark, root)
-    return ops.stage_counts(inputs.combined(), inputs.lexicon(), inputs.ranks)
+    return ops.stage_counts(inputs.combined(), inputs.ranks)
 
 
 def surviving_rows_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Per source: entries offered to the merge and entries that won their headword."""
     inputs = _inputs(spark, root)
-    return ops.surviving_rows_by_source(inputs.combined(), inputs.lexicon(), inputs.ranks)
+    return ops.surviving_rows_by_source(inputs.combined(), inputs.ranks)
 
 
 def duplicate_headwords(spark: SparkSession, root: str) -> DataFrame:
@@ -269,6 +292,12 @@ def stale_sources(spark: SparkSession, root: str) -> DataFrame:
     return ops.stale_sources(inputs.table("lexicon_sources"), inputs.combined(), inputs.lexicon(), inputs.deliveries())
 
 
+def unknown_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered rows of sources that the catalog lacks, which therefore stay out of the lexicon."""
+    inputs = _inputs(spark, root)
+    return ops.unknown_sources(inputs.deliveries(), inputs.ranks)
+
+
 def overridden_compounds(spark: SparkSession, root: str) -> DataFrame:
     """Compound entries that lose their headword to an earlier source."""
     inputs = _inputs(spark, root)
@@ -365,6 +394,19 @@ def merge_new_entries(spark: SparkSession, root: str) -> DataFrame:
     return lexicon_jobs.merge_new_entries(_inputs(spark, root), TableStore(spark))
 
 
+def category_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Words that entered or left each category of the feed lexicon when the new entries were merged."""
+    store = TableStore(spark)
+    lexicon_jobs.merge_new_entries(_inputs(spark, root), store)
+    before, after = store.versions("feed_lexicon")[-2:]
+    return ops.category_drift(store.read("feed_lexicon", version=before), store.read("feed_lexicon", version=after))
+
+
+def retract_source(spark: SparkSession, root: str, source_id: int = 21) -> DataFrame:
+    """Words won by a withdrawn source with the entries they fall to; the lexicon without it is stored."""
+    return lexicon_jobs.retract_source(_inputs(spark, root), TableStore(spark), source_id)
+
+
 def republish_after_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merged feed lexicon, with its CSV, JSON and Markdown outputs rebuilt."""
     return lexicon_jobs.republish_after_merge(_inputs(spark, root), TableStore(spark))

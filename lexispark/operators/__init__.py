@@ -30,6 +30,7 @@ from lexispark.operators.select import (
     top_complex_entries,
     top_complex_per_category,
 )
+from lexispark.operators.senses import compound_breakdown, headword_senses, reverse_lookup_index
 from lexispark.operators.stats import (
     approx_unique_headwords,
     category_counts,
@@ -44,7 +45,9 @@ from lexispark.operators.stats import (
     stale_sources,
     summary_stats,
     surviving_rows_by_source,
+    unknown_sources,
 )
+from lexispark.operators.versions import category_drift, winners_without
 
 __all__ = [
     "approx_unique_headwords",
@@ -52,10 +55,12 @@ __all__ = [
     "build_lexicon",
     "build_materials",
     "category_counts",
+    "category_drift",
     "category_label_variants",
     "category_entry_pages",
     "combine_sources",
     "complexity_by_category",
+    "compound_breakdown",
     "cultural_counts_by_category",
     "cultural_insights",
     "dedup_first",
@@ -73,12 +78,14 @@ __all__ = [
     "group_by_difficulty",
     "guide_blocks",
     "guide_section",
+    "headword_senses",
     "headword_token_counts",
     "headword_variants",
     "lexicon_with_tier",
     "ordered_guide",
     "overridden_compounds",
     "preview",
+    "reverse_lookup_index",
     "sort_by_complexity",
     "source_category_agreement",
     "stage_counts",
@@ -87,6 +94,8 @@ __all__ = [
     "surviving_rows_by_source",
     "top_complex_entries",
     "top_complex_per_category",
+    "unknown_sources",
+    "winners_without",
     "with_complexity",
     "with_cultural_flag",
     "with_difficulty",

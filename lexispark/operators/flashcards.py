@@ -2,7 +2,7 @@
 
 A card shows the headword on the front and the explanation on the back. Cards are grouped into
 decks by category (title-cased for display) and tagged with the category label, the learning tier
-and, for cultural entries, ``cultural``. ``card_id`` is a hash of the headword, so re-exports keep
+and, for cultural entries, ``cultural``. ``card_id`` is a 128-bit hash of the headword, so re-exports keep
 each card's identity and an app can update cards in place. The export is tab-separated, the
 plain-text import format learning apps accept, with tabs and line breaks in text replaced by spaces
 or ``<br>`` so that one card stays one record.
@@ -40,7 +40,7 @@ def flashcards(lexicon: DataFrame, deck_prefix: str = DEFAULT_DECK_PREFIX, taxon
         F.when(F.col("has_cultural_aspect"), F.lit("cultural")),
     )
     return lexicon.select(
-        F.xxhash64("word").alias("card_id"),
+        F.md5("word").alias("card_id"),
         F.concat(F.lit(deck_prefix + "::"), title_case("category")).alias("deck"),
         F.col("word").alias("front"),
         F.col("explanation").alias("back"),
@@ -54,7 +54,7 @@ def flashcards(lexicon: DataFrame, deck_prefix: str = DEFAULT_DECK_PREFIX, taxon
 
 
 def flashcard_lines(cards: DataFrame) -> DataFrame:
-    """Tab-separated import lines (front, back, tags), easiest tier first, then priority order."""
+    """Tab-separated import lines (card id, deck, front, back, tags), easiest tier first, then priority order."""
     return cards.orderBy("tier_pos", "source_rank", "seq").select(
-        F.concat_ws("\t", _one_line(F.col("front")), _one_line(F.col("back")), F.col("tags")).alias("value")
+        F.concat_ws("\t", "card_id", *[_one_line(F.col(c)) for c in ("deck", "front", "back", "tags")]).alias("value")
     )

@@ -6,7 +6,7 @@ shuffle, so skewed keys (one headword or category holding a large share) cost no
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,41 +77,47 @@ def difficulty_tier_counts(lexicon: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXO
     )
 
 
-def stage_counts(combined: DataFrame, lexicon: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Rows per source rank after the union, all combined rows, and unique headwords.
+def surviving_rows_by_source(combined: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Per source rank: entries offered to the merge and entries that won their headword.
 
-    Every source of the catalog gets a row, 0 when it gave nothing.
+    A headword is won by its smallest rank, so counts per word and rank are enough, and every source
+    is read once. Every source of the catalog gets a row, with zeros when it gave nothing.
     """
-    per_source = combined.groupBy("source_rank").agg(F.count(F.lit(1)).alias("rows"))
-    sources = (
+    per_word = combined.groupBy("word", "source_rank").agg(F.count(F.lit(1)).alias("n"))
+    first = F.min("source_rank").over(Window.partitionBy("word"))
+    given = per_word.withColumn("won", (F.col("source_rank") == first).cast("long")).groupBy("source_rank").agg(
+        F.sum("n").alias("offered"), F.sum("won").alias("kept")
+    )
+    return (
         ranks.select("source_rank")
         .distinct()
-        .join(per_source, "source_rank", "left")
-        .select(F.lit("source").alias("stage"), "source_rank", F.coalesce("rows", F.lit(0)).alias("rows"))
+        .join(given, "source_rank", "left")
+        .select("source_rank", F.coalesce("offered", F.lit(0)).alias("offered"), F.coalesce("kept", F.lit(0)).alias("kept"))
     )
-    total = combined.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit("combined").alias("stage"), F.lit(None).cast("int").alias("source_rank"), "rows"
-    )
-    unique = lexicon.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit("unique").alias("stage"), F.lit(None).cast("int").alias("source_rank"), "rows"
+
+
+def stage_counts(combined: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Rows per source rank after the union, all combined rows, and unique headwords.
+
+    All three come from the few rows of ``surviving_rows_by_source`` and their total.
+    """
+    totals = surviving_rows_by_source(combined, ranks).rollup("source_rank").agg(
+        F.sum("offered").alias("offered"), F.sum("kept").alias("kept"), F.grouping("source_rank").alias("all")
     )
-    return sources.unionByName(total).unionByName(unique)
 
+    def stage(name: str, rows: str) -> Column:
+        return F.struct(F.lit(name).alias("stage"), "source_rank", F.col(rows).alias("rows"))
 
-def surviving_rows_by_source(combined: DataFrame, lexicon: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Per source rank: entries offered to the merge and entries that won their headword."""
-    offered = combined.groupBy("source_rank").agg(F.count(F.lit(1)).alias("offered"))
-    kept = lexicon.groupBy("source_rank").agg(F.count(F.lit(1)).alias("kept"))
+    both = F.array(stage("combined", "offered"), stage("unique", "kept"))
+    return totals.select(F.inline(F.when(F.col("all") == 1, both).otherwise(F.array(stage("source", "offered")))))
+
+
+def unknown_sources(deliveries: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Delivered rows whose ``source_id`` is missing or not in the catalog, which no lexicon can rank."""
     return (
-        ranks.select("source_rank")
-        .distinct()
-        .join(offered, "source_rank", "left")
-        .join(kept, "source_rank", "left")
-        .select(
-            "source_rank",
-            F.coalesce("offered", F.lit(0)).cast("long").alias("offered"),
-            F.coalesce("kept", F.lit(0)).cast("long").alias("kept"),
-        )
+        deliveries.join(ranks.select("source_id"), "source_id", "left_anti")
+        .groupBy("source_id")
+        .agg(F.count(F.lit(1)).alias("rows"), F.max("delivered_at").alias("last_delivered_at"))
     )
 
 
@@ -222,8 +228,6 @@ def approx_unique_headwords(combined: DataFrame, rsd: float = APPROX_RSD) -> Dat
     return combined.agg(F.approx_count_distinct("word", rsd).cast("long").alias("unique_words"))
 
 
-
-
 # Reference SQL (DuckDB) of words per category, largest first.
 CATEGORY_COUNTS_SQL = """
 SELECT row_number() OVER (ORDER BY count(*) DESC, category)::INTEGER AS pos, category, count(*)::BIGINT AS words
@@ -321,3 +325,15 @@ LEFT JOIN (SELECT source_id, max(t) AS last_delivered_at FROM (
              UNION ALL SELECT source_id, received_at FROM raw_entry_lines) GROUP BY source_id) d ON d.source_id = s.source_id
 WHERE s.source_id IS NOT NULL AND s.source_rank NOT IN (SELECT source_rank FROM lexicon)
 """
+
+# Reference SQL (DuckDB) of delivered rows whose source is not in the catalog (UTC).
+UNKNOWN_SOURCES_SQL = """
+SELECT source_id, count(*) AS rows, max(t) AT TIME ZONE 'UTC' AS last_delivered_at
+FROM (SELECT source_id, ingested_at AS t FROM entry_feed
+      UNION ALL SELECT source_id, updated_at FROM theme_groups
+      UNION ALL SELECT source_id, fetched_at FROM glossary_pages
+      UNION ALL SELECT source_id, found_at FROM compound_candidates
+      UNION ALL SELECT source_id, received_at FROM raw_entry_lines) d
+WHERE NOT EXISTS (SELECT 1 FROM lexicon_sources s WHERE s.source_id = d.source_id)
+GROUP BY source_id
+"""

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexispark.operators.curate import build_lexicon, dedup_first, with_complexity, with_cultural_flag
+from lexispark.operators.ordering import ensure_checkpoint_dir
 from lexispark.operators.stats import category_counts, stage_counts, summary_stats
+from lexispark.operators.versions import winners_without
 from lexispark.plans.inputs import LexiconInputs
 from lexispark.schemas import LEXICON_COLUMNS
 from lexispark.sinks.publish import write_lexicon_csv, write_markdown_guide, write_materials_json
@@ -60,7 +62,7 @@ def lexicon_batch_job(inputs: LexiconInputs, store: TableStore, prefix: str = "l
     lexicon = store_lexicon(store, prefix, inputs.lexicon())
     publish(lexicon, store, prefix, inputs.taxonomy)
     store.write(f"{prefix}_category_counts", category_counts(lexicon))
-    store.write(f"{prefix}_stage_counts", stage_counts(inputs.combined(), lexicon, inputs.ranks))
+    store.write(f"{prefix}_stage_counts", stage_counts(inputs.combined(), inputs.ranks))
     store.write(f"{prefix}_summary_stats", summary_stats(lexicon))
     return lexicon
 
@@ -126,6 +128,21 @@ def republish_after_merge(
     return merged
 
 
+def retract_source(inputs: LexiconInputs, store: TableStore, source_id: int, name: str = "lexicon_retracted") -> DataFrame:
+    """Store the lexicon without one source, and return the words it had won with what they fall to.
+
+    ``outcome`` is ``replaced``, or ``removed`` if no other source has the word. Retracting again stores
+    the same lexicon, and so does an unknown source, which returns no rows.
+    """
+    ensure_checkpoint_dir(inputs.spark)
+    known = inputs.ranks.where(F.col("source_id") == source_id).first()
+    words = winners_without(inputs.combined(drop_feed_copies=False), known and known["source_rank"]).checkpoint()
+    kept = words.where("next is not null").select("word", "next.*")
+    store_lexicon(store, name, with_cultural_flag(with_complexity(kept), inputs.taxonomy))
+    outcome = F.when(F.col("next").isNull(), "removed").otherwise("replaced").alias("outcome")
+    return words.where("lost").select("word", outcome, "next.explanation", "next.category", "next.source_rank", "next.seq")
+
+
 def quarantine_feed(inputs: LexiconInputs, store: TableStore, name: str = "feed_quarantine") -> DataFrame:
     """Write the rejected feed deliveries as a new version of the quarantine table."""
     path = store.write(name, quarantine_invalid_entries(inputs.table("entry_feed")))

@@ -92,10 +92,16 @@ class TableStore:
         self._commit(name, "append", path, fmt, batch_id)
         return path
 
-    def live_paths(self, name: str) -> list[tuple[str, str]]:
-        """``(path, fmt)`` of the newest snapshot and every append committed after it."""
+    def versions(self, name: str) -> list[str]:
+        """The version committed by each write of ``name``, oldest first, for ``read``."""
+        return [r["version"] for r in self.commits(name)]
+
+    def live_paths(self, name: str, version: str | None = None) -> list[tuple[str, str]]:
+        """``(path, fmt)`` of the newest snapshot and every append after it, up to ``version`` if given."""
         live: list[tuple[str, str]] = []
         for r in self.commits(name):
+            if version is not None and r["version"] > version:
+                break
             if r["kind"] == "snapshot":
                 live = [(r["path"], r["fmt"])]
             else:
@@ -105,9 +111,9 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.live_paths(name))
 
-    def read(self, name: str, schema=None, **options) -> DataFrame:
-        """The committed content of ``name``; ``options`` go to the reader (e.g. CSV dialect)."""
-        live = self.live_paths(name)
+    def read(self, name: str, schema=None, version: str | None = None, **options) -> DataFrame:
+        """The content of ``name``, as of ``version`` if given; ``options`` go to the reader (e.g. CSV dialect)."""
+        live = self.live_paths(name, version)
         if not live:
             raise FileNotFoundError(f"no committed data for table {name!r} under {self.root}")
         fmt = live[0][1]

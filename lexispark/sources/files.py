@@ -7,25 +7,27 @@ column pruning can never drop the check.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lexispark.schemas import ENTRY_COLUMNS
 
 REQUIRED = ("word", "explanation", "category")
 
-
-def entry_file_schema(seq_column: str = "seq") -> T.StructType:
-    """Schema of an entry file: three strings and a position column."""
-    return T.StructType(
-        [
-            T.StructField("word", T.StringType()),
-            T.StructField("explanation", T.StringType()),
-            T.StructField("category", T.StringType()),
-            T.StructField(seq_column, T.LongType()),
-        ]
-    )
+# CSV dialect of entry files. An unquoted empty field is missing; a quoted one is an empty string,
+# which needs a null marker that text never holds.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000",
+    "emptyValue": "",
+    "mode": "FAILFAST",
+}
 
 
 def load_entries(
@@ -34,28 +36,31 @@ def load_entries(
     source_rank: int,
     fmt: str = "parquet",
     seq_column: str = "seq",
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Read an entry file set as priority-ordered entries of one source; nulls fail the job."""
-    reader = spark.read.schema(entry_file_schema(seq_column))
+    """Read an entry file set as priority-ordered entries of one source.
+
+    Columns are found by name, whatever their order; others are ignored. A missing column or value
+    fails the load, and no row is dropped. The CSV files of a set share one header. With
+    ``multi_line=False`` large CSV files are read by several tasks, which needs fields without line breaks.
+    """
+    reader = spark.read.format(fmt)
+    if fmt == "json":
+        reader = reader.schema(f"word string, explanation string, category string, `{seq_column}` long")
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
-    df = reader.format(fmt).load(path)
-    return require_fields(
-        df.select(
-            "word",
-            "explanation",
-            "category",
-            F.lit(source_rank).cast("int").alias("source_rank"),
-            F.col(seq_column).alias("seq"),
-        )
-    ).select(*ENTRY_COLUMNS)
+        reader = reader.options(**CSV_OPTIONS, multiLine=multi_line)
+        header = reader.load(path).schema
+        reader = reader.schema(header).option("enforceSchema", False)
+    files = reader.load(path)
+    missing = [c for c in (*REQUIRED, seq_column) if c not in files.columns]
+    if missing:
+        raise ValueError(f"entry files in {path} lack the columns {', '.join(missing)}")
+    entries = files.select(*REQUIRED, F.lit(source_rank).cast("int").alias("source_rank"), F.col(f"`{seq_column}`").cast("long").alias("seq"))
+    return require_fields(entries).select(*ENTRY_COLUMNS)
 
 
 def require_fields(df: DataFrame, columns: tuple[str, ...] = REQUIRED + ("seq",)) -> DataFrame:
     """Fail the job on the first row with a null in a required column."""
-    ok = None
-    for c in columns:
-        cond = F.col(c).isNotNull()
-        ok = cond if ok is None else (ok & cond)
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
     message = "entry with a null required field: " + ", ".join(columns)
-    return df.where(F.assert_true(ok, F.lit(message)).isNull())
+    return df.where(F.assert_true(present, F.lit(message)).isNull())

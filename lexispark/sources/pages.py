@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexispark.operators.ordering import with_position
 from lexispark.schemas import ENTRY_COLUMNS
 from lexispark.sources.catalog import with_source_rank
 
@@ -75,6 +76,28 @@ def page_entry_counts(pages: DataFrame) -> DataFrame:
     )
 
 
+def page_refetch_changes(pages: DataFrame, entries: DataFrame) -> DataFrame:
+    """Words added, removed or changed each time a page was fetched again.
+
+    Fetches of one exact url follow one another by ``(fetched_at, page_id)``; ``entries`` are the
+    harvested entries of ``pages``, and of a word's entries in one fetch the first counts. Fetches are
+    put in one global order, so a url fetched very often does not end up in one task.
+    """
+    fetches = with_position(pages.where("url is not null").select("url", "fetched_at", "page_id"), ["url", "fetched_at", "page_id"])
+    before = fetches.select("url", (F.col("pos") + 1).alias("pos"), F.col("page_id").alias("previous_page_id"))
+    pairs = fetches.select("url", "pos", "page_id").join(before, ["url", "pos"])
+    sides = F.array(F.struct(F.col("page_id").alias("fetch"), F.lit(True).alias("later")), F.struct(F.col("previous_page_id").alias("fetch"), F.lit(False).alias("later")))
+    sides = pairs.select("page_id", "previous_page_id", F.inline(sides))
+    entry = F.struct("seq", "explanation", "category")
+    words = entries.withColumnRenamed("page_id", "fetch").join(sides, "fetch").groupBy("page_id", "previous_page_id", "word").agg(
+        F.min(F.when(~F.col("later"), entry)).alias("old"), F.min(F.when(F.col("later"), entry)).alias("new")
+    )
+    same = (F.col("old.explanation") == F.col("new.explanation")) & F.col("old.category").eqNullSafe(F.col("new.category"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~same, "changed")
+    columns = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in ("explanation", "category") for side in ("old", "new")]
+    return words.select("page_id", "previous_page_id", "word", change.alias("change"), *columns).where("change is not null")
+
+
 # Reference SQL (DuckDB) of the harvested page entries; the pattern is ENTRY_PATTERN.
 PAGE_ENTRIES_SQL = """
 SELECT m.page_id,
@@ -96,3 +119,20 @@ SELECT page_id, lang, url,
        len(regexp_extract_all(html, '(?s)<dt(?: data-cat="([^"]*)")?>([^<]*)</dt><dd>(.*?)</dd>'))::BIGINT AS entries
 FROM glossary_pages
 """
+
+# Reference SQL (DuckDB) of the words that differ between one fetch of a page and the next.
+PAGE_REFETCH_CHANGES_SQL = """
+SELECT * FROM (
+WITH pairs AS (
+  SELECT * FROM (SELECT page_id, lag(page_id) OVER (PARTITION BY url ORDER BY fetched_at, page_id) AS previous_page_id
+                 FROM glossary_pages WHERE url IS NOT NULL) WHERE previous_page_id IS NOT NULL),
+firsts AS (SELECT DISTINCT ON (page_id, word) * FROM page_entries ORDER BY page_id, word, seq),
+olds AS (SELECT p.page_id, p.previous_page_id, f.word, f.explanation, f.category FROM pairs p JOIN firsts f ON f.page_id = p.previous_page_id),
+news AS (SELECT p.page_id, p.previous_page_id, f.word, f.explanation, f.category FROM pairs p JOIN firsts f ON f.page_id = p.page_id)
+SELECT coalesce(n.page_id, o.page_id) AS page_id, coalesce(n.previous_page_id, o.previous_page_id) AS previous_page_id,
+       coalesce(n.word, o.word) AS word,
+       CASE WHEN o.word IS NULL THEN 'added' WHEN n.word IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.explanation AS old_explanation, n.explanation AS new_explanation, o.category AS old_category, n.category AS new_category
+FROM news n FULL JOIN olds o ON o.page_id = n.page_id AND o.word = n.word
+WHERE o.word IS NULL OR n.word IS NULL OR o.explanation <> n.explanation OR o.category IS DISTINCT FROM n.category)
+"""

@@ -111,7 +111,7 @@ def test_categories_and_counts(lexicon):
 
 def test_stage_and_summary(spark, entries, lexicon):
     ranks = spark.createDataFrame([(10, 0), (11, 1), (12, 2), (13, 3)], "source_id int, source_rank int")
-    stages = {(r["stage"], r["source_rank"]): r["rows"] for r in ops.stage_counts(entries, lexicon, ranks).collect()}
+    stages = {(r["stage"], r["source_rank"]): r["rows"] for r in ops.stage_counts(entries, ranks).collect()}
     assert stages == {
         ("source", 0): 5, ("source", 1): 5, ("source", 2): 1, ("source", 3): 0,
         ("combined", None): 11, ("unique", None): 9,

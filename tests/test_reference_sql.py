@@ -9,7 +9,7 @@ import pytest
 
 from conftest import as_bag, duck
 from lexispark import jobs
-from lexispark.operators import curate, guide, review, select, stats
+from lexispark.operators import curate, guide, review, select, senses, stats, versions
 from lexispark.plans.reference_sql import FEED_ONLY_VIEWS, compose
 from lexispark.sources import compounds, feed, pages, raw_lines, themes
 
@@ -62,6 +62,13 @@ CASES = {
     "merge_new_entries": (jobs.merge_new_entries, compose(LEXICON, FEED_ONLY_VIEWS)),
     "headword_variants": (jobs.headword_variants, compose(review.HEADWORD_VARIANTS_SQL)),
     "category_label_variants": (jobs.category_label_variants, compose(review.CATEGORY_LABEL_VARIANTS_SQL)),
+    "headword_senses": (jobs.headword_senses, compose(senses.HEADWORD_SENSES_SQL)),
+    "compound_breakdown": (jobs.compound_breakdown, compose(senses.COMPOUND_BREAKDOWN_SQL)),
+    "reverse_lookup_index": (jobs.reverse_lookup_index, compose(senses.REVERSE_LOOKUP_SQL)),
+    "page_refetch_changes": (jobs.page_refetch_changes, compose(pages.PAGE_REFETCH_CHANGES_SQL)),
+    "category_drift": (jobs.category_drift, versions.FEED_CATEGORY_DRIFT_SQL),
+    "retract_source": (jobs.retract_source, compose(versions.RETRACTED_WORDS_SQL)),
+    "unknown_sources": (jobs.unknown_sources, stats.UNKNOWN_SOURCES_SQL),
 }
 
 
