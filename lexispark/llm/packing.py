@@ -30,6 +30,10 @@ CHUNK_BYTES = 3 << 20
 POOL_TOKENS = 1 << 20
 # A special token of the tokenizer that parts words encoded in one go.
 _BETWEEN = " <|startoftext|> "
+# Punctuation that makes a token of its own after a word of letters.
+_STOPS = frozenset(".,;:!?)")
+# Below this (Latin, Greek, Cyrillic) Python and the tokenizer agree on which characters are letters.
+_SHARED_LETTERS_END = "\u0530"
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, context int, step_group long"
 
 
@@ -43,26 +47,52 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.encoder = Tokenizer.from_file(path)
         self.between = self.encoder.token_to_id(_BETWEEN.strip())
+        vocabulary = self.encoder.get_vocab()
+        self.final = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.final[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.hashes, self.starts, self.sizes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.encoder.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        ids = np.concatenate([self._encode(_BETWEEN.join([*words[i:i + 4000], ""])) for i in range(0, len(words), 4000)])
+    def _cut(self, words: list[str], n_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of some words encoded in one go, and where each word's ids start and stop.
+
+        ``n_ends`` tells the least number of word-final tokens per word, or is zero if that is unknown. If
+        the total is no larger, each word has exactly that many. Else a special token parts the words.
+        """
+        if n_ends[0]:
+            ids = self._encode(" ".join(words))
+            ends = np.flatnonzero(self.final[ids]) + 1
+            if len(ends) == n_ends.sum():
+                stops = ends[np.cumsum(n_ends) - 1]
+                return ids, np.concatenate([[0], stops[:-1]]), stops
+        ids = self._encode(_BETWEEN.join([*words, ""]))
         marks = np.flatnonzero(ids == self.between)
-        if len(marks) != len(words):  # a word holds the mark itself
-            tokens = [self._encode(word) for word in words]
-            ids, marks = np.concatenate(tokens), np.cumsum([len(x) for x in tokens])
-            starts, sizes = np.concatenate([[0], marks[:-1]]), np.diff(marks, prepend=0)
-        else:
-            starts = np.concatenate([[0], marks[:-1] + 1])
-            sizes = marks - starts
+        if len(marks) == len(words):
+            return ids, np.concatenate([[0], marks[:-1] + 1]), marks
+        tokens = [self._encode(word) for word in words]  # a word holds the mark itself
+        stops = np.cumsum([len(x) for x in tokens])
+        return np.concatenate(tokens), np.concatenate([[0], stops[:-1]]), stops
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         if len(self.hashes) + len(hashes) > CACHED_WORDS:
             self.hashes, self.starts, self.sizes, self.ids = self.hashes[:0], self.starts[:0], self.sizes[:0], self.ids[:0]
+        n_ends = np.array([
+            0 if max(x) >= _SHARED_LETTERS_END else 1 if x.isalpha() else 2 if x[-1] in _STOPS and x[:-1].isalpha() else 0
+            for x in words
+        ])
+        starts, sizes, found, total = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), [self.ids], len(self.ids)
+        for group in (np.flatnonzero(n_ends), np.flatnonzero(n_ends == 0)):
+            for i in range(0, len(group), 4000):
+                part = group[i:i + 4000]
+                ids, first, stop = self._cut([words[k] for k in part.tolist()], n_ends[part])
+                starts[part], sizes[part] = total + first, stop - first
+                found.append(ids)
+                total += len(ids)
         at = np.searchsorted(self.hashes, hashes)
-        self.starts, self.sizes = np.insert(self.starts, at, len(self.ids) + starts), np.insert(self.sizes, at, sizes)
-        self.hashes, self.ids = np.insert(self.hashes, at, hashes), np.concatenate([self.ids, ids])
+        self.starts, self.sizes = np.insert(self.starts, at, starts), np.insert(self.sizes, at, sizes)
+        self.hashes, self.ids = np.insert(self.hashes, at, hashes), np.concatenate(found)
 
     def encode(self, chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a chunk one after another, and where each text's ids begin."""
