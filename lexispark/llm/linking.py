@@ -78,8 +78,20 @@ def link_similar(
     shared = keyed.select("id", F.explode("keys").alias("key"))
     firsts = shared.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     candidates = shared.join(firsts.drop("n"), "key").where("id != first").select("id", "first")
+    return confirm_candidates(candidates, keyed.select("id", "size"), with_text, groups, block_rows, block_chars)
+
+
+def confirm_candidates(
+    candidates: DataFrame,
+    sizes: DataFrame,
+    with_text: Callable[[DataFrame], DataFrame],
+    groups: Callable[[pa.Array], np.ndarray],
+    block_rows: int = BLOCK_ROWS,
+    block_chars: int = BLOCK_CHARS,
+) -> DataFrame:
+    """Like ``link_similar``, for candidate pairs ``(id, first)`` found before and ``sizes`` ``(id, size)``."""
     clusters = connected_components(candidates, "id", "first").withColumnRenamed("component", "cluster")
-    sized = clusters.join(keyed.select("id", "size"), "id")
+    sized = clusters.join(sizes, "id")
     blocks = sized.groupBy("cluster").agg(
         F.greatest(F.ceil(F.count("*") / block_rows), F.ceil(F.sum("size") / block_chars), F.lit(1)).cast("int").alias("n_blocks")
     )
