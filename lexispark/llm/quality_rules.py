@@ -58,10 +58,6 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = len(chunk)
             text, number, starts, counts = chunk.lines()
             runs, run_bounds = windows(chunk.word_hashes(), chunk.bounds, WINDOW, short=True)
-            sketch = np.zeros(n, np.uint64)
-            filled = np.diff(run_bounds) > 0
-            if filled.any():
-                sketch[filled] = np.minimum.reduceat(runs, run_bounds[:-1][filled])
             per_text = np.bincount(text, minlength=n)
             measured = [
                 np.diff(chunk.bounds),
@@ -77,8 +73,8 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bounds = np.concatenate([[0], np.cumsum(per_text)]).astype(np.int32)
             own = batch.slice(chunk.first, n)
             yield pa.RecordBatch.from_arrays(
-                [own["id"], own["host"], own["version"], *[pa.array(x, pa.int64()) for x in measured], pa.array(sketch.view(np.int64)), pa.ListArray.from_arrays(bounds, lines)],
-                ["id", "host", "version", *_FIELDS, "sketch", "lines"],
+                [own["id"], own["host"], own["version"], *[pa.array(x, pa.int64()) for x in measured], pa.ListArray.from_arrays(bounds, lines)],
+                ["id", "host", "version", *_FIELDS, "lines"],
             )
 
 
@@ -90,8 +86,8 @@ def judge_documents(documents: DataFrame, id_column: str = "doc_id", text_column
     the host. ``kept``: neither ``base_failed`` nor depleted by removing those lines. ``version`` is a
     hash of the text, which tells apart rows that repeat an id.
 
-    A line counts once for copies and most near-copies of a document, as documents count by the
-    smallest hash of their 8-word runs: a popular document isn't boilerplate. Line frequencies are
+    A line counts once for all exact copies of a document, so copies alone don't make boilerplate;
+    documents that differ anywhere count each, however much they share. Line frequencies are
     pre-aggregated, so neither a large host nor a frequent line gathers in one task. A null text has
     no words and fails; rows with a null host form one host; a null id changes nothing.
     """
@@ -100,14 +96,14 @@ def judge_documents(documents: DataFrame, id_column: str = "doc_id", text_column
     rows = documents.select(
         F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"), F.xxhash64(text).alias("version"), text.alias("text")
     )
-    schema = "id long, host string, version long, " + ", ".join(f"{x} long" for x in _FIELDS) + ", sketch long, lines array<struct<line:int,hash:long,words:int>>"
+    schema = "id long, host string, version long, " + ", ".join(f"{x} long" for x in _FIELDS) + ", lines array<struct<line:int,hash:long,words:int>>"
     measured = rows.mapInArrow(_measure, schema).checkpoint().withColumn("row", F.monotonically_increasing_id())
 
-    lines = measured.select("row", "host", "sketch", F.inline("lines"))
+    lines = measured.select("row", "host", "version", F.inline("lines"))
     hosts = measured.groupBy("host").agg(F.count("*").alias("documents"))
     common = lines.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") > MIN_DOCUMENTS).drop("n")
     recurring = lines.join(common, ["host", "hash"]).checkpoint()
-    spread = recurring.select("host", "hash", "sketch").distinct().groupBy("host", "hash").agg(F.count("*").alias("n"))
+    spread = recurring.select("host", "hash", "version").distinct().groupBy("host", "hash").agg(F.count("*").alias("n"))
     above = spread.join(hosts, "host").where((F.col("n") > MIN_DOCUMENTS) & (F.col("n") > MIN_SHARE * F.col("documents"))).select("host", "hash")
     removed = recurring.join(above, ["host", "hash"]).groupBy("row").agg(F.sum("words").alias("gone"), F.sort_array(F.collect_set("line")).alias("boilerplate"))
 
