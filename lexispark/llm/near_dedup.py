@@ -64,18 +64,19 @@ def similar_sets(texts: pa.Array, width: int, percent: int) -> np.ndarray:
 def near_duplicates(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
-    """``(id, n_shingles, component_id, kept)`` of every row of ``documents``.
+    """``(id, n_shingles, component_id, version, kept)`` of every row of ``documents``.
 
     Words are lower-cased in A-Z. Two documents are linked if their shingle sets overlap by at least
     ``percent`` of their union. ``component_id`` is the smallest id reachable over links, and that
     document is kept. A document with fewer than ``width`` words has its whole sequence as its one
     shingle. A null text, or one without words, has no shingles and no links, and is kept. Rows
     with a null id have a null ``component_id`` and are kept. Rows that repeat an id are each placed by
-    their own text. Equal sets are merged before any comparison, so copies cost one row per task.
+    their own text, which ``version``, a hash of it, tells apart. Equal sets are merged before any comparison, so copies cost one row per task.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     sketches = sketches_needed(percent / 100)
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    rows = rows.withColumn("version", F.xxhash64("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,27 +92,35 @@ def near_duplicates(
                 lists = pa.ListArray.from_arrays(
                     np.concatenate([[0], np.cumsum(filled * sketches * sketches)]).astype(np.int32), keys.reshape(-1).view(np.int64)
                 )
-                digests = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None for x in sets]
+                digests = [int.from_bytes(hashlib.blake2b(x.tobytes(), digest_size=8).digest(), "little", signed=True) if len(x) else None for x in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists], ["id", "n_shingles", "same", "keys"]
+                    [part["id"], part["version"], pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), lists], ["id", "version", "n_shingles", "same", "keys"]
                 )
 
-    described = rows.mapInArrow(describe, "id long, n_shingles long, same binary, keys array<long>").checkpoint()
+    described = rows.mapInArrow(describe, "id long, version long, n_shingles long, same long, keys array<long>").checkpoint()
     usable = described.where("id is not null and same is not null")
-    first_of = usable.groupBy("same").agg(F.min("id").alias("first"))
-    firsts = described.join(first_of.select(F.col("first").alias("id")).distinct(), "id").where("same is not null")
-    keyed = firsts.groupBy("id").agg(F.flatten(F.collect_set("keys")).alias("keys"), (F.sum("n_shingles") * 8).alias("size"))
-    linked = link_similar(keyed, lambda placed: rows.join(broadcast_if_small(placed), "id"), lambda texts: similar_sets(texts, width, percent))
+    first_of = usable.groupBy("same").agg(F.min(F.struct("id", "version")).alias("first"))
+    keyed = usable.groupBy("same").agg(F.first("keys").alias("keys"), (F.first("n_shingles") * 8).alias("size")).withColumnRenamed("same", "id")
+
+    def with_text(placed: DataFrame) -> DataFrame:
+        at = placed.join(first_of.withColumnRenamed("same", "id"), "id").select("cluster", "block", "other", F.col("id").alias("same"), "first.*")
+        return rows.join(broadcast_if_small(at), ["id", "version"]).drop("id").withColumnRenamed("same", "id")
+
+    linked = link_similar(keyed, with_text, lambda texts: similar_sets(texts, width, percent))
     return _with_components(described, first_of, linked, id_column)
 
 
 def _with_components(described: DataFrame, first_of: DataFrame, linked: DataFrame, id_column: str) -> DataFrame:
-    component = F.coalesce("component", "first", "id")
+    own = first_of.select("same", F.col("first.id").alias("first"))
+    members = linked.withColumnRenamed("id", "same").join(own, "same")
+    smallest = members.groupBy("component").agg(F.min("first").alias("smallest"))
+    placed = members.join(smallest, "component").select("same", "smallest")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("smallest", "first", "id"))
     return (
-        described.select("id", "n_shingles", "same")
-        .join(first_of, "same", "left")
-        .join(linked.withColumnRenamed("id", "first"), "first", "left")
-        .select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"))
+        described.select("id", "version", "n_shingles", "same")
+        .join(own, "same", "left")
+        .join(placed, "same", "left")
+        .select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), "version")
         .withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True)))
     )
 
@@ -121,11 +130,13 @@ def one_of_each_group(documents: DataFrame, width: int = 5, percent: int = 80) -
 
     Rows with a null ``doc_id`` stay. Of rows that repeat both ``doc_id`` and text, one stays.
     """
-    repeats = near_duplicates(documents, width=width, percent=percent).where("not kept").select("doc_id").distinct()
-    return documents.join(repeats, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(documents.columns)
+    repeats = near_duplicates(documents, width=width, percent=percent).where("not kept")
+    repeats = repeats.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct()
+    same = (F.col("doc_id").cast("long") == F.col("_id")) & (F.xxhash64(F.col("text").cast("string")) == F.col("_version"))
+    return documents.join(repeats, same, "left_anti").dropDuplicates(["doc_id", "text"]).select(documents.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-copies over a whole corpus: 3-word shingles overlapping by 85 % or more."""
     documents = spark.read.parquet(table_path(folder, "documents"))
-    return near_duplicates(documents, width=3, percent=85)
+    return near_duplicates(documents, width=3, percent=85).drop("version")
