@@ -20,7 +20,6 @@ from lexispark.sources.catalog import table_path
 
 BUCKETS = 1 << 16
 ROUNDS = 6
-MOST_LANGUAGES = 3
 UNDETERMINED = "und"
 
 # Letters stay, as do all bytes of other scripts; everything else ends a word alike.
@@ -99,7 +98,7 @@ def mixtures(chunk: TextChunk, model: LanguageModel) -> np.ndarray:
     full, _ = _proportions(likely, bounds, even)
     rank = np.argsort(np.argsort(-full, axis=1), axis=1)
     best = np.full(len(filled), -np.inf)
-    for size in range(1, min(MOST_LANGUAGES, len(model.languages)) + 1):
+    for size in range(1, len(model.languages) + 1):
         allowed = np.where(rank < size, np.maximum(full, 1e-6), 0)
         shares, fit = _proportions(likely, bounds, allowed / allowed.sum(axis=1, keepdims=True))
         fit -= size * np.log(np.diff(bounds) + 1)
