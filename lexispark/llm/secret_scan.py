@@ -82,9 +82,12 @@ def find_candidates(documents: DataFrame) -> DataFrame:
 
 
 def label_by_evidence(candidates: DataFrame) -> DataFrame:
-    """``label`` 1 for known formats and values under a credential's name, 0 for plain numbers and placeholders, else null."""
+    """``label`` 1 for known formats and values under a credential's name, 0 for plain numbers and placeholders, else null.
+
+    Only a value that looks like a placeholder itself is one. Words around it are left to the forest.
+    """
     certain = F.col("value").rlike(KNOWN_FORMAT) | (F.col("named") == 1)
-    harmless = F.col("value").rlike("^[0-9-]+$") | (F.col("placeholder_near") == 1)
+    harmless = F.col("value").rlike("^[0-9-]+$") | F.col("value").rlike(PLACEHOLDER)
     return candidates.withColumn("label", F.when(harmless, 0.0).when(certain, 1.0))
 
 
