@@ -16,11 +16,18 @@ from pyspark.sql import functions as F
 from lexispark.operators.ordering import ensure_checkpoint_dir
 from lexispark.sources.catalog import table_path
 
-# Runs of at least 16 key characters with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{16,}+"
+_NAME = r"(?i:password|passwd|pwd|secret|token|api[_-]?key|credential)s?[\"']?\s{0,4}(?:=>|[:=]{1,3})\s{0,4}[\"']?"
+# What follows a credential's name: up to the closing quote, or else up to white space. The first
+# condition only spares most places the search for a name.
+_NAMED = (
+    rf"(?<=[:=>]\s{{0,4}}[\"']?)(?<={_NAME})(?!(?<=[:=])[:=>])"
+    r"(?:(?<=\")[^\"\n]++(?=\")|(?<=')[^'\n]++(?=')|[^\s\"']\S*+)"
+)
+# Such values, and runs of at least 16 key characters with a digit among them.
+CANDIDATE = _NAMED + r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{16,}+"
 # Formats that only credentials of well-known services have.
 KNOWN_FORMAT = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abps]-[0-9A-Za-z-]{10,}|sk_live_[0-9A-Za-z]{16,}|AIza[0-9A-Za-z_-]{35})$"
-NAMED_VALUE = r"(?i)(password|passwd|pwd|secret|token|api[_-]?key|credential)s?[\"']?\s*(:|=|=>)\s*[\"']?$"
+NAMED_VALUE = _NAME + "$"
 TEST_PATH = r"(?i)(^|[/._-])(tests?|examples?|samples?|docs?|fixtures?|mocks?)([/._-]|$)"
 # Words that ordinary names and placeholders are made of.
 DICTIONARY = (
@@ -82,11 +89,12 @@ def find_candidates(documents: DataFrame) -> DataFrame:
 
 
 def label_by_evidence(candidates: DataFrame) -> DataFrame:
-    """``label`` 1 for known formats and values under a credential's name, 0 for plain numbers and placeholders, else null.
+    """``label`` 1 for known formats and values with a digit under a credential's name, 0 for plain numbers and placeholders, else null.
 
-    Only a value that looks like a placeholder itself is one. Words around it are left to the forest.
+    Only a value that looks like a placeholder itself is one. Words around it are left to the forest,
+    as are values without a digit under a credential's name, which can be ordinary prose.
     """
-    certain = F.col("value").rlike(KNOWN_FORMAT) | (F.col("named") == 1)
+    certain = F.col("value").rlike(KNOWN_FORMAT) | (F.col("named") == 1) & F.col("value").rlike("[0-9]") & F.col("value").rlike("[^0-9]")
     harmless = F.col("value").rlike("^[0-9-]+$") | F.col("value").rlike(PLACEHOLDER)
     return candidates.withColumn("label", F.when(harmless, 0.0).when(certain, 1.0))
 
