@@ -22,11 +22,13 @@ from lexispark.operators.ordering import ensure_checkpoint_dir, with_position
 
 WORD = r"[^\x20\x09-\x0D]+"
 IDS_IN_STRING = 500
+ROOT = bytes(16)
 NO_ENDS = hashlib.sha256(b"").hexdigest()
 
 
-def _name(value: Column) -> Column:
-    return F.unhex(F.sha2(value, 256))
+def _name(*parts: Column | str) -> Column:
+    """128 bits that stand for a sequence of names or one text."""
+    return F.substring(F.unhex(F.sha2(F.concat(*parts), 256)), 1, 16)
 
 
 def _placed_turns(turns: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def _placed_turns(turns: DataFrame) -> DataFrame:
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
     rows = turns.where("conv_id is not null").select(
         F.col("conv_id").cast("long").alias("conv_id"), "turn",
-        _name(F.concat(F.length(role).cast("string"), F.lit(":"), role, text)).alias("name"),
+        _name(F.length(role).cast("string"), F.lit(":"), role, text).alias("name"),
         F.regexp_count(text, F.lit(WORD)).cast("long").alias("words"),
     )
     placed = with_position(rows, ["conv_id", "turn", "name"])
@@ -43,24 +45,21 @@ def _placed_turns(turns: DataFrame) -> DataFrame:
 
 
 def _name_halves(placed: DataFrame, levels: int) -> tuple[list[DataFrame], DataFrame]:
-    """Names for runs of turns, each made from its two halves.
+    """Names for runs of turns, each made from those of its two halves, shortest runs first.
 
-    Returns per level the table ``(name, left, right)`` of runs of up to ``2 ** level`` turns, and
-    ``(conv_id, name, size)`` of whole conversations.
+    Returns per level the table ``(name, left, right)``, and ``(conv_id, name, size)`` of whole conversations.
     """
-    halves, whole = [placed.select("name", F.col("name").alias("left"), F.col("name").alias("right")).where("false")], []
-    runs = placed.select("conv_id", "place", "size", "name")
-    for level in range(1, levels + 1):
-        whole.append(runs.where(F.col("size").between((1 << level - 1) // 2 + 1, 1 << level - 1)).select("conv_id", "name", "size"))
-        is_left = F.col("place") % 2 == 0
-        pairs = runs.where(F.col("size") > 1 << level - 1).groupBy("conv_id", "size", F.floor(F.col("place") / 2).alias("place")).agg(
+    halves, whole = [], []
+    runs = placed.select("conv_id", "place", "size", F.col("size").alias("runs"), "name")
+    is_left = F.col("place") % 2 == 0
+    for _ in range(levels):
+        whole.append(runs.where("runs = 1").select("conv_id", "name", "size"))
+        pairs = runs.where("runs > 1").groupBy("conv_id", "size", F.ceil(F.col("runs") / 2).alias("runs"), F.floor(F.col("place") / 2).alias("place")).agg(
             F.max(F.when(is_left, F.col("name"))).alias("left"), F.max(F.when(~is_left, F.col("name"))).alias("right")
         )
-        both = _name(F.concat("left", "right"))
-        runs = pairs.withColumn("name", F.when(F.col("right").isNull(), F.col("left")).otherwise(both)).checkpoint()
+        runs = pairs.withColumn("name", F.coalesce(_name("left", "right"), "left")).checkpoint()
         halves.append(runs.where("right is not null").select("name", "left", "right").distinct())
-    whole.append(runs.where(F.col("size") > 1 << levels - 1).select("conv_id", "name", "size"))
-    return halves, reduce(DataFrame.unionByName, whole)
+    return halves, reduce(DataFrame.unionByName, [*whole, runs.where("runs = 1").select("conv_id", "name", "size")])
 
 
 def _digests(members: DataFrame) -> DataFrame:
@@ -98,54 +97,52 @@ def _digests(members: DataFrame) -> DataFrame:
     return parts.repartition("name").sortWithinPartitions("name", "first").mapInArrow(digest, "whole binary, ends_sha256 string")
 
 
-def _cut(wholes: DataFrame, halves: list[DataFrame], root: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Single-turn blocks, and per level the edges from a node to those half a block below it.
+def _cut(members: DataFrame, halves: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The nodes below the root, and which nodes end the lower half of a block that another one begins.
 
-    A block is a run of turns behind the node ``(start, parent)``; ``n`` conversations share it, the
-    smallest of them ``first``. ``whole`` is set where a conversation ends with it.
+    A block is a run of ``size`` turns after the node ``parent``, which ``n`` conversations share; the
+    smallest of them is ``first``. It leads to the node ``end``, if it is known yet. A node's name comes
+    from the last block of a power of two that leads to it, and from the node before that, ``jump``. So it
+    is the same for all conversations, whatever their length. ``whole`` is set where one ends.
     """
-    blocks, edges = None, [None] * len(halves)
-    for level in range(len(halves) - 1, 0, -1):
-        half = 1 << level - 1
-        entering = wholes.where(F.col("size").between(half, 2 * half - 1)).select(
-            F.lit(0).cast("long").alias("start"), F.lit(root).cast("long").alias("parent"), F.col("whole").alias("name"), "size", "whole", "n", "first"
-        )
-        blocks = entering if blocks is None else blocks.unionByName(entering)
-        cut = blocks.join(halves[level], "name", "left").withColumn("upper", F.coalesce("left", "name")).drop("left").checkpoint()
-        split, kept = cut.where("right is not null"), cut.where("right is null").drop("right", "upper")
-        names = cut.where(F.col("size") >= half).groupBy("start", "parent", "upper").agg(F.min("first").alias("prefix"))
-        above = split.groupBy("start", "parent", "upper").agg(F.sum("n").alias("n"), F.min("first").alias("first")).select(
-            "start", "parent", F.col("upper").alias("name"), F.lit(half).cast("long").alias("size"), F.lit(None).cast("binary").alias("whole"), "n", "first"
-        )
-        below = split.join(names, ["start", "parent", "upper"]).select(
-            (F.col("start") + half).alias("start"), F.col("prefix").alias("parent"), F.col("right").alias("name"), (F.col("size") - half).alias("size"), "whole", "n", "first"
+    root = F.lit(ROOT)
+    keys = ["start", "parent", "name", "size", "end", "jump", "whole"]
+    even = F.col("size").bitwiseAND(F.col("size") - 1) == 0
+    wholes = members.groupBy("name", "size").agg(F.count("*").alias("n"), F.min("conv_id").alias("first"))
+    blocks = wholes.select(
+        F.lit(0).cast("long").alias("start"), root.alias("parent"), "name", "size",
+        F.when(even, _name(root, "name")).alias("end"), F.when(even, root).alias("jump"), F.col("name").alias("whole"), "n", "first",
+    )
+    below = []
+    for pairs in reversed(halves):
+        cut = blocks.join(pairs, "name", "left").withColumn("half", F.expr("shiftleft(1L, length(bin(size - 1)) - 1)")).withColumn("middle", _name("parent", "left"))
+        rest = F.col("size") - F.col("half")
+        last = F.col("end").isNull() & (rest.bitwiseAND(rest - 1) == 0)
+        none = F.lit(None).cast("binary")
+        same = F.struct(*keys)
+        upper = F.struct("start", "parent", F.col("left").alias("name"), F.col("half").alias("size"), F.col("middle").alias("end"), F.col("parent").alias("jump"), none.alias("whole"))
+        lower = F.struct(
+            (F.col("start") + F.col("half")).alias("start"), F.col("middle").alias("parent"), F.col("right").alias("name"), rest.alias("size"),
+            F.when(last, _name("middle", "right")).otherwise(F.col("end")).alias("end"), F.when(last, F.col("middle")).otherwise(F.col("jump")).alias("jump"), "whole",
         )
-        blocks = kept.unionByName(above).unionByName(below).checkpoint()
-        full = blocks.where(F.col("size") == half).groupBy("start", "parent", "name").agg(F.min("first").alias("last"))
-        edges[level] = full.select("start", "parent", "last").checkpoint()
-    return blocks, edges
-
-
-def _graft(nodes: DataFrame, edges: list[DataFrame], sums: list[str]) -> DataFrame:
-    """``nodes`` ``(depth, conv_id, *sums)`` with each sum taken over the node's whole subtree."""
-
-    def total(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("depth", "conv_id").agg(*[F.sum(c).alias(c) for c in sums]).checkpoint()
-
-    active, waiting = nodes, [None] * len(edges)
-    for level in range(1, len(edges)):
-        half = 1 << level - 1
-        waiting[level] = active.where(F.col("depth") % (2 * half) == half)
-        up = edges[level].select((F.col("start") + half).alias("depth"), F.col("last").alias("conv_id"), "start", "parent")
-        sent = waiting[level].join(up, ["depth", "conv_id"]).select(F.col("start").alias("depth"), F.col("parent").alias("conv_id"), *sums)
-        active = total(active.where(F.col("depth") % (2 * half) == 0).unionByName(sent))
-    done = active
-    for level in range(len(edges) - 1, 0, -1):
-        half = 1 << level - 1
-        up = edges[level].where(F.col("start") % (2 * half) == half).select((F.col("start") + half).alias("depth"), F.col("last").alias("conv_id"), "start", "parent")
-        sent = done.join(up, ["depth", "conv_id"]).select(F.col("start").alias("depth"), F.col("parent").alias("conv_id"), *sums)
-        done = done.unionByName(total(waiting[level].unionByName(sent)))
-    return done
+        pieces = F.explode(F.when(F.col("left").isNull(), F.array(same)).otherwise(F.array(upper, lower))).alias("piece")
+        blocks = cut.select(pieces, "n", "first").select("piece.*", "n", "first").groupBy(*keys).agg(F.sum("n").alias("n"), F.min("first").alias("first")).checkpoint()
+        below.append(blocks.where("parent != jump").select(F.col("end").alias("node"), F.col("parent").alias("above")))
+    nodes = blocks.groupBy(F.col("end").alias("node")).agg(
+        (F.max("start") + 1).alias("depth"), F.min("first").alias("conv_id"), F.sum("n").alias("n_convs"), *[F.max(c).alias(c) for c in ("parent", "jump", "name", "whole")]
+    )
+    none = nodes.select("node", F.col("parent").alias("above")).where("false")
+    return nodes, reduce(DataFrame.unionByName, below, none).distinct()
+
+
+def _graft(nodes: DataFrame, above: DataFrame, rounds: int) -> DataFrame:
+    """``(node, n_leaves, saved_tokens)``: sums over each node and all that ``above`` ``(node, above)`` hangs below it."""
+    sums = [F.sum(c).alias(c) for c in ("n_leaves", "saved_tokens")]
+    moved, parts = nodes, [nodes]
+    for _ in range(rounds):
+        moved = moved.join(above, "node").groupBy(F.col("above").alias("node")).agg(*sums).checkpoint()
+        parts.append(moved)
+    return reduce(DataFrame.unionByName, parts).groupBy("node").agg(*sums).checkpoint()
 
 
 def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
@@ -163,34 +160,31 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     there are no nodes. Other columns are not looked at.
     """
     ensure_checkpoint_dir(turns.sparkSession)
+    root = F.lit(ROOT)
     placed = _placed_turns(turns)
     ids = placed.select("conv_id").distinct()
     silent = ids.where("false") if conversations is None else (
         conversations.select(F.col("conv_id").cast("long").alias("conv_id")).where("conv_id is not null").distinct().join(ids, "conv_id", "left_anti")
     )
     silent = silent.checkpoint()
-    every = ids.unionByName(silent).agg(F.min("conv_id").alias("first"), F.count("*").alias("n")).first()
-    deepest = placed.agg(F.max("size")).first()[0] or 0
-    levels = deepest.bit_length()
-    schema = "depth long, conv_id long, parent_conv_id long, n_convs long, words long, whole binary"
-    top = turns.sparkSession.createDataFrame([(0, every["first"], None, every["n"], 0, b"")] if every["n"] else [], schema)
-    nodes, edges, ends = top, [None], _digests(silent.withColumn("name", F.lit(b"")))
-    if levels:
-        halves, members = _name_halves(placed, levels)
-        members = members.checkpoint()
-        wholes = members.groupBy(F.col("name").alias("whole"), "size").agg(F.count("*").alias("n"), F.min("conv_id").alias("first"))
-        blocks, edges = _cut(wholes.checkpoint(), halves, every["first"])
-        found = blocks.groupBy("start", "parent", "name").agg(F.sum("n").alias("n_convs"), F.min("first").alias("conv_id"), F.max("whole").alias("whole"))
-        words = placed.select("name", "words").distinct()
-        below = found.join(words, "name").select((F.col("start") + 1).alias("depth"), "conv_id", F.col("parent").alias("parent_conv_id"), "n_convs", "words", "whole")
-        nodes = top.unionByName(below)
-        ends = ends.unionByName(_digests(members))
-    nodes = nodes.checkpoint()
-    children = nodes.where("depth > 0").groupBy((F.col("depth") - 1).alias("depth"), F.col("parent_conv_id").alias("conv_id")).agg(F.count("*").alias("n_children"))
-    nodes = nodes.join(children, ["depth", "conv_id"], "left").withColumn("n_children", F.coalesce("n_children", F.lit(0)).cast("long")).checkpoint()
-    own = nodes.select("depth", "conv_id", (F.col("n_children") == 0).cast("long").alias("n_leaves"), ((F.col("n_convs") - 1) * F.col("words")).alias("saved_tokens"))
+    levels = ((placed.agg(F.max("size")).first()[0] or 1) - 1).bit_length()
+    halves, members = _name_halves(placed, levels)
+    members = members.checkpoint()
+    below, spans = _cut(members, halves)
+    every = members.select("conv_id").unionByName(silent).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")).where("n_convs > 0")
+    top = every.select(root.alias("node"), F.lit(0).cast("long").alias("depth"), "conv_id", "n_convs", root.alias("whole"), F.lit(0).cast("long").alias("words"))
+    words = placed.select("name", "words").distinct()
+    nodes = below.join(words, "name").drop("name").unionByName(top, allowMissingColumns=True).checkpoint()
+
+    above = nodes.where("depth > 0").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
+    counted = nodes.join(above, "node", "left").withColumn("n_children", F.coalesce("n_children", F.lit(0).cast("long"))).checkpoint()
+    own = counted.select("node", (F.col("n_children") == 0).cast("long").alias("n_leaves"), ((F.col("n_convs") - 1) * F.col("words")).alias("saved_tokens"))
+    within = _graft(own, nodes.where("depth > 0").select("node", F.col("jump").alias("above")), levels + 1)
+    parents = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    ends = _digests(members.select("name", "conv_id").unionByName(silent.select(root.alias("name"), "conv_id")))
     return (
-        nodes.join(_graft(own, edges, ["n_leaves", "saved_tokens"]), ["depth", "conv_id"])
+        counted.join(_graft(within, spans.checkpoint(), levels), "node")
+        .join(parents, "parent", "left")
         .join(ends, "whole", "left")
         .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", F.coalesce("ends_sha256", F.lit(NO_ENDS)).alias("ends_sha256"))
     )
