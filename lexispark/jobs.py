@@ -10,6 +10,7 @@ publish files write them to the session's ``TableStore`` (``spark.lexispark.stor
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexispark import operators as ops
 from lexispark.operators.flashcards import flashcard_lines, flashcards
@@ -18,6 +19,7 @@ from lexispark.plans import lexicon_jobs
 from lexispark.plans.inputs import LexiconInputs
 from lexispark.sinks import publish
 from lexispark.sinks.store import TableStore
+from lexispark.sinks.tables import output_folder, save_table
 from lexispark.sources import feed as feed_source
 from lexispark.sources import pages as page_source
 from lexispark.sources import raw_lines
@@ -309,6 +311,48 @@ def approx_unique_headwords(spark: SparkSession, root: str) -> DataFrame:
     return ops.approx_unique_headwords(_inputs(spark, root).combined(drop_feed_copies=False))
 
 
+def lexicon_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every entry that the lexicon ever held, and from when to when."""
+    return ops.lexicon_history(_inputs(spark, root).arrivals())
+
+
+def near_headwords(spark: SparkSession, root: str) -> DataFrame:
+    """Headwords one character apart, as likely misspellings."""
+    return ops.near_headwords(_reused_lexicon(spark, root))
+
+
+def source_trust(spark: SparkSession, root: str) -> DataFrame:
+    """How reliable each source's categories are; each disputed word's likeliest category is stored."""
+    inputs = _inputs(spark, root)
+    ensure_checkpoint_dir(spark)
+    claims = ops.source_claims(inputs.combined(drop_feed_copies=False)).checkpoint()
+    sources, reliability = ops.trusted_sources(claims, inputs.ranks)
+    save_table(ops.likeliest_categories(claims, reliability), output_folder(spark, "likeliest_categories"))
+    return sources
+
+
+def source_overlap(spark: SparkSession, root: str, deliveries: tuple[str, ...] = ("2025-01-01", "2026-01-01")) -> DataFrame:
+    """About how many headwords each two sources share.
+
+    ``deliveries`` are the dates at which a new delivery begins. Each one's entries are read once, and its
+    sketches are stored apart, so a later delivery only adds its own and a repeated one replaces them.
+    """
+    inputs, folder = _inputs(spark, root), output_folder(spark, "headword_sketches")
+    arrivals = inputs.arrivals()
+    for number, start in enumerate(deliveries):
+        part = arrivals if number == 0 else arrivals.where(F.col("arrived_at") >= start)
+        part = part.where(F.col("arrived_at") < deliveries[number + 1]) if number + 1 < len(deliveries) else part
+        save_table(ops.headword_sketches(part), f"{folder}/delivery={start}")
+    stored = spark.read.parquet(*[f"{folder}/delivery={start}" for start in deliveries])
+    return ops.source_overlap(ops.merge_sketches(stored), inputs.ranks)
+
+
+def complexity_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Spread of explanation length per category and month of arrival; the sketches are stored."""
+    lengths = ops.with_complexity(_inputs(spark, root).arrivals(drop_feed_copies=True))
+    return ops.complexity_quantiles(save_table(ops.complexity_sketches(lengths), output_folder(spark, "complexity_sketches")))
+
+
 # Study materials -----------------------------------------------------------------------------
 
 

@@ -9,6 +9,7 @@ from lexispark.operators.curate import (
     with_difficulty,
 )
 from lexispark.operators.guide import format_entry, format_heading, guide_blocks, guide_section, ordered_guide
+from lexispark.operators.history import lexicon_history
 from lexispark.operators.materials import (
     build_materials,
     category_entry_pages,
@@ -17,7 +18,7 @@ from lexispark.operators.materials import (
     group_by_difficulty,
 )
 from lexispark.operators.ordering import ensure_checkpoint_dir, first_rows, with_position
-from lexispark.operators.review import category_label_variants, headword_variants
+from lexispark.operators.review import category_label_variants, headword_variants, near_headwords
 from lexispark.operators.select import (
     blank_explanations,
     cultural_insights,
@@ -47,6 +48,8 @@ from lexispark.operators.stats import (
     surviving_rows_by_source,
     unknown_sources,
 )
+from lexispark.operators.summaries import complexity_quantiles, complexity_sketches, headword_sketches, merge_sketches, source_overlap
+from lexispark.operators.trust import likeliest_categories, source_claims, trusted_sources
 from lexispark.operators.versions import category_drift, winners_without
 
 __all__ = [
@@ -60,6 +63,8 @@ __all__ = [
     "category_entry_pages",
     "combine_sources",
     "complexity_by_category",
+    "complexity_quantiles",
+    "complexity_sketches",
     "compound_breakdown",
     "cultural_counts_by_category",
     "cultural_insights",
@@ -79,21 +84,29 @@ __all__ = [
     "guide_blocks",
     "guide_section",
     "headword_senses",
+    "headword_sketches",
     "headword_token_counts",
     "headword_variants",
+    "lexicon_history",
     "lexicon_with_tier",
+    "likeliest_categories",
+    "merge_sketches",
+    "near_headwords",
     "ordered_guide",
     "overridden_compounds",
     "preview",
     "reverse_lookup_index",
     "sort_by_complexity",
     "source_category_agreement",
+    "source_claims",
+    "source_overlap",
     "stage_counts",
     "stale_sources",
     "summary_stats",
     "surviving_rows_by_source",
     "top_complex_entries",
     "top_complex_per_category",
+    "trusted_sources",
     "unknown_sources",
     "winners_without",
     "with_complexity",

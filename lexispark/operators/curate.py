@@ -18,16 +18,16 @@ from lexispark.schemas import ENTRY_COLUMNS, LEXICON_COLUMNS
 from lexispark.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 
 
-def combine_sources(*sources: DataFrame) -> DataFrame:
+def combine_sources(*sources: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Union of entry sources with repeats kept, minus rows lacking word, explanation or category.
 
-    Each input already carries its ``source_rank``; the union itself is free (no shuffle).
+    ``keep`` names columns beyond those of an entry. Each input already carries its ``source_rank``; the union itself is free (no shuffle).
     """
     if not sources:
         raise ValueError("combine_sources needs at least one source")
     union = reduce(
         lambda a, b: a.unionByName(b),
-        [s.select(*ENTRY_COLUMNS) for s in sources],
+        [s.select(*ENTRY_COLUMNS, *keep) for s in sources],
     )
     return union.where(F.col("word").isNotNull() & F.col("explanation").isNotNull() & F.col("category").isNotNull())
 

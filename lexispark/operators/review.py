@@ -85,3 +85,36 @@ SELECT category, canonical_label, words FROM (
   FROM lexicon GROUP BY category)
 WHERE canonical_label IN ({", ".join("'" + x + "'" for x in DEFAULT_LABELS)}) AND category <> canonical_label
 """
+
+
+def near_headwords(lexicon: DataFrame) -> DataFrame:
+    """Pairs of headwords that differ by one inserted, removed or replaced character.
+
+    Nothing is folded or trimmed, and two swapped characters are two changes. Such words become equal once
+    one character is left out of either, or of the longer one only. So words are joined on hashes of what
+    is left, never all with all, and every pair found is confirmed. ``word`` comes first in priority.
+    """
+    entry = F.struct("source_rank", "seq").alias("entry")
+    at = lexicon.select(entry, "word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("at")).where("word != ''")
+    start, rest = F.expr("substring(word, 1, at - 1)"), F.expr("substring(word, at + 1, length(word))")
+    shorter = at.select("entry", "at", F.xxhash64(F.concat(start, rest)).alias("left"))
+    replaced = shorter.join(shorter.withColumnRenamed("entry", "other"), ["at", "left"]).where("entry < other").select("entry", "other")
+    whole = lexicon.select(entry.alias("other"), F.xxhash64("word").alias("left"))
+    removed = shorter.select("entry", "left").distinct().join(whole, "left").select(F.least("entry", "other").alias("entry"), F.greatest("entry", "other").alias("other"))
+    first = lexicon.select(entry, "word", "explanation")
+    second = lexicon.select(entry.alias("other"), F.col("word").alias("near_word"), F.col("explanation").alias("near_explanation"))
+    pairs = replaced.unionByName(removed).join(first, "entry").join(second, "other")
+    return pairs.where(F.levenshtein("word", "near_word", 1) == 1).select("word", "near_word", "explanation", "near_explanation").distinct()
+
+
+# Reference SQL (DuckDB) of headwords one character apart, by comparing all pairs of similar length.
+NEAR_HEADWORDS_SQL = """
+SELECT * FROM (
+WITH w AS (SELECT *, list_transform(range(1, length(word) + 1), lambda i: unicode(substr(word, i, 1))) AS c FROM lexicon),
+pairs AS (SELECT a.word, b.word AS near_word, a.explanation, b.explanation AS near_explanation,
+                 CASE WHEN len(a.c) >= len(b.c) THEN a.c ELSE b.c END AS x, CASE WHEN len(a.c) >= len(b.c) THEN b.c ELSE a.c END AS y
+          FROM w a JOIN w b ON abs(len(a.c) - len(b.c)) <= 1 AND (a.source_rank, a.seq) < (b.source_rank, b.seq)),
+same AS (SELECT *, len(list_filter(range(1, len(y) + 1), lambda i: x[1:i] = y[1:i])) AS start,
+                len(list_filter(range(1, len(y) + 1), lambda i: x[len(x) - i + 1:] = y[len(y) - i + 1:])) AS rest FROM pairs)
+SELECT word, near_word, explanation, near_explanation FROM same WHERE start + rest >= len(x) - 1)
+"""

@@ -22,6 +22,15 @@ from lexispark.sources.raw_lines import classify_raw_lines, parse_raw_entry_line
 from lexispark.sources.themes import flatten_theme_groups
 from lexispark.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 
+# When each row of a source table was delivered.
+ARRIVAL_TIMES = {
+    "entry_feed": "ingested_at",
+    "theme_groups": "updated_at",
+    "glossary_pages": "fetched_at",
+    "compound_candidates": "found_at",
+    "raw_entry_lines": "received_at",
+}
+
 
 @dataclass
 class LexiconInputs:
@@ -68,16 +77,25 @@ class LexiconInputs:
 
     def deliveries(self) -> DataFrame:
         """``(source_id, delivered_at)`` of every delivered row: arrival, update, fetch, mining or receipt time."""
-        times = (
-            ("entry_feed", "ingested_at"),
-            ("theme_groups", "updated_at"),
-            ("glossary_pages", "fetched_at"),
-            ("compound_candidates", "found_at"),
-            ("raw_entry_lines", "received_at"),
-        )
-        parts = [self.table(name).select("source_id", F.col(column).alias("delivered_at")) for name, column in times]
+        parts = [self.table(name).select("source_id", F.col(column).alias("delivered_at")) for name, column in ARRIVAL_TIMES.items()]
         return reduce(DataFrame.unionByName, parts)
 
+    def arrivals(self, drop_feed_copies: bool = False) -> DataFrame:
+        """Every source's valid entries with ``arrived_at``, when the row that holds each of them was delivered."""
+
+        def arriving(name: str) -> DataFrame:
+            return self.table(name).withColumnRenamed(ARRIVAL_TIMES[name], "arrived_at")
+
+        lines = classify_raw_lines(arriving("raw_entry_lines"), "arrived_at")
+        return combine_sources(
+            flatten_theme_groups(arriving("theme_groups"), self.ranks, "arrived_at"),
+            harvest_glossary_pages(arriving("glossary_pages"), self.ranks, "arrived_at"),
+            select_compounds(arriving("compound_candidates"), self.ranks, "arrived_at"),
+            ingest_entry_feed(arriving("entry_feed"), self.ranks, drop_feed_copies, "arrived_at"),
+            parse_raw_entry_lines(lines, self.ranks, "arrived_at"),
+            keep=("arrived_at",),
+        )
+
     def combined(self, drop_feed_copies: bool = True) -> DataFrame:
         """Every source's valid entries, repeats kept.
 

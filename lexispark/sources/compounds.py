@@ -17,12 +17,12 @@ from lexispark.sources.catalog import with_source_rank
 COMPOUND_LABEL = "compound"
 
 
-def select_compounds(candidates: DataFrame, ranks: DataFrame, label: str = COMPOUND_LABEL) -> DataFrame:
-    """Candidates whose headword has exactly two tokens, with ``category`` set to ``label``."""
+def select_compounds(candidates: DataFrame, ranks: DataFrame, *keep: str, label: str = COMPOUND_LABEL) -> DataFrame:
+    """Candidates whose headword has exactly two tokens, with ``category`` set to ``label``; ``keep`` names more columns."""
     kept = candidates.where(F.col("word").isNotNull() & (token_count("word") == 2)).select(
-        "source_id", "word", "explanation", F.lit(label).alias("category"), "seq"
+        "source_id", "word", "explanation", F.lit(label).alias("category"), "seq", *keep
     )
-    return with_source_rank(kept, ranks).select(*ENTRY_COLUMNS)
+    return with_source_rank(kept, ranks).select(*ENTRY_COLUMNS, *keep)
 
 
 # Reference SQL (DuckDB) of the selected compounds; the class is the whitespace set of TOKEN.

@@ -34,8 +34,8 @@ def rejection_reason() -> F.Column:
     return expr
 
 
-def ingest_entry_feed(feed: DataFrame, ranks: DataFrame, drop_copies: bool = True) -> DataFrame:
-    """Valid feed rows as priority-ordered entries.
+def ingest_entry_feed(feed: DataFrame, ranks: DataFrame, drop_copies: bool = True, *keep: str) -> DataFrame:
+    """Valid feed rows as priority-ordered entries, with the columns named in ``keep``.
 
     Re-delivered copies are equal in every column and are dropped by a hash aggregation. Callers that immediately keep the first entry
     per headword may pass ``drop_copies=False``: copies are identical, share ``(source_rank, seq)``
@@ -43,9 +43,9 @@ def ingest_entry_feed(feed: DataFrame, ranks: DataFrame, drop_copies: bool = Tru
     """
     rows = feed.where(is_valid_entry())
     if drop_copies:
-        rows = rows.select("entry_id", "source_id", "word", "explanation", "category", "seq").distinct()
-    return with_source_rank(rows.select("source_id", "word", "explanation", "category", "seq"), ranks).select(
-        *ENTRY_COLUMNS
+        rows = rows.select("entry_id", "source_id", "word", "explanation", "category", "seq", *keep).distinct()
+    return with_source_rank(rows.select("source_id", "word", "explanation", "category", "seq", *keep), ranks).select(
+        *ENTRY_COLUMNS, *keep
     )
 
 

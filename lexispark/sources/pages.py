@@ -42,8 +42,8 @@ def match_fields(m: Column) -> tuple[Column, Column, Column]:
     return category, word, gloss
 
 
-def harvest_glossary_pages(pages: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Entries of every page, in page then position order, with ``page_id`` kept.
+def harvest_glossary_pages(pages: DataFrame, ranks: DataFrame, *keep: str) -> DataFrame:
+    """Entries of every page, in page then position order, with ``page_id`` and the columns named in ``keep``.
 
     The page is scanned once for whole matches; each match is then cut into its fields.
     Everything happens inside the scan task, so harvesting never shuffles.
@@ -52,18 +52,20 @@ def harvest_glossary_pages(pages: DataFrame, ranks: DataFrame) -> DataFrame:
     matches = pages.select(
         "page_id",
         "source_id",
+        *keep,
         F.posexplode(F.regexp_extract_all("html", pattern, 0)).alias("pos", "m"),
     )
     category, word, gloss = match_fields(F.col("m"))
     entries = matches.select(
         "page_id",
         "source_id",
+        *keep,
         word.alias("word"),
         gloss.alias("explanation"),
         category.alias("category"),
         (F.col("page_id") * F.lit(PAGE_STRIDE) + F.col("pos")).alias("seq"),
     )
-    return with_source_rank(entries, ranks).select("page_id", *ENTRY_COLUMNS)
+    return with_source_rank(entries, ranks).select("page_id", *ENTRY_COLUMNS, *keep)
 
 
 def page_entry_counts(pages: DataFrame) -> DataFrame:

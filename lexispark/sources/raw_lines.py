@@ -44,8 +44,8 @@ def _csv_value(raw: Column) -> Column:
     return F.when(raw.startswith('"'), F.regexp_replace(inner, '""', '"')).when(raw != "", raw)
 
 
-def classify_raw_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its decoded fields, ``is_header`` and a ``reason`` (null when valid).
+def classify_raw_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """Every line with its decoded fields, ``is_header``, a ``reason`` (null when valid) and the columns in ``keep``.
 
     Each line is parsed once, in its own format, in one projection: the JSON parse (``v``) and the
     raw CSV fields become columns. The outcome and the decoded fields are then read from those
@@ -61,6 +61,7 @@ def classify_raw_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         "fmt",
         "line",
+        *keep,
         F.when(is_json, F.expr("try_parse_json(concat('[', line, ',', xxhash64(line), ']'))")).alias("pair"),
         F.when(is_csv, F.col("line").rlike(CSV_RECORD)).alias("csv_parses"),
         F.when(is_csv, F.col("line").rlike(CSV_RECORD3)).alias("csv_three"),
@@ -107,15 +108,15 @@ def classify_raw_lines(lines: DataFrame) -> DataFrame:
         reason.alias("reason"),
         *[decoded[name].alias(name) for name in FIELDS],
     )
-    return parsed.select("line_id", "source_id", "file_name", "line_no", "fmt", F.inline(F.array(outcome)))
+    return parsed.select("line_id", "source_id", "file_name", "line_no", "fmt", *keep, F.inline(F.array(outcome)))
 
 
-def parse_raw_entry_lines(classified: DataFrame, ranks: DataFrame) -> DataFrame:
+def parse_raw_entry_lines(classified: DataFrame, ranks: DataFrame, *keep: str) -> DataFrame:
     """Valid entry lines as priority-ordered entries; ``seq`` is the line id."""
     valid = classified.where(~F.col("is_header") & F.col("reason").isNull()).select(
-        "source_id", "word", "explanation", "category", F.col("line_id").alias("seq")
+        "source_id", "word", "explanation", "category", F.col("line_id").alias("seq"), *keep
     )
-    return with_source_rank(valid, ranks).select(*ENTRY_COLUMNS)
+    return with_source_rank(valid, ranks).select(*ENTRY_COLUMNS, *keep)
 
 
 def raw_line_quarantine(classified: DataFrame) -> DataFrame:

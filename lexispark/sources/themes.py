@@ -13,8 +13,8 @@ from lexispark.sources.catalog import with_source_rank
 GROUP_STRIDE = 1 << 32
 
 
-def flatten_theme_groups(groups: DataFrame, ranks: DataFrame) -> DataFrame:
-    """One entry per group item, fields as stored (nulls kept); the group name is dropped.
+def flatten_theme_groups(groups: DataFrame, ranks: DataFrame, *keep: str) -> DataFrame:
+    """One entry per group item, fields as stored (nulls kept), with the columns of its group named in ``keep``.
 
     ``posexplode`` runs inside each scan task, so flattening never shuffles; a null or empty
     item list yields no rows.
@@ -22,6 +22,7 @@ def flatten_theme_groups(groups: DataFrame, ranks: DataFrame) -> DataFrame:
     items = groups.select(
         "source_id",
         "group_pos",
+        *keep,
         F.posexplode("items").alias("pos", "item"),
     )
     entries = items.select(
@@ -30,8 +31,9 @@ def flatten_theme_groups(groups: DataFrame, ranks: DataFrame) -> DataFrame:
         F.col("item.explanation").alias("explanation"),
         F.col("item.category").alias("category"),
         (F.col("group_pos").cast("long") * F.lit(GROUP_STRIDE) + F.col("pos")).alias("seq"),
+        *keep,
     )
-    return with_source_rank(entries, ranks).select(*ENTRY_COLUMNS)
+    return with_source_rank(entries, ranks).select(*ENTRY_COLUMNS, *keep)
 
 
 # Reference SQL (DuckDB) of the flattened themed groups.
