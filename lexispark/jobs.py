@@ -3,12 +3,14 @@
 Every function takes a Spark session and the folder holding the source tables (``entry_feed``,
 ``theme_groups``, ``glossary_pages``, ``compound_candidates``, ``raw_entry_lines`` and
 ``lexicon_sources``, one Parquet table each) and returns a DataFrame. Jobs that store tables or
-publish files write them to the session's ``TableStore`` (``spark.lexispark.store``, else a
-``lexispark`` folder in the SQL warehouse) as new committed versions.
+publish files write plain Spark folders below ``spark.lexispark.store``, or else below ``lexispark`` in
+the SQL warehouse; a rerun replaces them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,7 @@ from lexispark.operators.flashcards import flashcard_lines, flashcards
 from lexispark.operators.ordering import ensure_checkpoint_dir
 from lexispark.plans import lexicon_jobs
 from lexispark.plans.inputs import LexiconInputs
-from lexispark.sinks import publish
-from lexispark.sinks.store import TableStore
+from lexispark.sinks import editions, publish
 from lexispark.sinks.tables import output_folder, save_table
 from lexispark.sources import feed as feed_source
 from lexispark.sources import pages as page_source
@@ -39,18 +40,13 @@ def _reused_lexicon(spark: SparkSession, root: str) -> DataFrame:
     return _lexicon(spark, root).checkpoint(eager=True)
 
 
-def _stored_lexicon(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
-    """Build the lexicon once, store it and read it back, for jobs that publish several outputs."""
-    return lexicon_jobs.store_lexicon(store, "lexicon", _lexicon(spark, root))
-
-
 # Sources -------------------------------------------------------------------------------------
 
 
 def ingest_entry_feed(spark: SparkSession, root: str) -> DataFrame:
     """Valid feed entries, re-deliveries counted once; rejected rows go to the quarantine table."""
     inputs = _inputs(spark, root)
-    lexicon_jobs.quarantine_feed(inputs, TableStore(spark))
+    save_table(inputs.feed_quarantine(), output_folder(spark, "feed_quarantine"))
     return inputs.feed_entries()
 
 
@@ -104,7 +100,7 @@ def select_compounds(spark: SparkSession, root: str) -> DataFrame:
 def parse_raw_entry_lines(spark: SparkSession, root: str) -> DataFrame:
     """Entries decoded from dropped JSON Lines and CSV files; bad lines go to quarantine."""
     inputs = _inputs(spark, root)
-    TableStore(spark).write("raw_line_quarantine", inputs.raw_quarantine())
+    save_table(inputs.raw_quarantine(), output_folder(spark, "raw_line_quarantine"))
     return inputs.raw_entries()
 
 
@@ -144,7 +140,7 @@ def with_difficulty(spark: SparkSession, root: str) -> DataFrame:
 
 def build_lexicon(spark: SparkSession, root: str) -> DataFrame:
     """The curated lexicon, stored as table ``lexicon`` and read back from it."""
-    return lexicon_jobs.store_lexicon(TableStore(spark), "lexicon", _lexicon(spark, root))
+    return save_table(_lexicon(spark, root), output_folder(spark, "lexicon"))
 
 
 def build_feed_lexicon(spark: SparkSession, root: str) -> DataFrame:
@@ -227,9 +223,8 @@ def compound_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 def reverse_lookup_index(spark: SparkSession, root: str) -> DataFrame:
     """Index from the terms of explanations to headwords, stored in term order so that lookups skip files."""
-    store = TableStore(spark)
     index = ops.reverse_lookup_index(_lexicon(spark, root))
-    return store.read_path(store.write("reverse_lookup_index", index.orderBy("term", "word")))
+    return save_table(index.orderBy("term", "word"), output_folder(spark, "reverse_lookup_index"))
 
 
 # Statistics ----------------------------------------------------------------------------------
@@ -398,9 +393,8 @@ def guide_section(spark: SparkSession, root: str, category: str = "kinship") ->
 
 def flashcard_export(spark: SparkSession, root: str) -> DataFrame:
     """Flashcards of the lexicon, also published as a tab-separated import file set."""
-    store = TableStore(spark)
-    cards = flashcards(_stored_lexicon(spark, root, store))
-    store.write("flashcards_tsv", flashcard_lines(cards), fmt="text")
+    cards = flashcards(_reused_lexicon(spark, root))
+    flashcard_lines(cards).write.mode("overwrite").text(output_folder(spark, "flashcards_tsv"))
     return cards
 
 
@@ -409,48 +403,53 @@ def flashcard_export(spark: SparkSession, root: str) -> DataFrame:
 
 def write_lexicon_csv(spark: SparkSession, root: str) -> DataFrame:
     """Publish the lexicon as CSV and return the published rows read back, numbered."""
-    store = TableStore(spark)
-    path = publish.write_lexicon_csv(_stored_lexicon(spark, root, store), store)
-    return publish.read_lexicon_csv(store, path)
+    path = output_folder(spark, "lexicon_csv")
+    publish.write_lexicon_csv(_reused_lexicon(spark, root), path)
+    return publish.read_lexicon_csv(spark, path)
 
 
 def write_materials_json(spark: SparkSession, root: str) -> DataFrame:
     """Publish the study materials as JSON and return the rows per section read back."""
-    store = TableStore(spark)
-    paths = publish.write_materials_json(_stored_lexicon(spark, root, store), store)
-    return publish.materials_section_counts(store, paths)
+    path = output_folder(spark, "materials_json")
+    publish.write_materials_json(_reused_lexicon(spark, root), path)
+    return publish.materials_section_counts(spark, path)
 
 
 def write_markdown_guide(spark: SparkSession, root: str) -> DataFrame:
     """Publish the Markdown guide and return its numbered blocks."""
-    store = TableStore(spark)
-    _, blocks = publish.write_markdown_guide(_stored_lexicon(spark, root, store), store)
-    return blocks
+    return publish.write_markdown_guide(_reused_lexicon(spark, root), output_folder(spark, "guide_markdown"))
 
 
 def lexicon_batch_job(spark: SparkSession, root: str) -> DataFrame:
     """End-to-end run: merge, store, publish and count; returns the stored lexicon."""
-    return lexicon_jobs.lexicon_batch_job(_inputs(spark, root), TableStore(spark))
+    return lexicon_jobs.lexicon_batch_job(_inputs(spark, root), output_folder(spark, "batch"))
+
+
+def publish_editions(spark: SparkSession, root: str, series: str | None = None) -> DataFrame:
+    """Publish the lexicon of entries before 2026, then that of all, as editions of a ``series``.
+
+    Returns the lexicon entries in each output of each edition, read back. Without a ``series`` a new one begins.
+    """
+    folder = output_folder(spark, f"editions/{series or uuid.uuid4().hex}")
+    numbers = lexicon_jobs.publish_editions(_inputs(spark, root), folder)
+    return editions.edition_words(spark, folder, list(numbers))
 
 
 def merge_new_entries(spark: SparkSession, root: str) -> DataFrame:
     """Feed lexicon stored from rows before the cutoff, then merged with the later rows."""
-    return lexicon_jobs.merge_new_entries(_inputs(spark, root), TableStore(spark))
+    return lexicon_jobs.merge_new_entries(_inputs(spark, root), output_folder(spark, "feed_lexicon"))
 
 
 def category_drift(spark: SparkSession, root: str) -> DataFrame:
     """Words that entered or left each category of the feed lexicon when the new entries were merged."""
-    store = TableStore(spark)
-    lexicon_jobs.merge_new_entries(_inputs(spark, root), store)
-    before, after = store.versions("feed_lexicon")[-2:]
-    return ops.category_drift(store.read("feed_lexicon", version=before), store.read("feed_lexicon", version=after))
+    return ops.category_drift(*lexicon_jobs.feed_lexicon_versions(_inputs(spark, root), output_folder(spark, "feed_lexicon_versions")))
 
 
 def retract_source(spark: SparkSession, root: str, source_id: int = 21) -> DataFrame:
     """Words won by a withdrawn source with the entries they fall to; the lexicon without it is stored."""
-    return lexicon_jobs.retract_source(_inputs(spark, root), TableStore(spark), source_id)
+    return lexicon_jobs.retract_source(_inputs(spark, root), output_folder(spark, "lexicon_retracted"), source_id)
 
 
 def republish_after_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merged feed lexicon, with its CSV, JSON and Markdown outputs rebuilt."""
-    return lexicon_jobs.republish_after_merge(_inputs(spark, root), TableStore(spark))
+    return lexicon_jobs.republish_after_merge(_inputs(spark, root), output_folder(spark, "feed_publication"))

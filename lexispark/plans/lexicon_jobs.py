@@ -1,16 +1,14 @@
 """Composed lexicon jobs: the end-to-end batch run, merging new feed entries, republishing.
 
-Each job stores its lexicon in a ``TableStore`` and then reads the stored table back for every
-later step. Reading the written table, instead of caching, cuts the lineage: outputs built after it
-never recompute the merge, and a lost executor costs a re-read, not a rebuild.
+Each job writes its lexicon as a table and reads it back for every later step. That cuts the lineage:
+outputs built after it never recompute the merge, and a lost executor costs a re-read, not a rebuild.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexispark.operators.curate import build_lexicon, dedup_first, with_complexity, with_cultural_flag
@@ -19,52 +17,49 @@ from lexispark.operators.stats import category_counts, stage_counts, summary_sta
 from lexispark.operators.versions import winners_without
 from lexispark.plans.inputs import LexiconInputs
 from lexispark.schemas import LEXICON_COLUMNS
-from lexispark.sinks.publish import write_lexicon_csv, write_markdown_guide, write_materials_json
-from lexispark.sinks.store import TableStore
-from lexispark.sources.feed import ingest_entry_feed, quarantine_invalid_entries
+from lexispark.sinks.editions import current_edition, edition_folder, make_current, publish_edition, write_outputs
+from lexispark.sinks.tables import save_table
+from lexispark.sources.feed import ingest_entry_feed
 from lexispark.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 
 DEFAULT_CUTOFF = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
+# Parts of a lexicon that is merged into in place; a batch rewrites only those that its words fall into.
+LEXICON_PARTS = 64
 
-def store_lexicon(store: TableStore, name: str, lexicon: DataFrame) -> DataFrame:
-    """Write ``lexicon`` as the new version of table ``name`` and return the stored rows."""
-    path = store.write(name, lexicon.select(*LEXICON_COLUMNS))
-    return store.read_path(path)
 
+def lexicon_batch_job(inputs: LexiconInputs, folder: str) -> DataFrame:
+    """Merge all sources, store the lexicon, publish it and store its statistics, as the next edition.
 
-@dataclass
-class Publication:
-    """Folders of one publication of a lexicon."""
-
-    csv: str
-    json: dict[str, str]
-    markdown: str
-    guide_blocks: DataFrame
-
-
-def publish(lexicon: DataFrame, store: TableStore, prefix: str, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> Publication:
-    """Write the CSV, JSON and Markdown outputs of ``lexicon`` as new committed versions."""
-    csv = write_lexicon_csv(lexicon, store, f"{prefix}_csv")
-    json = write_materials_json(lexicon, store, f"{prefix}_materials", taxonomy=taxonomy)
-    markdown, blocks = write_markdown_guide(lexicon, store, f"{prefix}_guide")
-    return Publication(csv, json, markdown, blocks)
+    All outputs lie in the edition's folder, and readers switch to it once all are complete. A rerun makes
+    an equal edition; what a stopped run left is overwritten.
+    """
+    edition = current_edition(inputs.spark, folder) + 1
+    path = edition_folder(folder, edition)
+    save_table(inputs.feed_quarantine(), f"{path}/feed_quarantine")
+    save_table(inputs.raw_quarantine(), f"{path}/raw_line_quarantine")
+    lexicon = save_table(inputs.lexicon(), f"{path}/lexicon")
+    write_outputs(lexicon, path, inputs.taxonomy)
+    save_table(category_counts(lexicon), f"{path}/category_counts")
+    save_table(stage_counts(inputs.combined(), inputs.ranks), f"{path}/stage_counts")
+    save_table(summary_stats(lexicon), f"{path}/summary_stats")
+    make_current(inputs.spark, folder, edition)
+    return lexicon
 
 
-def lexicon_batch_job(inputs: LexiconInputs, store: TableStore, prefix: str = "lexicon") -> DataFrame:
-    """Merge all sources, store the lexicon, publish it and store its statistics.
+def publish_editions(inputs: LexiconInputs, folder: str, cutoffs: tuple[datetime | None, ...] = (DEFAULT_CUTOFF, None)) -> dict[int, int]:
+    """Publish one edition after another, each of the entries that arrived before its cutoff (None: of all).
 
-    Quarantine tables are written first; every output is its own committed version, so a rerun
-    replaces each output and a stopped run leaves no partial one.
+    Returns the size of each edition's lexicon.
     """
-    store.write(f"{prefix}_feed_quarantine", inputs.feed_quarantine())
-    store.write(f"{prefix}_raw_line_quarantine", inputs.raw_quarantine())
-    lexicon = store_lexicon(store, prefix, inputs.lexicon())
-    publish(lexicon, store, prefix, inputs.taxonomy)
-    store.write(f"{prefix}_category_counts", category_counts(lexicon))
-    store.write(f"{prefix}_stage_counts", stage_counts(inputs.combined(), inputs.ranks))
-    store.write(f"{prefix}_summary_stats", summary_stats(lexicon))
-    return lexicon
+    ensure_checkpoint_dir(inputs.spark)
+    sizes = {}
+    for edition, cutoff in enumerate(cutoffs, 1):
+        arrived = inputs.arrivals() if cutoff is None else inputs.arrivals().where(F.col("arrived_at") < F.lit(cutoff))
+        lexicon = build_lexicon(arrived.drop("arrived_at"), inputs.taxonomy).checkpoint()
+        publish_edition(lexicon, folder, edition, inputs.taxonomy)
+        sizes[edition] = lexicon.count()
+    return sizes
 
 
 def merge_entries(current: DataFrame, incoming: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
@@ -93,12 +88,33 @@ def merge_entries(current: DataFrame, incoming: DataFrame, taxonomy: Taxonomy =
     )
 
 
-def merge_into_store(
-    store: TableStore, name: str, incoming: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY
+def _part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("word"), F.lit(parts)).cast("int").alias("part")
+
+
+def store_in_parts(lexicon: DataFrame, path: str, parts: int = LEXICON_PARTS) -> None:
+    """Store ``lexicon`` so that ``merge_into_stored`` can replace parts of it."""
+    placed = lexicon.select(*LEXICON_COLUMNS, _part(parts))
+    placed.repartition("part").write.mode("overwrite").partitionBy("part").parquet(path)
+
+
+def merge_into_stored(
+    path: str, incoming: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY, parts: int = LEXICON_PARTS
 ) -> DataFrame:
-    """Merge ``incoming`` entries into stored table ``name`` and return its new content."""
-    merged = merge_entries(store.read(name), incoming, taxonomy)
-    return store_lexicon(store, name, merged)
+    """Merge ``incoming`` entries into the lexicon at ``path`` and return its new content.
+
+    Only the parts that hold a word of the batch are read and written. Merging again changes nothing, so a
+    merge that stopped midway is simply repeated.
+    """
+    spark = incoming.sparkSession
+    ensure_checkpoint_dir(spark)
+    first = dedup_first(incoming).withColumn("part", _part(parts)).checkpoint()
+    touched = [r["part"] for r in first.select("part").distinct().collect()]
+    stored = spark.read.parquet(path)
+    if touched:
+        merged = merge_entries(stored.where(F.col("part").isin(touched)), first, taxonomy).withColumn("part", _part(parts)).checkpoint()
+        merged.repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
+    return spark.read.schema(stored.schema).parquet(path).select(*LEXICON_COLUMNS)
 
 
 def feed_before(inputs: LexiconInputs, cutoff: datetime) -> DataFrame:
@@ -109,27 +125,30 @@ def feed_from(inputs: LexiconInputs, cutoff: datetime) -> DataFrame:
     return inputs.table("entry_feed").where(F.col("ingested_at") >= F.lit(cutoff))
 
 
-def merge_new_entries(
-    inputs: LexiconInputs, store: TableStore, name: str = "feed_lexicon", cutoff: datetime = DEFAULT_CUTOFF
-) -> DataFrame:
-    """Store the feed lexicon of rows ingested before ``cutoff``, then merge the later rows in."""
+def merge_new_entries(inputs: LexiconInputs, path: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Store the feed lexicon of rows ingested before ``cutoff`` at ``path``, then merge the later rows in."""
+    initial = build_lexicon(ingest_entry_feed(feed_before(inputs, cutoff), inputs.ranks, False), inputs.taxonomy)
+    store_in_parts(initial, path)
+    return merge_into_stored(path, ingest_entry_feed(feed_from(inputs, cutoff), inputs.ranks, False), inputs.taxonomy)
+
+
+def feed_lexicon_versions(inputs: LexiconInputs, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
+    """The feed lexicon before and after the rows from ``cutoff`` on, each stored as a version of its own."""
     initial = build_lexicon(ingest_entry_feed(feed_before(inputs, cutoff), inputs.ranks, False), inputs.taxonomy)
-    store_lexicon(store, name, initial)
+    before = save_table(initial, f"{folder}/version={cutoff:%Y-%m-%d}")
     batch = ingest_entry_feed(feed_from(inputs, cutoff), inputs.ranks, False)
-    return merge_into_store(store, name, batch, inputs.taxonomy)
+    return before, save_table(merge_entries(before, batch, inputs.taxonomy), f"{folder}/version=latest")
 
 
-def republish_after_merge(
-    inputs: LexiconInputs, store: TableStore, name: str = "feed_lexicon", cutoff: datetime = DEFAULT_CUTOFF
-) -> DataFrame:
-    """Merge new feed entries, then rebuild every published output from the merged lexicon."""
-    merged = merge_new_entries(inputs, store, name, cutoff)
-    publish(merged, store, name, inputs.taxonomy)
+def republish_after_merge(inputs: LexiconInputs, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Merge new feed entries, then publish the merged lexicon as the next edition."""
+    merged = merge_new_entries(inputs, f"{folder}/lexicon", cutoff)
+    publish_edition(merged, folder, current_edition(inputs.spark, folder) + 1, inputs.taxonomy)
     return merged
 
 
-def retract_source(inputs: LexiconInputs, store: TableStore, source_id: int, name: str = "lexicon_retracted") -> DataFrame:
-    """Store the lexicon without one source, and return the words it had won with what they fall to.
+def retract_source(inputs: LexiconInputs, path: str, source_id: int) -> DataFrame:
+    """Store the lexicon without one source at ``path``, and return the words it had won with what they fall to.
 
     ``outcome`` is ``replaced``, or ``removed`` if no other source has the word. Retracting again stores
     the same lexicon, and so does an unknown source, which returns no rows.
@@ -138,12 +157,6 @@ def retract_source(inputs: LexiconInputs, store: TableStore, source_id: int, nam
     known = inputs.ranks.where(F.col("source_id") == source_id).first()
     words = winners_without(inputs.combined(drop_feed_copies=False), known and known["source_rank"]).checkpoint()
     kept = words.where("next is not null").select("word", "next.*")
-    store_lexicon(store, name, with_cultural_flag(with_complexity(kept), inputs.taxonomy))
+    save_table(with_cultural_flag(with_complexity(kept), inputs.taxonomy).select(*LEXICON_COLUMNS), path)
     outcome = F.when(F.col("next").isNull(), "removed").otherwise("replaced").alias("outcome")
     return words.where("lost").select("word", outcome, "next.explanation", "next.category", "next.source_rank", "next.seq")
-
-
-def quarantine_feed(inputs: LexiconInputs, store: TableStore, name: str = "feed_quarantine") -> DataFrame:
-    """Write the rejected feed deliveries as a new version of the quarantine table."""
-    path = store.write(name, quarantine_invalid_entries(inputs.table("entry_feed")))
-    return store.read_path(path)

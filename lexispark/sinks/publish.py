@@ -2,20 +2,18 @@
 
 Every output is a folder of part files written by the executors, never a single file funnelled
 through one task. Ordered outputs are range-sorted first, so reading the part files in name order
-and their rows in file order gives the published order. Each output is written as a new version in
-a ``TableStore`` and committed only when complete.
+and their rows in file order gives the published order. A rerun replaces earlier files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexispark.operators.guide import ordered_guide
 from lexispark.operators.materials import DEFAULT_PAGE_SPAN, group_by_category, group_by_difficulty
 from lexispark.operators.ordering import with_position
 from lexispark.operators.select import cultural_insights
-from lexispark.sinks.store import TableStore
 from lexispark.taxonomy import DEFAULT_GUIDE_TITLE, DEFAULT_TAXONOMY, Taxonomy
 
 # CSV dialect of the published lexicon: header in every file, '"' quoting with doubled quotes,
@@ -50,9 +48,7 @@ CSV_READ_SCHEMA = (
 # Text between guide blocks: every block is followed by one blank line.
 GUIDE_SEPARATOR = "\n\n"
 
-LEXICON_CSV = "lexicon_csv"
 MATERIALS_JSON = ("by_category", "difficulty_levels", "cultural_insights")
-GUIDE_MARKDOWN = "guide_markdown"
 
 
 def lexicon_csv_rows(lexicon: DataFrame) -> DataFrame:
@@ -66,15 +62,15 @@ def lexicon_csv_rows(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def write_lexicon_csv(lexicon: DataFrame, store: TableStore, name: str = LEXICON_CSV) -> str:
-    """Publish the lexicon as CSV; returns the committed folder."""
-    return store.write(name, lexicon_csv_rows(lexicon), fmt="csv", **CSV_WRITE_OPTIONS)
+def write_lexicon_csv(lexicon: DataFrame, path: str) -> None:
+    """Publish the lexicon as CSV files in ``path``."""
+    lexicon_csv_rows(lexicon).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_lexicon_csv(store: TableStore, path: str) -> DataFrame:
+def read_lexicon_csv(spark: SparkSession, path: str) -> DataFrame:
     """A published CSV folder read back, with ``pos`` numbering data rows in file order."""
     rows = (
-        store.spark.read.schema(CSV_READ_SCHEMA)
+        spark.read.schema(CSV_READ_SCHEMA)
         .options(**CSV_READ_OPTIONS)
         .csv(path)
         .withColumn("_file", F.input_file_name())
@@ -100,33 +96,30 @@ def materials_datasets(
 
 def write_materials_json(
     lexicon: DataFrame,
-    store: TableStore,
-    prefix: str = "materials",
+    path: str,
     page_span: int = DEFAULT_PAGE_SPAN,
     taxonomy: Taxonomy = DEFAULT_TAXONOMY,
-) -> dict[str, str]:
-    """Publish the materials as three JSON Lines datasets (UTF-8, non-ASCII unescaped)."""
-    paths = {}
+) -> None:
+    """Publish the materials as three JSON Lines datasets (UTF-8, non-ASCII unescaped), one folder each in ``path``."""
     for section, df in materials_datasets(lexicon, page_span, taxonomy).items():
-        paths[section] = store.write(f"{prefix}_{section}", df, fmt="json", encoding="UTF-8", ignoreNullFields="false")
-    return paths
+        df.write.mode("overwrite").options(encoding="UTF-8", ignoreNullFields="false").json(f"{path}/{section}")
 
 
-def materials_section_counts(store: TableStore, paths: dict[str, str]) -> DataFrame:
+def materials_section_counts(spark: SparkSession, path: str) -> DataFrame:
     """Rows per published section, read back from the files."""
     counts = None
     for section in MATERIALS_JSON:
-        n = store.spark.read.format("json").load(paths[section]).agg(F.count(F.lit(1)).alias("items"))
+        n = spark.read.json(f"{path}/{section}").agg(F.count(F.lit(1)).alias("items"))
         part = n.select(F.lit(section).alias("section"), "items")
         counts = part if counts is None else counts.unionByName(part)
     return counts
 
 
 def write_markdown_guide(
-    lexicon: DataFrame, store: TableStore, name: str = GUIDE_MARKDOWN, title: str = DEFAULT_GUIDE_TITLE
-) -> tuple[str, DataFrame]:
-    """Publish the guide as UTF-8 text; returns the folder and the numbered blocks written."""
+    lexicon: DataFrame, path: str, title: str = DEFAULT_GUIDE_TITLE
+) -> DataFrame:
+    """Publish the guide as UTF-8 text in ``path``; returns the numbered blocks written."""
     blocks = ordered_guide(lexicon, title)
     text = blocks.sortWithinPartitions("pos").select("block")
-    path = store.write(name, text, fmt="text", lineSep=GUIDE_SEPARATOR, encoding="UTF-8")
-    return path, blocks
+    text.write.mode("overwrite").options(lineSep=GUIDE_SEPARATOR, encoding="UTF-8").text(path)
+    return blocks

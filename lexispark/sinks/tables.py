@@ -6,7 +6,9 @@ SQL warehouse. Each output has a folder of its own in there, named by the job th
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 OUTPUT_SETTING = "spark.lexispark.store"
 
@@ -24,3 +26,13 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     """
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored_rows(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, over all its partition folders, or no rows if none was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

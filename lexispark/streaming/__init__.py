@@ -1,11 +1,9 @@
 """Structured Streaming jobs: the maintained feed lexicon, quarantine, page and file ingestion."""
 
 from lexispark.streaming.feed_stream import (
-    compact_lexicon_log,
     lexicon_winners,
     maintained_category_counts,
     maintained_lexicon,
-    quarantine_path,
     quarantine_stream,
     start_feed_maintenance,
     start_lexicon_stream,
@@ -14,11 +12,9 @@ from lexispark.streaming.feed_stream import (
 from lexispark.streaming.file_streams import read_landing, start_page_harvest, start_raw_line_ingest
 
 __all__ = [
-    "compact_lexicon_log",
     "lexicon_winners",
     "maintained_category_counts",
     "maintained_lexicon",
-    "quarantine_path",
     "quarantine_stream",
     "read_landing",
     "start_feed_maintenance",

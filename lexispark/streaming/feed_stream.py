@@ -6,47 +6,28 @@ re-delivered copies. The lexicon keeps, per exact headword, the row with the sma
 entry and a copy changes nothing. After the whole feed has been read the maintained lexicon equals
 the batch feed lexicon, whatever the arrival order.
 
-Plan per micro-batch:
-
-1. A streaming aggregation keyed by headword keeps ``min(struct(source_rank, seq, ...))`` in the
-   state store. It is Spark's own stateful operator: partial aggregation before the shuffle turns a
-   headword holding a large share of the feed into one row per input partition, and state updates
-   run in the JVM. In update mode it emits the current winner of every headword the batch touched.
-2. ``foreachBatch`` finds the previous winners of those headwords in the stored change log (a
-   semi-join against the touched headwords, broadcast when their number is within a bound, and
-   restricted to earlier batches so that a replayed batch sees what the first attempt saw), keeps
-   the headwords whose winner changed, and appends them with the category they replace, together
-   with per-category count deltas (+1 new, -1 replaced). Appends are keyed by batch id, so a batch
-   replayed after a restart is skipped. Progress (source offsets and state) lives in the checkpoint
-   folder.
-
-Reading the maintained lexicon resolves the change log with the same first-wins rule; category
-counts are the sums of the deltas.
+A streaming aggregation keyed by headword keeps the first-wins row in the state store. It is Spark's own
+stateful operator: partial aggregation before the shuffle turns a headword holding a large share of
+the feed into one row per input partition. Each micro-batch writes the current entry of every headword
+that it touched to a partition folder of its own, so it costs as much as the batch, however long the
+history is, and a batch repeated after a restart writes over its folder. Readers keep the first of a
+headword's entries over all folders.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lexispark.functions.labels import cultural_flag
-from lexispark.functions.text import token_count
-from lexispark.operators.curate import dedup_first
-from lexispark.operators.ordering import ensure_checkpoint_dir, with_position
-from lexispark.schemas import LEXICON_COLUMNS
-from lexispark.sinks.store import TableStore
-from lexispark.sources.feed import is_valid_entry, rejection_reason
+from lexispark.operators.curate import build_lexicon
+from lexispark.operators.stats import category_counts
+from lexispark.schemas import ENTRIES
+from lexispark.sinks.tables import stored_rows
 from lexispark.sources.catalog import with_source_rank
+from lexispark.sources.feed import is_valid_entry, rejection_reason
 from lexispark.taxonomy import DEFAULT_TAXONOMY, Taxonomy
 
-ENTRY_SCHEMA = "word string, explanation string, category string, source_rank int, seq long"
-CHANGE_SCHEMA_COLUMNS = ("word", "explanation", "category", "source_rank", "seq", "previous_category", "batch_id")
-
-# Live parts (snapshot plus appends) of the change log beyond which a micro-batch compacts it.
-DEFAULT_COMPACT_AFTER = 64
-
-
 
 def valid_feed_entries(feed: DataFrame, ranks: DataFrame) -> DataFrame:
     """Valid feed rows as entries; works on streaming and batch feeds alike."""
@@ -67,114 +48,29 @@ def lexicon_winners(feed: DataFrame, ranks: DataFrame) -> DataFrame:
     )
 
 
-def winner_changes(winners: DataFrame, log: DataFrame | None, batch_id: int) -> DataFrame:
-    """Headwords of ``winners`` whose first entry differs from the one in ``log`` before ``batch_id``.
-
-    ``log`` holds earlier changes with their ``batch_id``; the latest earlier winner of a headword is
-    its first-wins row there. Each returned row carries the category it replaces (null when new).
-    """
-    if log is None:
-        return winners.withColumn("previous_category", F.lit(None).cast("string"))
-    touched = winners.select(F.col("word").alias("touched_word"))
-    earlier = log.where(F.col("batch_id") < F.lit(batch_id))
-    earlier = earlier.join(touched, earlier["word"] == touched["touched_word"], "left_semi")
-    previous = dedup_first(earlier.select("word", "source_rank", "seq", "category")).select(
-        "word",
-        F.col("source_rank").alias("previous_rank"),
-        F.col("seq").alias("previous_seq"),
-        F.col("category").alias("previous_category"),
-    )
-    changed = F.col("previous_rank").isNull() | (F.col("previous_rank") != F.col("source_rank")) | (
-        F.col("previous_seq") != F.col("seq")
-    )
-    return winners.join(previous, "word", "left").where(changed).drop("previous_rank", "previous_seq")
+def batch_folder(path: str, batch_id: int) -> str:
+    """Where a micro-batch writes its rows below ``path``; a repeated batch writes over the same folder."""
+    return f"{path}/batch={batch_id}"
 
 
-def category_deltas(changes: DataFrame) -> DataFrame:
-    """Per category: +1 for each new winner, -1 for each replaced winner."""
-    plus = changes.select("category", F.lit(1).alias("delta"))
-    minus = changes.where(F.col("previous_category").isNotNull()).select(
-        F.col("previous_category").alias("category"), F.lit(-1).alias("delta")
-    )
-    return plus.unionByName(minus).groupBy("category").agg(F.sum("delta").cast("long").alias("delta"))
-
-
-def start_lexicon_stream(
-    feed: DataFrame,
-    ranks: DataFrame,
-    store: TableStore,
-    checkpoint: str,
-    name: str = "stream_lexicon",
-    trigger: dict | None = None,
-    compact_after: int = DEFAULT_COMPACT_AFTER,
-) -> StreamingQuery:
-    """Start maintaining the feed lexicon (``<name>_changes``) and its counts (``<name>_deltas``).
-
-    Once the change log has more than ``compact_after`` live parts, the micro-batch that notices it
-    compacts both tables (see ``compact_lexicon_log``), so reading them stays bounded by the
-    lexicon rather than by the number of batches run.
-    """
-    winners = lexicon_winners(feed, ranks)
-    log_name = f"{name}_changes"
+def start_lexicon_stream(feed: DataFrame, ranks: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start maintaining the feed lexicon at ``path``; progress and state live in ``checkpoint``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The touched winners are used on both sides of a join; a reliable checkpoint runs the
-        # stateful plan once and lets later steps (and retried tasks) read its output instead.
-        ensure_checkpoint_dir(batch.sparkSession)
-        touched = batch.checkpoint(eager=True)
-        log = store.read(log_name) if store.exists(log_name) else None
-        changes = winner_changes(touched, log, batch_id).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        path = store.append(log_name, changes.select(*CHANGE_SCHEMA_COLUMNS), batch_id)
-        # The committed changes of this batch, whether written now or by an earlier attempt.
-        written = store.read_path(path) if path else store.read(log_name).where(F.col("batch_id") == batch_id)
-        store.append(f"{name}_deltas", category_deltas(written), batch_id)
-        if len(store.live_paths(log_name)) > compact_after:
-            compact_lexicon_log(store, name)
-
-    writer = winners.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
-
-
-def compact_lexicon_log(store: TableStore, name: str = "stream_lexicon") -> None:
-    """Rewrite the change log as one snapshot of current winners, and the deltas as one sum per category.
-
-    Every logged change improves its headword's winner, so the first-wins row per headword is its
-    latest change, kept with its batch id; later micro-batches read the same previous winners as
-    before. Run it from the stream's own batch writer (the only writer of these tables), so no
-    append can commit while a snapshot is being built.
-    """
-    log = store.read(f"{name}_changes").select(*CHANGE_SCHEMA_COLUMNS)
-    store.write(f"{name}_changes", dedup_first(log))
-    if store.exists(f"{name}_deltas"):
-        totals = store.read(f"{name}_deltas").groupBy("category").agg(F.sum("delta").cast("long").alias("delta"))
-        store.write(f"{name}_deltas", totals)
-
-
-def maintained_lexicon(store: TableStore, name: str = "stream_lexicon", taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
-    """The lexicon maintained by the stream: the first-wins resolution of its change log."""
-    if not store.exists(f"{name}_changes"):
-        empty = store.spark.createDataFrame([], ENTRY_SCHEMA)
-        changes = empty
-    else:
-        changes = store.read(f"{name}_changes").select("word", "explanation", "category", "source_rank", "seq")
-    return (
-        dedup_first(changes)
-        .withColumn("complexity", token_count("explanation"))
-        .withColumn("has_cultural_aspect", cultural_flag("category", taxonomy))
-        .select(*LEXICON_COLUMNS)
-    )
+        batch.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+
+    writer = lexicon_winners(feed, ranks).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(write_batch).trigger(**(trigger or {"availableNow": True})).start()
+
 
+def maintained_lexicon(spark: SparkSession, path: str, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
+    """The lexicon that the stream maintains at ``path``; empty before its first batch."""
+    return build_lexicon(stored_rows(spark, path, ENTRIES), taxonomy)
 
-def maintained_category_counts(store: TableStore, name: str = "stream_lexicon") -> DataFrame:
-    """Words per category of the maintained lexicon, largest first, from the count deltas."""
-    if not store.exists(f"{name}_deltas"):
-        deltas = store.spark.createDataFrame([], "category string, delta long")
-    else:
-        deltas = store.read(f"{name}_deltas")
-    counts = deltas.groupBy("category").agg(F.sum("delta").cast("long").alias("words")).where(F.col("words") > 0)
-    ranked = with_position(counts, [F.col("words").desc(), F.col("category").asc()])
-    return ranked.select(F.col("pos").cast("int"), "category", "words")
+
+def maintained_category_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Words per category of the maintained lexicon, largest first."""
+    return category_counts(maintained_lexicon(spark, path))
 
 
 def quarantine_stream(feed: DataFrame) -> DataFrame:
@@ -203,30 +99,13 @@ def start_quarantine_stream(feed: DataFrame, path: str, checkpoint: str, trigger
 
 
 def start_feed_maintenance(
-    read_feed,
-    ranks: DataFrame,
-    store: TableStore,
-    checkpoint_root: str,
-    name: str = "stream_lexicon",
-    trigger: dict | None = None,
-    compact_after: int = DEFAULT_COMPACT_AFTER,
+    read_feed, ranks: DataFrame, folder: str, checkpoint_root: str, trigger: dict | None = None
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start both continuous feed jobs: the maintained lexicon and the feed quarantine.
+    """Start both continuous feed jobs: the lexicon at ``folder/lexicon`` and the rejected rows at ``folder/quarantine``.
 
     ``read_feed()`` returns a new streaming DataFrame of the feed (one per query, as each query
-    tracks its own progress). Rejected deliveries are appended, each once, to the Parquet folder
-    ``<store root>/<name>_quarantine``; checkpoints live under ``checkpoint_root``.
-    ``compact_after`` bounds the live parts of the lexicon's change log (see ``start_lexicon_stream``).
+    tracks its own progress); checkpoints live under ``checkpoint_root``.
     """
-    lexicon = start_lexicon_stream(
-        read_feed(), ranks, store, f"{checkpoint_root}/lexicon", name, trigger, compact_after
-    )
-    quarantine = start_quarantine_stream(
-        read_feed(), quarantine_path(store, name), f"{checkpoint_root}/quarantine", trigger
-    )
+    lexicon = start_lexicon_stream(read_feed(), ranks, f"{folder}/lexicon", f"{checkpoint_root}/lexicon", trigger)
+    quarantine = start_quarantine_stream(read_feed(), f"{folder}/quarantine", f"{checkpoint_root}/quarantine", trigger)
     return lexicon, quarantine
-
-
-def quarantine_path(store: TableStore, name: str = "stream_lexicon") -> str:
-    """Folder of the rejected deliveries written by ``start_feed_maintenance``."""
-    return f"{store.root}/{name}_quarantine"

@@ -2,8 +2,8 @@
 
 Both are stateless per row, so each micro-batch is a scan-side transformation with no shuffle.
 Page entries go to Spark's Parquet file sink, whose metadata log commits each batch once; decoded
-file lines go through ``foreachBatch`` to two tables (entries and quarantine) with batch-id keyed
-appends, so a batch replayed after a restart is skipped.
+file lines go through ``foreachBatch`` to two tables (entries and quarantine), in a folder per batch, so a
+batch repeated after a restart writes over what it left.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lexispark.sinks.store import TableStore
 from lexispark.sources.pages import harvest_glossary_pages
 from lexispark.sources.raw_lines import classify_raw_lines, parse_raw_entry_lines, raw_line_quarantine
+from lexispark.streaming.feed_stream import batch_folder
 
 
 def read_landing(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -42,19 +42,18 @@ def start_page_harvest(
 def start_raw_line_ingest(
     lines: DataFrame,
     ranks: DataFrame,
-    store: TableStore,
+    folder: str,
     checkpoint: str,
-    name: str = "stream_raw",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Decode arriving file lines into ``<name>_entries``; rejected lines go to ``<name>_quarantine``."""
+    """Decode arriving file lines into the table ``folder/entries``; rejected lines go to ``folder/quarantine``."""
     classified = classify_raw_lines(lines)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            store.append(f"{name}_entries", parse_raw_entry_lines(batch, ranks), batch_id)
-            store.append(f"{name}_quarantine", raw_line_quarantine(batch), batch_id)
+            parse_raw_entry_lines(batch, ranks).write.mode("overwrite").parquet(batch_folder(f"{folder}/entries", batch_id))
+            raw_line_quarantine(batch).write.mode("overwrite").parquet(batch_folder(f"{folder}/quarantine", batch_id))
         finally:
             batch.unpersist()
 

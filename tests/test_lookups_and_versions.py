@@ -10,7 +10,7 @@ from datetime import datetime
 import pytest
 
 from lexispark import operators as ops
-from lexispark.sinks.store import TableStore
+from lexispark.sinks import save_table
 from lexispark.sources.files import load_entries
 from lexispark.sources.pages import harvest_glossary_pages, page_refetch_changes
 
@@ -67,11 +67,9 @@ def test_changes_between_fetches(spark):
 
 
 def test_drift_between_stored_versions(spark, store_root):
-    store = TableStore(spark, store_root)
     schema = "category string, word string"
-    store.write("lexicon", spark.createDataFrame([("food", "a"), ("food", "b"), ("time", "c")], schema))
-    store.write("lexicon", spark.createDataFrame([("food", "a"), ("time", "b"), ("time", "d")], schema))
-    before, after = (store.read("lexicon", version=v) for v in store.versions("lexicon"))
+    before = save_table(spark.createDataFrame([("food", "a"), ("food", "b"), ("time", "c")], schema), f"{store_root}/version=1")
+    after = save_table(spark.createDataFrame([("food", "a"), ("time", "b"), ("time", "d")], schema), f"{store_root}/version=2")
     assert rows(ops.category_drift(before, after)) == [("food", "b", "left"), ("time", "b", "entered"), ("time", "c", "left"), ("time", "d", "entered")]
     assert ops.category_drift(before, before).isEmpty()
 

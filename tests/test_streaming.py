@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 
 from lexispark import operators as ops
 from lexispark.schemas import ENTRY_FEED, GLOSSARY_PAGES, RAW_ENTRY_LINES
-from lexispark.sinks.store import TableStore
 from lexispark.sources.feed import ingest_entry_feed, quarantine_invalid_entries
 from lexispark.sources.pages import harvest_glossary_pages
 from lexispark.sources.raw_lines import classify_raw_lines, parse_raw_entry_lines
-from lexispark.streaming.feed_stream import winner_changes
 from lexispark.streaming import (
     maintained_category_counts,
     maintained_lexicon,
-    quarantine_path,
     read_landing,
     start_feed_maintenance,
     start_lexicon_stream,
@@ -76,16 +73,17 @@ def feed_rows(arrival):
 
 def test_lexicon_stream_survives_restart(spark, ranks, tmp_path):
     folder = str(tmp_path)
-    store = TableStore(spark, f"{folder}/store")
+    path = f"{folder}/lexicon"
+    assert maintained_lexicon(spark, path).isEmpty()
 
     def run():
         feed = read_landing(spark, f"{folder}/landing", ENTRY_FEED, files_per_batch=1)
-        start_lexicon_stream(feed, ranks, store, f"{folder}/checkpoint").awaitTermination()
+        start_lexicon_stream(feed, ranks, path, f"{folder}/checkpoint").awaitTermination()
 
     land(spark, feed_rows(ARRIVALS[0]), ENTRY_FEED, folder, 0)
     land(spark, feed_rows(ARRIVALS[1]), ENTRY_FEED, folder, 1)
     run()
-    mid = {r["word"]: r["category"] for r in maintained_lexicon(store).collect()}
+    mid = {r["word"]: r["category"] for r in maintained_lexicon(spark, path).collect()}
     assert mid == {"ma": "food", "má": "kinship", "anh": "kinship"}
     land(spark, feed_rows(ARRIVALS[2]), ENTRY_FEED, folder, 2)
     run()
@@ -93,53 +91,32 @@ def test_lexicon_stream_survives_restart(spark, ranks, tmp_path):
 
     all_rows = [r for a in ARRIVALS for r in feed_rows(a)]
     batch = ops.build_lexicon(ingest_entry_feed(spark.createDataFrame(all_rows, ENTRY_FEED), ranks))
-    assert sorted(maintained_lexicon(store).collect()) == sorted(batch.collect())
-    counts = {r["category"]: r["words"] for r in maintained_category_counts(store).collect()}
+    assert sorted(maintained_lexicon(spark, path).collect()) == sorted(batch.collect())
+    counts = {r["category"]: r["words"] for r in maintained_category_counts(spark, path).collect()}
     assert counts == {"ritual": 1, "kinship": 2, "food": 1}
-    assert store.read("stream_lexicon_changes").where(F.col("word") == "ma").count() == 2
 
 
-def test_lexicon_stream_with_compaction(spark, ranks, tmp_path):
+def test_a_batch_costs_what_it_touches_and_replaces_itself(spark, ranks, tmp_path):
+    """Many small made-up batches; the last one is repeated, as after a stop before its progress was saved."""
     folder = str(tmp_path)
-    store = TableStore(spark, f"{folder}/store")
+    path, last = f"{folder}/lexicon", 11
+    for i in range(last + 1):
+        land(spark, feed_rows([(i, 1, 100 - i, "ma", f"version {i}", "food"), (100 + i, 1, 200 + i, f"word {i}", "x", "time")]), ENTRY_FEED, folder, i)
 
     def run():
         feed = read_landing(spark, f"{folder}/landing", ENTRY_FEED, files_per_batch=1)
-        start_lexicon_stream(feed, ranks, store, f"{folder}/checkpoint", compact_after=1).awaitTermination()
+        start_lexicon_stream(feed, ranks, path, f"{folder}/checkpoint").awaitTermination()
 
-    land(spark, feed_rows(ARRIVALS[0]), ENTRY_FEED, folder, 0)
-    land(spark, feed_rows(ARRIVALS[1]), ENTRY_FEED, folder, 1)
     run()
-    land(spark, feed_rows(ARRIVALS[2]), ENTRY_FEED, folder, 2)
+    written = spark.read.parquet(path).groupBy("batch").count().collect()
+    assert {r["batch"]: r["count"] for r in written} == dict.fromkeys(range(last + 1), 2)
+    for name in (f"commits/{last}", f"commits/.{last}.crc"):
+        if os.path.exists(f"{folder}/checkpoint/{name}"):
+            os.remove(f"{folder}/checkpoint/{name}")
     run()
-
-    all_rows = [r for a in ARRIVALS for r in feed_rows(a)]
-    batch = ops.build_lexicon(ingest_entry_feed(spark.createDataFrame(all_rows, ENTRY_FEED), ranks))
-    assert sorted(maintained_lexicon(store).collect()) == sorted(batch.collect())
-    counts = {r["category"]: r["words"] for r in maintained_category_counts(store).collect()}
-    assert counts == {"ritual": 1, "kinship": 2, "food": 1}
-    assert len(store.live_paths("stream_lexicon_changes")) == 1
-    assert store.read("stream_lexicon_changes").count() == batch.count()
-
-
-def test_replayed_batch_sees_only_earlier_changes(spark):
-    # Batch 1 touched "ma" (new winner, seq 10) and "má" (no change); its own change row is already
-    # in the log, as after a stop between the change-log append and the delta append.
-    winners = spark.createDataFrame(
-        [("ma", "earliest", "ritual", 0, 10), ("má", "mother", "kinship", 0, 51)],
-        "word string, explanation string, category string, source_rank int, seq long",
-    )
-    log = spark.createDataFrame(
-        [
-            ("ma", "late loser", "food", 0, 50, None, 0),
-            ("má", "mother", "kinship", 0, 51, None, 0),
-            ("ma", "earliest", "ritual", 0, 10, "food", 1),
-        ],
-        "word string, explanation string, category string, source_rank int, seq long, previous_category string, batch_id long",
-    )
-    got = sorted((r["word"], r["seq"], r["previous_category"]) for r in winner_changes(winners, log, 1).collect())
-    assert got == [("ma", 10, "food")]
-    assert sorted(r["word"] for r in winner_changes(winners, None, 0).collect()) == ["ma", "má"]
+    assert spark.read.parquet(path).count() == 2 * (last + 1)
+    lexicon = {r["word"]: r["explanation"] for r in maintained_lexicon(spark, path).collect()}
+    assert len(lexicon) == last + 2 and lexicon["ma"] == f"version {last}"
 
 
 def test_quarantine_stream_once_per_delivery(spark, tmp_path):
@@ -186,29 +163,27 @@ def test_page_and_raw_line_streams(spark, ranks, tmp_path):
         (4, 2, "g.jsonl", 0, "jsonl", '{"word": "má", "explanation": "mother", "category": "kinship"}', None),
         (5, 2, "g.jsonl", 1, "jsonl", "", None),
     ]
-    store = TableStore(spark, f"{folder}/r/store")
     land(spark, lines[:3], RAW_ENTRY_LINES, f"{folder}/r", 0)
 
     def run_raw():
         src = read_landing(spark, f"{folder}/r/landing", RAW_ENTRY_LINES, 1)
-        start_raw_line_ingest(src, ranks, store, f"{folder}/r/ck").awaitTermination()
+        start_raw_line_ingest(src, ranks, f"{folder}/r/out", f"{folder}/r/ck").awaitTermination()
 
     run_raw()
     land(spark, lines[3:], RAW_ENTRY_LINES, f"{folder}/r", 1)
     run_raw()
-    got = sorted(tuple(r) for r in store.read("stream_raw_entries").collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{folder}/r/out/entries").drop("batch").collect())
     batch = parse_raw_entry_lines(classify_raw_lines(spark.createDataFrame(lines, RAW_ENTRY_LINES)), ranks)
     assert got == sorted(tuple(r) for r in batch.collect())
-    assert sorted(r["line_id"] for r in store.read("stream_raw_quarantine").collect()) == [3, 5]
+    assert sorted(r["line_id"] for r in spark.read.parquet(f"{folder}/r/out/quarantine").collect()) == [3, 5]
 
 
 def test_feed_maintenance_keeps_lexicon_and_quarantine(spark, ranks, tmp_path):
     folder = str(tmp_path)
-    store = TableStore(spark, f"{folder}/store")
 
     def run():
         for q in start_feed_maintenance(
-            lambda: read_landing(spark, f"{folder}/landing", ENTRY_FEED, 2), ranks, store, f"{folder}/ck"
+            lambda: read_landing(spark, f"{folder}/landing", ENTRY_FEED, 2), ranks, folder, f"{folder}/ck"
         ):
             q.awaitTermination()
 
@@ -218,6 +193,6 @@ def test_feed_maintenance_keeps_lexicon_and_quarantine(spark, ranks, tmp_path):
     land(spark, feed_rows(ARRIVALS[2]), ENTRY_FEED, folder, 2)
     run()
     all_rows = spark.createDataFrame([r for a in ARRIVALS for r in feed_rows(a)], ENTRY_FEED)
-    assert sorted(maintained_lexicon(store).collect()) == sorted(ops.build_lexicon(ingest_entry_feed(all_rows, ranks)).collect())
-    rejected = sorted(tuple(r) for r in spark.read.parquet(quarantine_path(store)).collect())
+    assert sorted(maintained_lexicon(spark, f"{folder}/lexicon").collect()) == sorted(ops.build_lexicon(ingest_entry_feed(all_rows, ranks)).collect())
+    rejected = sorted(tuple(r) for r in spark.read.parquet(f"{folder}/quarantine").collect())
     assert rejected == sorted(tuple(r) for r in quarantine_invalid_entries(all_rows).collect())
