@@ -33,6 +33,14 @@ def broadcast_if_small(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame
     return F.broadcast(stored) if stored.limit(most + 1).count() <= most else stored
 
 
+def with_document(documents: DataFrame) -> DataFrame:
+    """Each row as one column ``document``, beside its ``doc_id`` and ``version``, a hash of its text.
+
+    So columns that are joined to it can't clash with any that the documents have.
+    """
+    return documents.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("version"))
+
+
 def groups_of(near: np.ndarray) -> np.ndarray:
     """The smallest index that each index reaches, from a symmetric boolean matrix."""
     label = np.full(len(near), -1)

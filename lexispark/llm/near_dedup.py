@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexispark.llm.linking import broadcast_if_small, groups_of, link_similar, overlaps
+from lexispark.llm.linking import broadcast_if_small, groups_of, link_similar, overlaps, with_document
 from lexispark.llm.text_arrays import LOWER, chunks, mix, multipliers, windows
 from lexispark.operators.ordering import ensure_checkpoint_dir
 from lexispark.sources.catalog import table_path
@@ -130,10 +130,12 @@ def one_of_each_group(documents: DataFrame, width: int = 5, percent: int = 80) -
 
     Rows with a null ``doc_id`` stay. Of rows that repeat both ``doc_id`` and text, one stays.
     """
-    repeats = near_duplicates(documents, width=width, percent=percent).where("not kept")
-    repeats = repeats.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct()
-    same = (F.col("doc_id").cast("long") == F.col("_id")) & (F.xxhash64(F.col("text").cast("string")) == F.col("_version"))
-    return documents.join(repeats, same, "left_anti").dropDuplicates(["doc_id", "text"]).select(documents.columns)
+    rows = with_document(documents)
+    repeats = near_duplicates(documents, width=width, percent=percent).where("not kept").select("doc_id", "version").distinct()
+    kept = rows.join(repeats, ["doc_id", "version"], "left_anti")
+    several = rows.where("doc_id is not null").groupBy("doc_id", "version").agg(F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
+    once = kept.join(several, ["doc_id", "version"], "left_semi").dropDuplicates(["doc_id", "version"])
+    return kept.join(several, ["doc_id", "version"], "left_anti").unionByName(once).select("document.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexispark.llm.linking import with_document
 from lexispark.llm.text_arrays import LOWER, SEPARATOR, chunks, mix, windows
 from lexispark.operators.ordering import ensure_checkpoint_dir
 from lexispark.sources.catalog import table_path
@@ -83,8 +84,8 @@ def judge_documents(documents: DataFrame, id_column: str = "doc_id", text_column
 
     ``base_failed``: fewer than ``MIN_WORDS`` words, or over ``MAX_REPEATED_PERCENT`` % of the words in
     8-word runs that recur in the text. ``boilerplate``: numbers, from 0, of lines that recur across
-    the host. ``kept``: neither ``base_failed`` nor depleted by removing those lines. ``version`` is a
-    hash of the text, which tells apart rows that repeat an id.
+    the host. ``kept``: neither ``base_failed`` nor depleted by removing those lines. ``version``, a
+    hash of the text, and ``host`` tell apart rows that repeat an id.
 
     A line counts once for all exact copies of a document, so copies alone don't make boilerplate;
     documents that differ anywhere count each, however much they share. Line frequencies are
@@ -112,20 +113,21 @@ def judge_documents(documents: DataFrame, id_column: str = "doc_id", text_column
     depleted = (left < MIN_WORDS) | (left < LEAST_LEFT * F.col("n_words"))
     return measured.join(removed, "row", "left").select(
         F.col("id").alias(id_column), "version", *_FIELDS, failed.alias("base_failed"), (~failed & ~depleted).alias("kept"),
-        F.coalesce("boilerplate", F.array().cast("array<int>")).alias("boilerplate"),
+        F.coalesce("boilerplate", F.array().cast("array<int>")).alias("boilerplate"), "host",
     )
 
 
 def apply_rules(documents: DataFrame) -> DataFrame:
-    """``documents`` without rejected ones, and without boilerplate lines; columns unchanged."""
-    verdicts = judge_documents(documents).where("kept").select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "boilerplate").distinct()
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(F.col("text").cast("string")) == F.col("_version"))
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")
-    return (
-        documents.join(verdicts.withColumnRenamed("boilerplate", "_lines"), same)
-        .withColumn("text", F.when(F.size("_lines") == 0, F.col("text")).otherwise(rest))
-        .select(documents.columns)
-    )
+    """``documents`` without rejected ones, and without boilerplate lines; columns unchanged.
+
+    Rows that repeat an id are judged by their own text and host, and rows that repeat all three all stay.
+    """
+    verdicts = judge_documents(documents).where("kept").select(F.col("doc_id").alias("id"), F.col("version").alias("judged"), "host", "boilerplate").distinct()
+    host = F.coalesce(F.col("document.source").cast("string"), F.lit(""))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("judged")) & (host == F.col("host"))
+    rest = F.array_join(F.filter(F.split("document.text", "\n"), lambda _, i: ~F.array_contains("boilerplate", i)), "\n")
+    text = F.when(F.size("boilerplate") == 0, F.col("document.text")).otherwise(rest).alias("text")
+    return with_document(documents).join(verdicts, same).select([text if c == "text" else F.col("document")[c].alias(c) for c in documents.columns])
 
 
 def document_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexispark.llm.linking import with_document
 from lexispark.operators.ordering import ensure_checkpoint_dir
 from lexispark.sources.catalog import table_path
 
@@ -24,7 +25,7 @@ _NAMED = (
     r"(?:(?<=\")[^\"\n]++(?=\")|(?<=')[^'\n]++(?=')|[^\s\"']\S*+)"
 )
 # Such values, and runs of at least 16 key characters with a digit among them.
-CANDIDATE = _NAMED + r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{16,}+"
+CANDIDATE = _NAMED + r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
 # Formats that only credentials of well-known services have.
 KNOWN_FORMAT = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abps]-[0-9A-Za-z-]{10,}|sk_live_[0-9A-Za-z]{16,}|AIza[0-9A-Za-z_-]{35})$"
 NAMED_VALUE = _NAME + "$"
@@ -89,13 +90,13 @@ def find_candidates(documents: DataFrame) -> DataFrame:
 
 
 def label_by_evidence(candidates: DataFrame) -> DataFrame:
-    """``label`` 1 for known formats and values with a digit under a credential's name, 0 for plain numbers and placeholders, else null.
+    """``label`` 1 for known formats and values with a digit under a credential's name, 0 for unnamed numbers and placeholders, else null.
 
     Only a value that looks like a placeholder itself is one. Words around it are left to the forest,
-    as are values without a digit under a credential's name, which can be ordinary prose.
+    as are values under a credential's name that are only digits, or have none and can be ordinary prose.
     """
     certain = F.col("value").rlike(KNOWN_FORMAT) | (F.col("named") == 1) & F.col("value").rlike("[0-9]") & F.col("value").rlike("[^0-9]")
-    harmless = F.col("value").rlike("^[0-9-]+$") | F.col("value").rlike(PLACEHOLDER)
+    harmless = (F.col("named") == 0) & F.col("value").rlike("^[0-9-]+$") | F.col("value").rlike(PLACEHOLDER)
     return candidates.withColumn("label", F.when(harmless, 0.0).when(certain, 1.0))
 
 
@@ -134,13 +135,13 @@ def scan_secrets(documents: DataFrame, findings: DataFrame | None = None) -> Dat
 
 def mask_secrets(documents: DataFrame) -> DataFrame:
     """``documents`` with every secret in their texts replaced by ``MARK``; rows and columns unchanged."""
-    secrets = scan_secrets(documents).where("is_secret").groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
-    secrets = secrets.agg(F.collect_set("n").alias("_hits"))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(F.col("text").cast("string")) == F.col("_version"))
-    values = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
-    shown = F.transform(values, lambda value, i: F.when(F.array_contains("_hits", i), MARK).otherwise(value))
-    parts = F.zip_with(F.split("text", CANDIDATE, -1), shown, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
-    return documents.join(secrets, same, "left").withColumn("text", F.when(F.col("_hits").isNull(), F.col("text")).otherwise(F.array_join(parts, ""))).select(documents.columns)
+    secrets = scan_secrets(documents).where("is_secret").groupBy(F.col("doc_id").alias("id"), F.col("version").alias("scanned")).agg(F.collect_set("n").alias("hits"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("scanned"))
+    values = F.regexp_extract_all("document.text", F.lit(CANDIDATE), F.lit(0))
+    shown = F.transform(values, lambda value, i: F.when(F.array_contains("hits", i), MARK).otherwise(value))
+    parts = F.zip_with(F.split("document.text", CANDIDATE, -1), shown, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
+    text = F.when(F.col("hits").isNull(), F.col("document.text")).otherwise(F.array_join(parts, "")).alias("text")
+    return with_document(documents).join(secrets, same, "left").select([text if c == "text" else F.col("document")[c].alias(c) for c in documents.columns])
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
