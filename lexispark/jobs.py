@@ -316,6 +316,11 @@ def near_headwords(spark: SparkSession, root: str) -> DataFrame:
     return ops.near_headwords(_reused_lexicon(spark, root))
 
 
+def word_families(spark: SparkSession, root: str) -> DataFrame:
+    """For each headword, every longer headword built on it, directly or through others."""
+    return ops.word_families(_lexicon(spark, root))
+
+
 def source_trust(spark: SparkSession, root: str) -> DataFrame:
     """How reliable each source's categories are; each disputed word's likeliest category is stored."""
     inputs = _inputs(spark, root)

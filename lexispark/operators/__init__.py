@@ -8,6 +8,7 @@ from lexispark.operators.curate import (
     with_cultural_flag,
     with_difficulty,
 )
+from lexispark.operators.families import word_families
 from lexispark.operators.guide import format_entry, format_heading, guide_blocks, guide_section, ordered_guide
 from lexispark.operators.history import lexicon_history
 from lexispark.operators.materials import (
@@ -113,4 +114,5 @@ __all__ = [
     "with_cultural_flag",
     "with_difficulty",
     "with_position",
+    "word_families",
 ]

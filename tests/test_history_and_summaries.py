@@ -11,6 +11,7 @@ from conftest import as_bag, duck
 from lexispark import jobs
 from lexispark import operators as ops
 from lexispark.functions.text import token_count_sql
+from lexispark.operators.families import WORD_FAMILIES_SQL
 from lexispark.operators.history import LEXICON_HISTORY_SQL
 from lexispark.operators.review import NEAR_HEADWORDS_SQL
 from lexispark.plans.reference_sql import compose
@@ -34,6 +35,23 @@ def test_history_of_a_word_replaced_twice(spark):
     assert sorted(map(tuple, held), key=str) == [("ba", "only", 9, None), ("ma", "better", 2, 4), ("ma", "late but first", 4, None), ("ma", "oldest", 1, 2)]
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_families_equal_searching_every_headword(spark, data_dir, folder):
+    got = jobs.word_families(spark, str(data_dir / folder))
+    expected = duck(data_dir / folder).execute(compose(WORD_FAMILIES_SQL))
+    assert got.columns == [d[0] for d in expected.description]
+    assert as_bag(got.collect()) == as_bag(expected.fetchall())
+
+
+def test_steps_count_the_longest_chain(spark):
+    words = ["a", "a b", "a  b", "b", "a b c", "x a b c", "c d", "", " "]
+    lexicon = spark.createDataFrame([(w, f"about {w}", "c", 1, i) for i, w in enumerate(words)], ENTRIES)
+    found = {(r["word"], r["member"]): r["steps"] for r in ops.word_families(lexicon).collect()}
+    two = {("a", "a b"): 1, ("a", "a  b"): 1, ("b", "a b"): 1, ("b", "a  b"): 1}
+    three = {("a", "a b c"): 2, ("b", "a b c"): 2, ("a b", "a b c"): 1, ("a  b", "a b c"): 1}
+    assert found == two | three | {("a", "x a b c"): 3, ("b", "x a b c"): 3, ("a b", "x a b c"): 2, ("a  b", "x a b c"): 2, ("a b c", "x a b c"): 1}
+
+
 def test_near_headwords_equal_all_pairs(spark, data_dir):
     got = jobs.near_headwords(spark, str(data_dir / "sf0.001"))
     expected = duck(data_dir / "sf0.001").execute(compose(NEAR_HEADWORDS_SQL))
