@@ -46,7 +46,7 @@ class LexiconInputs:
 
     @property
     def ranks(self) -> DataFrame:
-        """``(source_id, source_rank)`` of the catalog; size-checked once for broadcasting."""
+        """``(source_id, source_rank)`` of the catalog."""
         if self._ranks is None:
             self._ranks = source_ranks(self.table("lexicon_sources"))
         return self._ranks

@@ -48,7 +48,7 @@ def test_category_filter_stays_above_dedup(inputs):
 
 def test_top_k_is_distributed(inputs):
     plan = ops.top_complex_entries(inputs.lexicon(), 10)._jdf.queryExecution().executedPlan().toString()
-    assert "TakeOrderedAndProject" in plan or "Limit" in plan
+    assert "TakeOrderedAndProject" in plan
 
 
 def test_aggregations_combine_map_side(inputs):
