@@ -33,6 +33,7 @@ from lexispark.operators.select import (
     top_complex_per_category,
 )
 from lexispark.operators.senses import compound_breakdown, headword_senses, reverse_lookup_index
+from lexispark.operators.sessions import delivery_sessions
 from lexispark.operators.stats import (
     approx_unique_headwords,
     category_counts,
@@ -70,6 +71,7 @@ __all__ = [
     "cultural_counts_by_category",
     "cultural_insights",
     "dedup_first",
+    "delivery_sessions",
     "difficulty_tier_counts",
     "difficulty_word_pages",
     "distinct_categories",

@@ -5,9 +5,11 @@ from lexispark.streaming.feed_stream import (
     maintained_category_counts,
     maintained_lexicon,
     quarantine_stream,
+    recorded_sessions,
     start_feed_maintenance,
     start_lexicon_stream,
     start_quarantine_stream,
+    start_writing_times,
 )
 from lexispark.streaming.file_streams import read_landing, start_page_harvest, start_raw_line_ingest
 
@@ -17,9 +19,11 @@ __all__ = [
     "maintained_lexicon",
     "quarantine_stream",
     "read_landing",
+    "recorded_sessions",
     "start_feed_maintenance",
     "start_lexicon_stream",
     "start_page_harvest",
     "start_quarantine_stream",
     "start_raw_line_ingest",
+    "start_writing_times",
 ]

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import shutil
 import time
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,11 +23,13 @@ from lexispark.streaming import (
     maintained_category_counts,
     maintained_lexicon,
     read_landing,
+    recorded_sessions,
     start_feed_maintenance,
     start_lexicon_stream,
     start_page_harvest,
     start_quarantine_stream,
     start_raw_line_ingest,
+    start_writing_times,
 )
 
 # Three arrivals; (entry_id, source_id, seq, word, explanation, category).
@@ -119,6 +122,24 @@ def test_a_batch_costs_what_it_touches_and_replaces_itself(spark, ranks, tmp_pat
     assert len(lexicon) == last + 2 and lexicon["ma"] == f"version {last}"
 
 
+def test_late_entries_join_sessions_across_midnight(spark, tmp_path):
+    """Made-up times in minutes before and after midnight; the last arrival closes the gap of source 1."""
+    folder = str(tmp_path)
+
+    def rows(*written):
+        return [(i, source, i, None, None, None, None if at is None else datetime(2025, 1, 2) + timedelta(minutes=at), None, 0) for i, source, at in written]
+
+    def run():
+        start_writing_times(read_landing(spark, f"{folder}/landing", ENTRY_FEED, 1), f"{folder}/times", f"{folder}/ck").awaitTermination()
+        found = recorded_sessions(spark, f"{folder}/times").collect()
+        return sorted((r["source_id"], *[(r[c] - datetime(2025, 1, 2)).total_seconds() / 60 for c in ("started_at", "ended_at")], r["entries"]) for r in found)
+
+    land(spark, rows((1, 1, -40), (2, 1, -20), (3, 1, 15), (3, 1, 15), (4, 2, 0), (5, 2, None)), ENTRY_FEED, folder, 0)
+    assert run() == [(1, -40, -20, 2), (1, 15, 15, 1), (2, 0, 0, 1)]
+    land(spark, rows((6, 1, 5), (7, 2, 30), (1, 1, -40)), ENTRY_FEED, folder, 1)
+    assert run() == run() == [(1, -40, 15, 4), (2, 0, 0, 1), (2, 30, 30, 1)]
+
+
 def test_quarantine_stream_once_per_delivery(spark, tmp_path):
     folder = str(tmp_path)
     out, checkpoint = f"{folder}/quarantine", f"{folder}/checkpoint"
