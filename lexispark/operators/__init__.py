@@ -33,7 +33,7 @@ from lexispark.operators.select import (
     top_complex_per_category,
 )
 from lexispark.operators.senses import compound_breakdown, headword_senses, reverse_lookup_index
-from lexispark.operators.sessions import delivery_sessions
+from lexispark.operators.sessions import delivery_sessions, silent_sources
 from lexispark.operators.stats import (
     approx_unique_headwords,
     category_counts,
@@ -99,6 +99,7 @@ __all__ = [
     "overridden_compounds",
     "preview",
     "reverse_lookup_index",
+    "silent_sources",
     "sort_by_complexity",
     "source_category_agreement",
     "source_claims",

@@ -1,11 +1,14 @@
-"""Working sessions of each source, from the times at which its entries were written."""
+"""Working sessions and silences of each source, from the times of its entries."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexispark.operators.ordering import with_position
+
 GAP_MINUTES = 30
+SILENCE_FACTOR = 10
 
 
 def _joined(spans: DataFrame, gap_minutes: int, *keys: str) -> DataFrame:
@@ -32,6 +35,33 @@ def delivery_sessions(written: DataFrame, gap_minutes: int = GAP_MINUTES) -> Dat
     return _joined(_joined(times, gap_minutes, "source_id", "day").drop("day"), gap_minutes, "source_id").select("source_id", "started_at", "ended_at", "entries")
 
 
+def silent_sources(arrivals: DataFrame, factor: int = SILENCE_FACTOR) -> DataFrame:
+    """``(source_id, silent_since, usual_gap_seconds)``: silences of over ``factor`` times a source's usual gap.
+
+    ``arrivals`` has ``source_id`` and ``ingested_at``; equal times count once. The usual gap is the mean between
+    arrivals so far, so the first arrival has none. A silence that still lasts is measured up to the latest
+    arrival of any source. Arrivals are numbered in one global order, so no source gathers in one task.
+    """
+    times = arrivals.select("source_id", F.unix_micros("ingested_at").alias("at")).distinct()
+    placed = with_position(times, ["source_id", "at"])
+    begun = placed.groupBy("source_id").agg(F.min("pos").alias("first_pos"), F.min("at").alias("first_at"))
+    following = placed.select("source_id", (F.col("pos") - 1).alias("pos"), F.col("at").alias("next_at"))
+    latest = placed.agg(F.max("at")).first()[0]
+    gaps = F.col("pos") - F.col("first_pos")
+    silence = F.coalesce("next_at", F.lit(latest)) - F.col("at")
+    rows = placed.join(begun, "source_id").join(following, ["source_id", "pos"], "left").where((gaps > 0) & (silence * gaps > factor * (F.col("at") - F.col("first_at"))))
+    return rows.select("source_id", F.timestamp_micros("at").alias("silent_since"), ((F.col("at") - F.col("first_at")) / gaps / 1_000_000).alias("usual_gap_seconds"))
+
+
+# Reference SQL (DuckDB) of silences of over ten times the usual gap (UTC).
+SILENT_SOURCES_SQL = """
+SELECT source_id, ingested_at AT TIME ZONE 'UTC' AS silent_since, (moment - first_at) / gaps / 1000000 AS usual_gap_seconds
+FROM (SELECT source_id, ingested_at, epoch_us(ingested_at) AS moment, min(epoch_us(ingested_at)) OVER w AS first_at, row_number() OVER w - 1 AS gaps,
+             coalesce(lead(epoch_us(ingested_at)) OVER w, (SELECT max(epoch_us(ingested_at)) FROM entry_feed)) AS until
+      FROM (SELECT DISTINCT source_id, ingested_at FROM entry_feed) WINDOW w AS (PARTITION BY source_id ORDER BY ingested_at))
+WHERE gaps > 0 AND (until - moment) * gaps > 10 * (moment - first_at)
+"""
+
 # Reference SQL (DuckDB) of working sessions half an hour apart (UTC).
 DELIVERY_SESSIONS_SQL = """
 SELECT source_id, min(recorded_at) AT TIME ZONE 'UTC' AS started_at, max(recorded_at) AT TIME ZONE 'UTC' AS ended_at, count(*) AS entries

@@ -6,6 +6,8 @@ from lexispark.streaming.feed_stream import (
     maintained_lexicon,
     quarantine_stream,
     recorded_sessions,
+    recorded_silences,
+    start_arrival_times,
     start_feed_maintenance,
     start_lexicon_stream,
     start_quarantine_stream,
@@ -20,6 +22,8 @@ __all__ = [
     "quarantine_stream",
     "read_landing",
     "recorded_sessions",
+    "recorded_silences",
+    "start_arrival_times",
     "start_feed_maintenance",
     "start_lexicon_stream",
     "start_page_harvest",

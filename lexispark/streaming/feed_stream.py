@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexispark.operators.curate import build_lexicon
-from lexispark.operators.sessions import GAP_MINUTES, delivery_sessions
+from lexispark.operators.sessions import GAP_MINUTES, SILENCE_FACTOR, delivery_sessions, silent_sources
 from lexispark.operators.stats import category_counts
 from lexispark.schemas import ENTRIES
 from lexispark.sinks.tables import stored_rows
@@ -74,25 +74,36 @@ def maintained_category_counts(spark: SparkSession, path: str) -> DataFrame:
     return category_counts(maintained_lexicon(spark, path))
 
 
-def start_writing_times(feed: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the source and time of writing of each feed row at ``path``, for ``recorded_sessions``.
-
-    Nothing is held in state, so a row counts however late it arrives.
-    """
+def _keep(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Write each micro-batch to its folder. Nothing is held in state, so a row counts however late it arrives."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
-    times = feed.where("recorded_at is not null").select("entry_id", "source_id", "recorded_at")
-    writer = times.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def start_writing_times(feed: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the source and time of writing of each feed row at ``path``, for ``recorded_sessions``."""
+    return _keep(feed.where("recorded_at is not null").select("entry_id", "source_id", "recorded_at"), path, checkpoint, trigger)
+
+
+def start_arrival_times(feed: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the source and time of arrival of each feed row at ``path``, for ``recorded_silences``."""
+    return _keep(feed.select("source_id", "ingested_at"), path, checkpoint, trigger)
+
+
 def recorded_sessions(spark: SparkSession, path: str, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Each source's working sessions over all rows that the stream has kept at ``path`` so far."""
     return delivery_sessions(stored_rows(spark, path, "entry_id long, source_id int, recorded_at timestamp"), gap_minutes)
 
 
+def recorded_silences(spark: SparkSession, path: str, factor: int = SILENCE_FACTOR) -> DataFrame:
+    """Long silences of each source up to now, also those that still last, over all arrivals kept at ``path``."""
+    return silent_sources(stored_rows(spark, path, "source_id int, ingested_at timestamp"), factor)
+
+
 def quarantine_stream(feed: DataFrame) -> DataFrame:
     """Invalid feed rows with their reason, each delivery once.
 

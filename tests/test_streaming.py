@@ -24,6 +24,8 @@ from lexispark.streaming import (
     maintained_lexicon,
     read_landing,
     recorded_sessions,
+    recorded_silences,
+    start_arrival_times,
     start_feed_maintenance,
     start_lexicon_stream,
     start_page_harvest,
@@ -140,6 +142,25 @@ def test_late_entries_join_sessions_across_midnight(spark, tmp_path):
     assert run() == run() == [(1, -40, 15, 4), (2, 0, 0, 1), (2, 30, 30, 1)]
 
 
+def test_a_silence_is_reported_while_it_lasts(spark, tmp_path):
+    """Made-up hourly arrivals: source 1 falls silent after hour 3, source 2 goes on, source 3 arrives once."""
+    folder, start = str(tmp_path), datetime(2025, 1, 1)
+
+    def rows(*arrivals):
+        return [(i, source, i, None, None, None, None, start + timedelta(hours=at), 0) for i, (source, at) in enumerate(arrivals)]
+
+    def run():
+        start_arrival_times(read_landing(spark, f"{folder}/landing", ENTRY_FEED, 1), f"{folder}/times", f"{folder}/ck").awaitTermination()
+        return sorted((r["source_id"], (r["silent_since"] - start).total_seconds() / 3600, r["usual_gap_seconds"]) for r in recorded_silences(spark, f"{folder}/times").collect())
+
+    land(spark, rows((1, 0), (1, 1), (1, 1), (1, 3), (2, 0), (2, 9), (3, 0)), ENTRY_FEED, folder, 0)
+    assert run() == []
+    land(spark, rows((2, 18.5)), ENTRY_FEED, folder, 1)
+    assert run() == run() == [(1, 3.0, 5400.0)]
+    land(spark, rows((1, 19), (2, 27)), ENTRY_FEED, folder, 2)
+    assert run() == [(1, 3.0, 5400.0)]
+
+
 def test_quarantine_stream_once_per_delivery(spark, tmp_path):
     folder = str(tmp_path)
     out, checkpoint = f"{folder}/quarantine", f"{folder}/checkpoint"
