@@ -5,20 +5,76 @@ to the longest piece are joined to the table of pieces, which gives a lattice of
 over the edges finds the unit's segmentation. The model's pieces are merge rules of byte-pair
 encoding, so the fold takes edges by merge rank and joins two neighbouring symbols where an edge
 spans exactly them; a path of best total score would give other pieces than the model does.
+
+Ids return to the texts in two ways. A unit that makes up at least one in ``COMMON_UNITS`` of all
+occurrences is common; there can't be more than ``COMMON_UNITS`` of them, so every task gets their ids.
+Other units are joined to the documents that hold them, and as none of them is frequent, no key is hot.
 """
 
 from __future__ import annotations
 
 import os
+import re
+from collections import Counter
+from collections.abc import Iterator
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from lexispark.operators.ordering import ensure_checkpoint_dir
 from lexispark.sources.catalog import table_path
 
 SPACE = "▁"
-_UNIT = f"(?<=[^{SPACE}])(?={SPACE})|(?<=[\\n\\t])|(?=[\\n\\t])"
+COMMON_UNITS = 100_000
+LONG_UNIT = 64
+BATCH_IDS = 1 << 20
+_UNIT = re.compile(f"[\n\t]|{SPACE}+[^{SPACE}\n\t]*|[^{SPACE}\n\t]+")
+
+
+class TextUnits:
+    """Cuts texts into units, and folds those too long for a row of edges within the task."""
+
+    def __init__(self, pieces: list[Row]):
+        self.pieces = {p["piece"]: (p["rank"], p["id"]) for p in pieces if p["byte"] is None}
+        self.first_byte = min((p["id"] for p in pieces if p["byte"] == 0), default=0)
+        self.longest = max(map(len, self.pieces))
+        self.neighbours = {p[i:i + 2] for p in self.pieces for i in range(len(p) - 1)}
+
+    def cut(self, text: str | None) -> list[str]:
+        """Units of a text in order; longer ones are also cut between characters that no piece has side by side."""
+        if not text:
+            return []
+        units = _UNIT.findall(SPACE + text.replace(" ", SPACE))
+        if max(map(len, units)) <= self.longest:
+            return units
+        return list(chain.from_iterable([u] if len(u) <= self.longest else self._parts(u) for u in units))
+
+    def _parts(self, unit: str) -> Iterator[str]:
+        start = 0
+        for i in range(1, len(unit)):
+            if unit[i - 1:i + 1] not in self.neighbours:
+                yield unit[start:i]
+                start = i
+        yield unit[start:]
+
+    def fold(self, unit: str) -> list[int]:
+        """Ids of one unit by the same lattice and order of merges as ``encode_units``, in time that grows with its length."""
+        spans = ((at, size) for at in range(len(unit)) for size in range(2, min(self.longest, len(unit) - at) + 1))
+        edges = sorted((self.pieces[unit[at:at + size]][0], at, size) for at, size in spans if unit[at:at + size] in self.pieces)
+        sizes = [1] * len(unit)
+        for _, at, size in edges:
+            left = sizes[at]
+            if 0 < left < size and sizes[at + left] == size - left:
+                sizes[at], sizes[at + left] = size, 0
+        ids = []
+        for at, size in enumerate(sizes):
+            if size:
+                known = self.pieces.get(unit[at:at + size])
+                ids += [known[1]] if known else [self.first_byte + b for b in unit[at].encode()]
+        return ids
 
 
 def read_pieces(spark: SparkSession, model_file: str) -> DataFrame:
@@ -62,25 +118,63 @@ def encode_units(units: DataFrame, pieces: DataFrame) -> DataFrame:
 
 
 def encode_texts(documents: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``doc_id``, ``version`` (a hash of the text) and ``ids`` of each different document.
+    """``doc_id``, ``version`` (a hash of the text) and ``ids`` of each document.
 
-    A null or empty text has no ids. Rows that repeat both id and text give one row.
+    A null or empty text has no ids. Each row gives one row, also where rows repeat an id or a text.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
+    cutter = TextUnits(pieces.collect())
     text = F.col("text").cast("string")
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("version"), text.alias("text"))
-    marked = F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))
-    places = rows.where("text != ''").select("doc_id", "version", F.posexplode(F.split(marked, _UNIT)).alias("place", "unit")).where("unit != ''")
-    coded = encode_units(places.select("unit").distinct(), pieces)
-    whole = places.join(coded, "unit").groupBy("doc_id", "version").agg(F.sort_array(F.collect_set(F.struct("place", "ids"))).alias("parts"))
-    none = rows.where("text is null or text = ''").select("doc_id", "version", F.array().cast("array<int>").alias("ids")).distinct()
-    return whole.select("doc_id", "version", F.flatten(F.col("parts.ids")).alias("ids")).unionByName(none)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter()
+            for value in batch["text"]:
+                found.update(cutter.cut(value.as_py()))
+            found = {unit: n for unit, n in found.items() if len(unit) <= LONG_UNIT}
+            yield pa.record_batch({"unit": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
+
+    units = rows.select("text").mapInArrow(count, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n")).checkpoint()
+    coded = encode_units(units.select("unit"), pieces).join(units, "unit").checkpoint()
+    total = units.agg(F.sum("n")).first()[0] or 0
+    is_common = F.col("n") * COMMON_UNITS >= total
+    common = {r["unit"]: r["ids"] for r in coded.where(is_common).select("unit", "ids").toLocalIterator()}
+
+    def uncommon(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, versions, found = [], [], []
+            for doc_id, version, value in zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist(), batch["text"]):
+                own = [u for u in set(cutter.cut(value.as_py())) - common.keys() if len(u) <= LONG_UNIT]
+                found += own
+                ids += [doc_id] * len(own)
+                versions += [version] * len(own)
+            yield pa.record_batch({"doc_id": pa.array(ids, pa.int64()), "version": pa.array(versions, pa.int64()), "unit": pa.array(found, pa.string())})
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, ends, ids = 0, [0], []
+            for i in range(len(batch)):
+                own = {u["unit"]: u["ids"] for u in batch["own"][i].as_py() or ()}
+                for unit in cutter.cut(batch["text"][i].as_py()):
+                    ids += common.get(unit) or own.get(unit) or cutter.fold(unit)
+                ends.append(len(ids))
+                if len(ids) >= BATCH_IDS or i + 1 == len(batch):
+                    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+                    yield pa.record_batch({"doc_id": batch["doc_id"][first:i + 1], "version": batch["version"][first:i + 1], "ids": lists})
+                    first, ends, ids = i + 1, [0], []
+
+    held = rows.mapInArrow(uncommon, "doc_id long, version long, unit string").distinct().join(coded.where(~is_common), "unit")
+    own = held.groupBy("doc_id", "version").agg(F.collect_list(F.struct("unit", "ids")).alias("own"))
+    same = rows["doc_id"].eqNullSafe(own["doc_id"]) & (rows["version"] == own["version"])
+    return rows.join(own, same, "left").select(rows["doc_id"], rows["version"], "text", "own").mapInArrow(encode, "doc_id long, version long, ids array<int>")
 
 
 def decode_texts(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``doc_id``, ``version`` and ``text`` from ``ids``; the reverse of ``encode_texts``."""
+    """``doc_id``, ``version`` and ``text`` from ``ids``; the reverse of ``encode_texts``. Rows that repeat both id and text give one."""
     code = F.when(F.col("byte").isNotNull(), F.lpad(F.hex(F.col("byte").cast("long")), 2, "0")).otherwise(F.hex(F.encode("piece", "UTF-8")))
     codes = F.broadcast(pieces.select("id", code.alias("code")))
-    each = encoded.select("doc_id", "version", F.posexplode_outer("ids").alias("place", "id")).join(codes, "id", "left")
+    each = encoded.dropDuplicates(["doc_id", "version"]).select("doc_id", "version", F.posexplode_outer("ids").alias("place", "id")).join(codes, "id", "left")
     parts = each.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(F.struct("place", "code"))).alias("parts"))
     joined = F.translate(F.decode(F.unhex(F.array_join(F.col("parts.code"), "")), "UTF-8"), SPACE, " ")
     return parts.select("doc_id", "version", F.substring(joined, F.lit(2), F.length(joined)).alias("text"))
