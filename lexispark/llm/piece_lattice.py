@@ -6,9 +6,10 @@ over the edges finds the unit's segmentation. The model's pieces are merge rules
 encoding, so the fold takes edges by merge rank and joins two neighbouring symbols where an edge
 spans exactly them; a path of best total score would give other pieces than the model does.
 
-Ids return to the texts in two ways. A unit that makes up at least one in ``COMMON_UNITS`` of all
-occurrences is common; there can't be more than ``COMMON_UNITS`` of them, so every task gets their ids.
-Other units are joined to the documents that hold them, and as none of them is frequent, no key is hot.
+A unit that makes up at least one in ``COMMON_UNITS`` of all occurrences is common. There can't be more
+than ``COMMON_UNITS`` of them (in natural language there are a tenth), so every task gets their ids. The
+many rare spellings are folded where they stand, by the same edges in the same order: bringing their ids
+back by a join would shuffle several times the size of the texts.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import pyarrow as pa
@@ -28,14 +30,15 @@ from lexispark.operators.ordering import ensure_checkpoint_dir
 from lexispark.sources.catalog import table_path
 
 SPACE = "▁"
-COMMON_UNITS = 100_000
+COMMON_UNITS = 1_000_000
 LONG_UNIT = 64
+RECENT_UNITS = 50_000
 BATCH_IDS = 1 << 20
 _UNIT = re.compile(f"[\n\t]|{SPACE}+[^{SPACE}\n\t]*|[^{SPACE}\n\t]+")
 
 
 class TextUnits:
-    """Cuts texts into units, and folds those too long for a row of edges within the task."""
+    """Cuts texts into units, and folds single units within a task."""
 
     def __init__(self, pieces: list[Row]):
         self.pieces = {p["piece"]: (p["rank"], p["id"]) for p in pieces if p["byte"] is None}
@@ -62,8 +65,12 @@ class TextUnits:
 
     def fold(self, unit: str) -> list[int]:
         """Ids of one unit by the same lattice and order of merges as ``encode_units``, in time that grows with its length."""
-        spans = ((at, size) for at in range(len(unit)) for size in range(2, min(self.longest, len(unit) - at) + 1))
-        edges = sorted((self.pieces[unit[at:at + size]][0], at, size) for at, size in spans if unit[at:at + size] in self.pieces)
+        edges, find = [], self.pieces.get
+        for at in range(len(unit) - 1):
+            for end in range(at + 2, min(at + self.longest, len(unit)) + 1):
+                if piece := find(unit[at:end]):
+                    edges.append((piece[0], at, end - at))
+        edges.sort()
         sizes = [1] * len(unit)
         for _, at, size in edges:
             left = sizes[at]
@@ -136,38 +143,24 @@ def encode_texts(documents: DataFrame, pieces: DataFrame) -> DataFrame:
             yield pa.record_batch({"unit": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
 
     units = rows.select("text").mapInArrow(count, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n")).checkpoint()
-    coded = encode_units(units.select("unit"), pieces).join(units, "unit").checkpoint()
     total = units.agg(F.sum("n")).first()[0] or 0
-    is_common = F.col("n") * COMMON_UNITS >= total
-    common = {r["unit"]: r["ids"] for r in coded.where(is_common).select("unit", "ids").toLocalIterator()}
-
-    def uncommon(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, versions, found = [], [], []
-            for doc_id, version, value in zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist(), batch["text"]):
-                own = [u for u in set(cutter.cut(value.as_py())) - common.keys() if len(u) <= LONG_UNIT]
-                found += own
-                ids += [doc_id] * len(own)
-                versions += [version] * len(own)
-            yield pa.record_batch({"doc_id": pa.array(ids, pa.int64()), "version": pa.array(versions, pa.int64()), "unit": pa.array(found, pa.string())})
+    coded = encode_units(units.where(F.col("n") * COMMON_UNITS >= total).select("unit"), pieces)
+    common = {r["unit"]: r["ids"] for r in coded.toLocalIterator()}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fold = lru_cache(RECENT_UNITS)(cutter.fold)
         for batch in batches:
             first, ends, ids = 0, [0], []
-            for i in range(len(batch)):
-                own = {u["unit"]: u["ids"] for u in batch["own"][i].as_py() or ()}
-                for unit in cutter.cut(batch["text"][i].as_py()):
-                    ids += common.get(unit) or own.get(unit) or cutter.fold(unit)
+            for i, value in enumerate(batch["text"]):
+                for unit in cutter.cut(value.as_py()):
+                    ids += common.get(unit) or fold(unit)
                 ends.append(len(ids))
                 if len(ids) >= BATCH_IDS or i + 1 == len(batch):
                     lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
                     yield pa.record_batch({"doc_id": batch["doc_id"][first:i + 1], "version": batch["version"][first:i + 1], "ids": lists})
                     first, ends, ids = i + 1, [0], []
 
-    held = rows.mapInArrow(uncommon, "doc_id long, version long, unit string").distinct().join(coded.where(~is_common), "unit")
-    own = held.groupBy("doc_id", "version").agg(F.collect_list(F.struct("unit", "ids")).alias("own"))
-    same = rows["doc_id"].eqNullSafe(own["doc_id"]) & (rows["version"] == own["version"])
-    return rows.join(own, same, "left").select(rows["doc_id"], rows["version"], "text", "own").mapInArrow(encode, "doc_id long, version long, ids array<int>")
+    return rows.mapInArrow(encode, "doc_id long, version long, ids array<int>")
 
 
 def decode_texts(encoded: DataFrame, pieces: DataFrame) -> DataFrame:
