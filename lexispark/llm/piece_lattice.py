@@ -44,6 +44,7 @@ class TextUnits:
         self.pieces = {p["piece"]: (p["rank"], p["id"]) for p in pieces if p["byte"] is None}
         self.first_byte = min((p["id"] for p in pieces if p["byte"] == 0), default=0)
         self.longest = max(map(len, self.pieces))
+        self.beginnings = {p[:i] for p in self.pieces for i in range(1, len(p) + 1)}
         self.neighbours = {p[i:i + 2] for p in self.pieces for i in range(len(p) - 1)}
 
     def cut(self, text: str | None) -> list[str]:
@@ -67,8 +68,11 @@ class TextUnits:
         """Ids of one unit by the same lattice and order of merges as ``encode_units``, in time that grows with its length."""
         edges, find = [], self.pieces.get
         for at in range(len(unit) - 1):
-            for end in range(at + 2, min(at + self.longest, len(unit)) + 1):
-                if piece := find(unit[at:end]):
+            for end in range(at + 2, len(unit) + 1):
+                part = unit[at:end]
+                if part not in self.beginnings:
+                    break
+                if piece := find(part):
                     edges.append((piece[0], at, end - at))
         edges.sort()
         sizes = [1] * len(unit)
