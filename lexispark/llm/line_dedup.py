@@ -1,14 +1,13 @@
 """Fuzzy line deduplication: of lines that repeat with small edits, the corpus keeps one.
 
-Each distinct line is the set of its pairs of adjacent words; single words would let frequent ones
-decide, and make all lines of a language alike. Every key of a line joins a few minimum hashes of that
-set, and there are so many keys that two lines at the limit of likeness share one almost surely.
-Whether lines that share a key are alike is then decided on their words.
+An edited word changes only the few runs of adjacent words that it is part of. So in any fixed order of all
+runs, two lines with as many edits as allowed share one of their first runs, if enough of them are taken.
+These runs are a line's keys, and no pair of alike lines is missed. Runs of long words come first, as they
+are rare. Whether lines that share a key are alike is then decided on their words.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,17 +17,19 @@ from pyspark.sql import functions as F
 
 from lexispark.llm.components import connected_components
 from lexispark.llm.linking import broadcast_if_small, with_document
-from lexispark.llm.text_arrays import LOWER, chunks, mix, multipliers
+from lexispark.llm.text_arrays import LOWER, chunks, mix, windows
 from lexispark.operators.ordering import ensure_checkpoint_dir
 from lexispark.sources.catalog import table_path
 
 MIN_WORDS = 5
 SIMILARITY = 0.9
-HASHES_PER_KEY = 3
-RECALL = 0.99
-PAIRS_AT_ONCE = 1 << 20
-KEYS_IN_GROUP = 1 << 20
+LONGEST_RUN = 3
+KEYS_AT_ONCE = 1 << 19
+KEYS_IN_GROUP = 1 << 19
 GROUP_BYTES = 4 << 20
+FEW_LINES = 32
+BLOCK_LINES = 1024
+ROWS_TOGETHER = 1 << 15
 
 
 def most_edits(words: np.ndarray, similarity: float) -> np.ndarray:
@@ -36,30 +37,52 @@ def most_edits(words: np.ndarray, similarity: float) -> np.ndarray:
     return np.floor((1 - similarity) * words + 1e-9).astype(np.int64)
 
 
-def keys_needed(similarity: float, recall: float = RECALL) -> int:
-    """Keys per line so that two lines with as many edits as allowed share one with ``recall``.
+def most_edits_of_any(words: np.ndarray, similarity: float) -> np.ndarray:
+    """How many edits may lie between a line of so many words and any other line, also a longer one."""
+    return most_edits(words / similarity, similarity)
 
-    An edited word changes two pairs of words, which counts most in the shortest lines that allow it.
-    """
+
+def run_width(similarity: float) -> int:
+    """Words in a run, so that edits, as many as allowed, leave at least one run of every line whole."""
     words = np.arange(MIN_WORDS, 1000)
-    edits = most_edits(words, similarity)
-    words, edits = words[edits > 0], edits[edits > 0]
-    if not len(words):
-        return 1
-    overlap = float(np.min((words - 1 - 2 * edits) / (words - 1 + 2 * edits)))
-    if overlap <= 0:
-        raise ValueError(f"lines with a similarity of {similarity} can have no two adjacent words in common")
-    return math.ceil(math.log(1 - recall) / math.log(1 - overlap**HASHES_PER_KEY))
-
-
-def line_keys(pairs: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
-    """``count`` keys of 64 bits for each line, from the hashes of its pairs of words."""
-    odd = multipliers(count * HASHES_PER_KEY + 1, seed=23)
-    keys = np.repeat(np.arange(count, dtype=np.uint64)[:, None], len(starts), axis=1)
-    for i in range(count):
-        for j in range(HASHES_PER_KEY):
-            keys[i] = mix(keys[i] * odd[-1] + np.minimum.reduceat(pairs * odd[i * HASHES_PER_KEY + j], starts))
-    return keys
+    width = int(np.min(words // (most_edits_of_any(words, similarity) + 1)))
+    if not width:
+        raise ValueError(f"lines with a similarity of {similarity} can have no word in common")
+    return min(width, LONGEST_RUN)
+
+
+def line_keys(words: np.ndarray, sizes: np.ndarray, counts: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of lines of ``counts`` words, given by hash and size in bytes, and the number of each key's line.
+
+    A run that occurs again in its line is a run of its own, so that repetitive lines have enough of them.
+    """
+    width = run_width(similarity)
+    bounds = np.concatenate([[0], np.cumsum(counts)])
+    runs, first = windows(words, bounds, width, short=False)
+    line = np.repeat(np.arange(len(counts)), np.diff(first))
+    at = np.arange(len(runs)) + (bounds - first)[line]
+    size = np.concatenate([[0], np.cumsum(sizes)])
+    short = 255 - np.minimum(size[at + width] - size[at], 255)
+    runs = short.astype(np.uint64) << np.uint64(56) | runs >> np.uint64(8)
+    runs = runs[np.lexsort((runs, line))]
+    place = np.arange(len(runs))
+    new = np.append(True, (runs[1:] != runs[:-1]) | (line[1:] != line[:-1]))[:len(runs)]
+    again = place - np.maximum.accumulate(np.where(new, place, 0))
+    chosen = place - first[line] <= (width * most_edits_of_any(counts, similarity))[line]
+    return mix(runs[chosen] + again[chosen].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), line[chosen]
+
+
+def line_marks(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A number per line that tells most unlike lines apart: its count of words, and 48 bits that each word flips one of."""
+    bits = np.uint64(1) << (np.uint64(16) + words % np.uint64(48))
+    return np.bitwise_xor.reduceat(bits, np.cumsum(counts) - counts) | np.minimum(counts, 65535).astype(np.uint64)
+
+
+def may_be_alike(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether lines with these marks can be alike: an edit changes the count by one at most, and two bits."""
+    x, y = (a & np.uint64(65535)).astype(np.int64), (b & np.uint64(65535)).astype(np.int64)
+    most = most_edits(np.maximum(x, y), similarity)
+    return (np.abs(x - y) <= most) & (np.bitwise_count((a ^ b) >> np.uint64(16)) <= 2 * most)
 
 
 def word_edits(a: list, b: list) -> int:
@@ -113,22 +136,22 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _candidates(rows: DataFrame, lines: int, similarity: float) -> DataFrame:
-    """``(id, first)``: hashes of lines that share a key, each with the smallest one of that key.
+def _candidates(rows: DataFrame, keys: int, similarity: float) -> DataFrame:
+    """``(id, first, mark, key)``: pairs of hashes of lines that share a key and may be alike, with the mark of ``id``.
 
-    Keys are by far the most data here. So they travel as plain numbers, many to a row, and only once, to
-    groups of a bounded size however many ``lines`` there are.
+    Of a key with more than ``FEW_LINES`` lines only pairs with its smallest line are listed, and beside them each of
+    its other lines, with ``key`` and without ``first``. Keys are by far the most data here. So they travel as
+    plain numbers, many to a row, and only once, to groups of a bounded size however many ``keys`` there are.
     """
-    count = keys_needed(similarity)
-    parts = lines * count // KEYS_IN_GROUP + 1
+    parts = keys // KEYS_IN_GROUP + 1
 
     def deal(found: list[np.ndarray]) -> pa.RecordBatch:
-        pairs = np.concatenate(found)
-        part = (pairs[:, 0] % np.uint64(parts)).astype(np.int32)
+        keyed = np.concatenate(found)
+        part = (keyed[:, 0] % np.uint64(parts)).astype(np.int32)
         order = np.argsort(part, kind="stable")
         used, first = np.unique(part[order], return_index=True)
         return pa.RecordBatch.from_arrays(
-            [pa.array(used, pa.int32()), pa.array([x.tobytes() for x in np.split(pairs[order], first[1:])], pa.binary())], ["part", "pairs"]
+            [pa.array(used, pa.int32()), pa.array([x.tobytes() for x in np.split(keyed[order], first[1:])], pa.binary())], ["part", "keyed"]
         )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,39 +162,100 @@ def _candidates(rows: DataFrame, lines: int, similarity: float) -> DataFrame:
                 whole = chunk.line_hashes(counts, LOWER)
                 chosen = np.zeros(len(counts), bool)
                 chosen[np.unique(whole, return_index=True)[1]] = True
-                chosen &= (counts >= MIN_WORDS) & (most_edits(counts + 1, similarity) > 0)
+                chosen &= (counts >= MIN_WORDS) & (most_edits_of_any(counts, similarity) > 0)
                 if not chosen.any():
                     continue
-                hashes, own = chunk.word_hashes(LOWER)[np.repeat(chosen, counts)], counts[chosen]
-                ends = np.cumsum(own)
-                pairs = mix(np.delete(hashes * np.uint64(0x9E3779B97F4A7C15) + np.roll(hashes, -1), ends - 1))
-                keys = line_keys(pairs, ends - own - np.arange(len(ends)), count)
-                found.append(np.stack([keys.reshape(-1), np.tile(whole[chosen], count)], axis=1))
-                if sum(map(len, found)) >= PAIRS_AT_ONCE:
+                inside, own = np.repeat(chosen, counts), counts[chosen]
+                words = chunk.word_hashes(LOWER)[inside]
+                keys, line = line_keys(words, (chunk.ends - chunk.starts)[inside], own, similarity)
+                found.append(np.stack([keys, whole[chosen][line], line_marks(words, own)[line]], axis=1))
+                if sum(map(len, found)) >= KEYS_AT_ONCE:
                     yield deal(found)
                     found = []
         if found:
             yield deal(found)
 
     def link(table: pa.Table) -> pa.Table:
-        pairs = np.frombuffer(b"".join(table["pairs"].to_pylist()), np.int64).reshape(-1, 2)
-        key, line = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))].T
-        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        first = np.repeat(line[starts], np.diff(np.append(starts, len(key))))
-        apart = line != first
-        links = np.unique(np.stack([line[apart], first[apart]], axis=1), axis=0)
-        return pa.table({"id": links[:, 0], "first": links[:, 1]})
+        keyed = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["keyed"]]).reshape(-1, 3)
+        keyed = keyed[np.argsort(keyed[:, 0])]
+        again = keyed[1:, 0] == keyed[:-1, 0]
+        keyed = keyed[np.append(again, False) | np.append(False, again)]
+        keyed = keyed[np.lexsort((keyed[:, 1], keyed[:, 0]))]
+        keyed = keyed[np.append(True, (keyed[1:, :2] != keyed[:-1, :2]).any(axis=1))[:len(keyed)]]
+        key, line, mark = keyed.T
+        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+        sizes = np.diff(np.append(starts, len(key)))
+        first, end, many = np.repeat(starts, sizes), np.repeat(starts + sizes, sizes), np.repeat(sizes > FEW_LINES, sizes)
+        others = np.flatnonzero(many & (first != np.arange(len(key))))
+        pairs, few = [(others, first[others])], np.flatnonzero(~many)
+        for apart in range(1, FEW_LINES):
+            few = few[few + apart < end[few]]
+            pairs.append((few + apart, few))
+        pairs = [np.stack([line[a], line[b], mark[a]], axis=1)[may_be_alike(mark[a], mark[b], similarity)] for a, b in pairs]
+        pairs = np.unique(np.concatenate(pairs), axis=0).view(np.int64)
+        return pa.table(
+            {
+                "id": np.concatenate([pairs[:, 0], line[others].view(np.int64)]),
+                "first": pa.array(np.concatenate([pairs[:, 1], np.zeros(len(others), np.int64)]), mask=np.arange(len(pairs) + len(others)) >= len(pairs)),
+                "mark": np.concatenate([pairs[:, 2], mark[others].view(np.int64)]),
+                "key": np.concatenate([np.zeros(len(pairs), np.int64), key[others].view(np.int64)]),
+            }
+        )
 
-    return rows.select("text").mapInArrow(describe, "part int, pairs binary").groupBy("part").applyInArrow(link, "id long, first long").distinct()
+    dealt = rows.select("text").mapInArrow(describe, "part int, keyed binary").groupBy("part")
+    return dealt.applyInArrow(link, "id long, first long, mark long, key long")
 
 
-def _links(candidates: DataFrame, lines: DataFrame, with_text: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+def _long_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per line 1,024 bits, each flipped by some of the words; they tell long lines apart, too."""
+    for batch in batches:
+        for chunk in chunks(batch["text"]):
+            words, bits = chunk.word_hashes(LOWER), np.zeros((len(chunk), 16), np.uint64)
+            line = np.repeat(np.arange(len(chunk)), np.diff(chunk.bounds))
+            np.bitwise_xor.at(bits, (line, (words >> np.uint64(6) & np.uint64(15)).astype(np.int64)), np.uint64(1) << (words & np.uint64(63)))
+            yield pa.RecordBatch.from_arrays([batch["id"].slice(chunk.first, len(chunk)), pa.array([x.tobytes() for x in bits], pa.binary())], ["id", "bits"])
+
+
+def _candidates_apart(shared: DataFrame, linked: DataFrame, with_text: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+    """``(id, first, mark)``: all pairs that share a key in ``shared``, may be alike, and are not ``linked`` yet.
+
+    Keys whose lines are all linked by now are finished. The lines of others meet in blocks of bounded size.
+    """
+    placed = shared.select("key", "id", "mark").join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    counts = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.ceil(F.count("*") / BLOCK_LINES).alias("n"))
+    unfinished = placed.join(counts.where("x != y").drop("x", "y"), "key").withColumn("own", F.pmod(F.xxhash64("id"), "n")).checkpoint()
+    groups = unfinished.count() // ROWS_TOGETHER + 1
+    marks = with_text(unfinished.select("id").distinct()).select("id", "text").mapInArrow(_long_marks, "id long, bits binary")
+    met = unfinished.join(marks, "id").withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)))
+    met = met.withColumn("a", F.least("own", "with")).withColumn("b", F.greatest("own", "with")).withColumn("group", F.pmod(F.xxhash64("key"), F.lit(groups)))
+
+    def pair(table: pa.Table) -> pa.Table:
+        ids, component, own, key = (table[c].to_numpy() for c in ("id", "component", "own", "key"))
+        order = np.argsort(key, kind="stable")
+        ids, component, own, key, mark = ids[order], component[order], own[order], key[order], table["mark"].to_numpy().view(np.uint64)[order]
+        bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(-1, 16)[order]
+        ends, crossed, found = np.searchsorted(key, key, "right"), table["a"][0] != table["b"][0], [np.zeros((0, 3), np.int64)]
+        for i, end in enumerate(ends):
+            near = may_be_alike(mark[i + 1:end], mark[i], similarity) & (component[i + 1:end] != component[i])
+            other = i + 1 + np.flatnonzero(near & (own[i + 1:end] != own[i]) if crossed else near)
+            if len(other):
+                most = most_edits(np.maximum(mark[other] & np.uint64(65535), mark[i] & np.uint64(65535)), similarity)
+                other = other[np.bitwise_count(bits[other] ^ bits[i]).sum(axis=1) <= 2 * most]
+                low, high = np.minimum(ids[other], ids[i]), np.maximum(ids[other], ids[i])
+                found.append(np.stack([high, low, np.where(high == ids[i], mark[i], mark[other]).view(np.int64)], axis=1))
+        return pa.table(dict(zip(("id", "first", "mark"), np.unique(np.concatenate(found), axis=0).T)))
+
+    columns = met.select("group", "a", "b", "key", "own", "id", "mark", "component", "bits")
+    return columns.groupBy("group", "a", "b").applyInArrow(pair, "id long, first long, mark long")
+
+
+def _links(candidates: DataFrame, with_text: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
     """The candidate pairs ``(id, first)`` whose lines are alike.
 
-    Every line is compared with its first one only. Pairs travel in groups of about ``GROUP_BYTES`` of text.
-    A first line with more partners than that is sent along with each part of them.
+    Pairs travel in groups of about ``GROUP_BYTES`` of text. A first line with more partners than that is sent along
+    with each part of them.
     """
-    sized = candidates.join(lines.groupBy(F.col("hash").alias("id")).agg((8 * F.max("n_words")).alias("size")), "id").checkpoint()
+    sized = candidates.select("id", "first", (F.col("mark").bitwiseAND(65535) * 8).alias("size")).distinct().checkpoint()
     total = sized.agg(F.sum("size")).first()[0] or 0
     groups = 2 * total // GROUP_BYTES + 1
     loads = sized.groupBy("first").agg(F.ceil(4 * F.sum("size") / GROUP_BYTES).alias("loads"))
@@ -186,7 +270,7 @@ def _links(candidates: DataFrame, lines: DataFrame, with_text: Callable[[DataFra
         linked = [i for i in np.flatnonzero(ids != firsts) if alike(words[place[firsts[i]]], words[i], similarity)]
         return pa.table({"id": ids[linked].astype(np.int64), "first": firsts[linked].astype(np.int64)})
 
-    return with_text(placed).select("group", "first", "id", "text").groupBy("group").applyInArrow(compare, "id long, first long")
+    return with_text(placed).select("group", "first", "id", "text").groupBy("group").applyInArrow(compare, "id long, first long").checkpoint()
 
 
 def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -207,8 +291,15 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
         texts = rows.join(broadcast_if_small(at.select("hash", "at.*")), ["id", "version"]).select(F.col("hash").alias("id"), F.split("text", "\n")[F.col("line")].alias("text"))
         return placed.join(texts.dropDuplicates(["id"]), "id")
 
-    links = _links(_candidates(rows, lines.count(), similarity), lines, with_text, similarity)
-    linked = connected_components(links, "id", "first").select(F.col("id").alias("hash"), "component")
+    words = lines.agg(F.sum("n_words")).first()[0] or 0
+    candidates = _candidates(rows, int(words * run_width(similarity) * (1 / similarity - 1)), similarity).checkpoint()
+    links = _links(candidates.where("first is not null"), with_text, similarity)
+    linked = connected_components(links, "id", "first")
+    shared = candidates.where("first is null")
+    if not shared.isEmpty():
+        more = _links(_candidates_apart(shared, linked, with_text, similarity), with_text, similarity)
+        linked = connected_components(links.unionByName(more), "id", "first")
+    linked = linked.select(F.col("id").alias("hash"), "component")
     several = lines.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash").unionByName(linked.select("hash")).distinct()
     found = lines.join(several, "hash").join(linked, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
     first = found.groupBy("component").agg(F.min(place).alias("first"))
