@@ -29,7 +29,7 @@ KEYS_IN_GROUP = 1 << 19
 GROUP_BYTES = 4 << 20
 FEW_LINES = 32
 BLOCK_LINES = 1024
-ROWS_TOGETHER = 1 << 15
+ROWS_TOGETHER = 1 << 17
 
 
 def most_edits(words: np.ndarray, similarity: float) -> np.ndarray:
