@@ -29,6 +29,7 @@ KEYS_IN_GROUP = 1 << 19
 GROUP_BYTES = 4 << 20
 FEW_LINES = 32
 BLOCK_LINES = 1024
+PAIRS_AT_ONCE = 1 << 16
 ROWS_TOGETHER = 1 << 17
 
 
@@ -64,7 +65,8 @@ def line_keys(words: np.ndarray, sizes: np.ndarray, counts: np.ndarray, similari
     size = np.concatenate([[0], np.cumsum(sizes)])
     short = 255 - np.minimum(size[at + width] - size[at], 255)
     runs = short.astype(np.uint64) << np.uint64(56) | runs >> np.uint64(8)
-    runs = runs[np.lexsort((runs, line))]
+    order = np.argsort(runs)
+    runs = runs[order[np.argsort(line[order].astype(np.uint16 if len(counts) <= 65536 else np.int64), kind="stable")]]
     place = np.arange(len(runs))
     new = np.append(True, (runs[1:] != runs[:-1]) | (line[1:] != line[:-1]))[:len(runs)]
     again = place - np.maximum.accumulate(np.where(new, place, 0))
@@ -78,6 +80,14 @@ def line_marks(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.bitwise_xor.reduceat(bits, np.cumsum(counts) - counts) | np.minimum(counts, 65535).astype(np.uint64)
 
 
+def long_marks(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per line 1,024 bits, each flipped by some of the words; they tell long lines apart, too."""
+    line = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    bits = np.zeros((len(bounds) - 1) * 16, np.uint64)
+    np.bitwise_xor.at(bits, line * 16 + (words >> np.uint64(6) & np.uint64(15)).astype(np.int64), np.uint64(1) << (words & np.uint64(63)))
+    return bits.reshape(-1, 16)
+
+
 def may_be_alike(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
     """Whether lines with these marks can be alike: an edit changes the count by one at most, and two bits."""
     x, y = (a & np.uint64(65535)).astype(np.int64), (b & np.uint64(65535)).astype(np.int64)
@@ -117,10 +127,7 @@ def alike(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
     first = int(apart[0]) if len(apart) else short
     apart = np.flatnonzero(a[len(a) - short + first:][::-1] != b[len(b) - short + first:][::-1])
     last = int(apart[0]) if len(apart) else short - first
-    a, b = a[first:len(a) - last], b[first:len(b) - last]
-    if max(len(a), len(b)) - np.isin(a, b).sum() > most:
-        return False
-    return word_edits(a.tolist(), b.tolist()) <= most
+    return word_edits(a[first:len(a) - last].tolist(), b[first:len(b) - last].tolist()) <= most
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,14 +135,20 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in chunks(batch["text"]):
             text, number, _, counts = chunk.lines()
-            whole, enough = chunk.line_hashes(counts, LOWER), counts >= MIN_WORDS
-            own = batch.slice(chunk.first, len(chunk)).take(pa.array(text[enough]))
+            whole, enough = chunk.line_hashes(counts, chunk.word_hashes(LOWER)), counts >= MIN_WORDS
+            own = pa.array(chunk.first + text[enough])
             yield pa.RecordBatch.from_arrays(
-                [own["id"], own["version"], pa.array(number[enough], pa.int32()), pa.array(whole[enough].view(np.int64)), pa.array(counts[enough], pa.int32())],
+                [batch["id"].take(own), batch["version"].take(own), pa.array(number[enough], pa.int32()), pa.array(whole[enough].view(np.int64)), pa.array(counts[enough], pa.int32())],
                 ["id", "version", "line", "hash", "n_words"],
             )
 
 
+def _different(rows: np.ndarray) -> np.ndarray:
+    """Each row of numbers once."""
+    rows = rows[np.lexsort(rows.T)]
+    return rows[np.append(True, (rows[1:] != rows[:-1]).any(axis=1))[:len(rows)]]
+
+
 def _candidates(rows: DataFrame, keys: int, similarity: float) -> DataFrame:
     """``(id, first, mark, key)``: pairs of hashes of lines that share a key and may be alike, with the mark of ``id``.
 
@@ -159,14 +172,15 @@ def _candidates(rows: DataFrame, keys: int, similarity: float) -> DataFrame:
         for batch in batches:
             for chunk in chunks(batch["text"]):
                 _, _, _, counts = chunk.lines()
-                whole = chunk.line_hashes(counts, LOWER)
+                words = chunk.word_hashes(LOWER)
+                whole = chunk.line_hashes(counts, words)
                 chosen = np.zeros(len(counts), bool)
                 chosen[np.unique(whole, return_index=True)[1]] = True
                 chosen &= (counts >= MIN_WORDS) & (most_edits_of_any(counts, similarity) > 0)
                 if not chosen.any():
                     continue
                 inside, own = np.repeat(chosen, counts), counts[chosen]
-                words = chunk.word_hashes(LOWER)[inside]
+                words = words[inside]
                 keys, line = line_keys(words, (chunk.ends - chunk.starts)[inside], own, similarity)
                 found.append(np.stack([keys, whole[chosen][line], line_marks(words, own)[line]], axis=1))
                 if sum(map(len, found)) >= KEYS_AT_ONCE:
@@ -177,9 +191,9 @@ def _candidates(rows: DataFrame, keys: int, similarity: float) -> DataFrame:
 
     def link(table: pa.Table) -> pa.Table:
         keyed = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["keyed"]]).reshape(-1, 3)
-        keyed = keyed[np.argsort(keyed[:, 0])]
-        again = keyed[1:, 0] == keyed[:-1, 0]
-        keyed = keyed[np.append(again, False) | np.append(False, again)]
+        order = np.argsort(keyed[:, 0])
+        again = np.diff(keyed[order, 0]) == 0
+        keyed = keyed[order[np.append(again, False) | np.append(False, again)]]
         keyed = keyed[np.lexsort((keyed[:, 1], keyed[:, 0]))]
         keyed = keyed[np.append(True, (keyed[1:, :2] != keyed[:-1, :2]).any(axis=1))[:len(keyed)]]
         key, line, mark = keyed.T
@@ -192,7 +206,7 @@ def _candidates(rows: DataFrame, keys: int, similarity: float) -> DataFrame:
             few = few[few + apart < end[few]]
             pairs.append((few + apart, few))
         pairs = [np.stack([line[a], line[b], mark[a]], axis=1)[may_be_alike(mark[a], mark[b], similarity)] for a, b in pairs]
-        pairs = np.unique(np.concatenate(pairs), axis=0).view(np.int64)
+        pairs = _different(np.concatenate(pairs)).view(np.int64)
         return pa.table(
             {
                 "id": np.concatenate([pairs[:, 0], line[others].view(np.int64)]),
@@ -207,15 +221,19 @@ def _candidates(rows: DataFrame, keys: int, similarity: float) -> DataFrame:
 
 
 def _long_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per line 1,024 bits, each flipped by some of the words; they tell long lines apart, too."""
+    """The long marks of lines, by ``id``."""
     for batch in batches:
         for chunk in chunks(batch["text"]):
-            words, bits = chunk.word_hashes(LOWER), np.zeros((len(chunk), 16), np.uint64)
-            line = np.repeat(np.arange(len(chunk)), np.diff(chunk.bounds))
-            np.bitwise_xor.at(bits, (line, (words >> np.uint64(6) & np.uint64(15)).astype(np.int64)), np.uint64(1) << (words & np.uint64(63)))
+            bits = long_marks(chunk.word_hashes(LOWER), chunk.bounds)
             yield pa.RecordBatch.from_arrays([batch["id"].slice(chunk.first, len(chunk)), pa.array([x.tobytes() for x in bits], pa.binary())], ["id", "bits"])
 
 
+def _long_marks_alike(bits: np.ndarray, counts: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether lines a and b can be alike by their long marks; the lowest 16 bits of ``counts`` are their counts of words."""
+    most = most_edits(np.maximum(counts[a] & np.uint64(65535), counts[b] & np.uint64(65535)), similarity)
+    return np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1) <= 2 * most
+
+
 def _candidates_apart(shared: DataFrame, linked: DataFrame, with_text: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
     """``(id, first, mark)``: all pairs that share a key in ``shared``, may be alike, and are not ``linked`` yet.
 
@@ -235,15 +253,20 @@ def _candidates_apart(shared: DataFrame, linked: DataFrame, with_text: Callable[
         ids, component, own, key, mark = ids[order], component[order], own[order], key[order], table["mark"].to_numpy().view(np.uint64)[order]
         bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(-1, 16)[order]
         ends, crossed, found = np.searchsorted(key, key, "right"), table["a"][0] != table["b"][0], [np.zeros((0, 3), np.int64)]
-        for i, end in enumerate(ends):
-            near = may_be_alike(mark[i + 1:end], mark[i], similarity) & (component[i + 1:end] != component[i])
-            other = i + 1 + np.flatnonzero(near & (own[i + 1:end] != own[i]) if crossed else near)
-            if len(other):
-                most = most_edits(np.maximum(mark[other] & np.uint64(65535), mark[i] & np.uint64(65535)), similarity)
-                other = other[np.bitwise_count(bits[other] ^ bits[i]).sum(axis=1) <= 2 * most]
-                low, high = np.minimum(ids[other], ids[i]), np.maximum(ids[other], ids[i])
-                found.append(np.stack([high, low, np.where(high == ids[i], mark[i], mark[other]).view(np.int64)], axis=1))
-        return pa.table(dict(zip(("id", "first", "mark"), np.unique(np.concatenate(found), axis=0).T)))
+        i = 0
+        while i < len(key):
+            end = ends[i]
+            rows = slice(i, min(end, i + PAIRS_AT_ONCE // (end - i) + 1))
+            near = (component[rows, None] != component[i:end]) & (np.arange(i, rows.stop)[:, None] < np.arange(i, end))
+            if crossed:
+                near &= own[rows, None] != own[i:end]
+            a, b = i + np.stack(np.nonzero(near & may_be_alike(mark[rows, None], mark[i:end], similarity)))
+            alike = _long_marks_alike(bits, mark, a, b, similarity)
+            a, b = a[alike], b[alike]
+            high = np.where(ids[a] > ids[b], a, b)
+            found.append(np.stack([ids[high], np.minimum(ids[a], ids[b]), mark[high].view(np.int64)], axis=1))
+            i = rows.stop
+        return pa.table(dict(zip(("id", "first", "mark"), _different(np.concatenate(found)).T)))
 
     columns = met.select("group", "a", "b", "key", "own", "id", "mark", "component", "bits")
     return columns.groupBy("group", "a", "b").applyInArrow(pair, "id long, first long, mark long")
@@ -265,9 +288,17 @@ def _links(candidates: DataFrame, with_text: Callable[[DataFrame], DataFrame], s
 
     def compare(table: pa.Table) -> pa.Table:
         ids, firsts = table["id"].to_numpy(), table["first"].to_numpy()
-        words = [hashes[a:b] for chunk in chunks(table["text"]) for hashes in [chunk.word_hashes(LOWER)] for a, b in zip(chunk.bounds, chunk.bounds[1:])]
-        place = {ids[i]: i for i in np.flatnonzero(ids == firsts)}
-        linked = [i for i in np.flatnonzero(ids != firsts) if alike(words[place[firsts[i]]], words[i], similarity)]
+        words, bits = [], []
+        for chunk in chunks(table["text"]):
+            hashes = chunk.word_hashes(LOWER)
+            words += [hashes[a:b] for a, b in zip(chunk.bounds, chunk.bounds[1:])]
+            bits.append(long_marks(hashes, chunk.bounds))
+        place = {firsts[i]: i for i in np.flatnonzero(ids == firsts)}
+        others = np.flatnonzero(ids != firsts)
+        own = np.array([place[x] for x in firsts[others]], np.int64)
+        counts = np.minimum([len(x) for x in words], 65535).astype(np.uint64)
+        near = _long_marks_alike(np.concatenate(bits), counts, own, others, similarity)
+        linked = [i for first, i in zip(own[near], others[near]) if alike(words[first], words[i], similarity)]
         return pa.table({"id": ids[linked].astype(np.int64), "first": firsts[linked].astype(np.int64)})
 
     return with_text(placed).select("group", "first", "id", "text").groupBy("group").applyInArrow(compare, "id long, first long").checkpoint()

@@ -68,7 +68,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 _repeated_words(runs, run_bounds, chunk.bounds),
             ]
             lines = pa.StructArray.from_arrays(
-                [pa.array(number, pa.int32()), pa.array(chunk.line_hashes(counts, LOWER).view(np.int64)), pa.array(counts, pa.int32())],
+                [pa.array(number, pa.int32()), pa.array(chunk.line_hashes(counts, chunk.word_hashes(LOWER)).view(np.int64)), pa.array(counts, pa.int32())],
                 ["line", "hash", "words"],
             )
             bounds = np.concatenate([[0], np.cumsum(per_text)]).astype(np.int32)

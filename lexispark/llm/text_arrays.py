@@ -99,13 +99,13 @@ class TextChunk:
         number = np.searchsorted(breaks, starts) - np.searchsorted(breaks, self.offsets[text])
         return text, number, starts, counts
 
-    def line_hashes(self, counts: np.ndarray, letters: np.ndarray | None = None) -> np.ndarray:
-        """A hash of each line's word sequence, whatever the white space between the words."""
+    def line_hashes(self, counts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """A hash of each line's sequence of ``words``, given by their hashes, whatever the white space between them."""
         if not len(counts):
             return np.zeros(0, np.uint64)
         first = np.cumsum(counts) - counts
         place = (np.arange(len(self.starts)) - np.repeat(first, counts)).astype(np.uint64)
-        return mix(np.add.reduceat(mix(self.word_hashes(letters) + place * np.uint64(_BASE)), first))
+        return mix(np.add.reduceat(mix(words + place * np.uint64(_BASE)), first))
 
     def raw_line_hashes(self, starts: np.ndarray) -> np.ndarray:
         """A hash of all bytes of each line, white space included, without its line feed."""
