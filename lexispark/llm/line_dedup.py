@@ -9,6 +9,7 @@ are rare. Whether lines that share a key are alike is then decided on their word
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexispark.llm.components import connected_components
-from lexispark.llm.linking import broadcast_if_small, with_document
+from lexispark.llm.linking import broadcast_if_small, confirm_candidates, with_document
 from lexispark.llm.text_arrays import LOWER, chunks, mix, windows
 from lexispark.operators.ordering import ensure_checkpoint_dir
 from lexispark.sources.catalog import table_path
@@ -234,10 +235,30 @@ def _long_marks_alike(bits: np.ndarray, counts: np.ndarray, a: np.ndarray, b: np
     return np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1) <= 2 * most
 
 
+class _Chains:
+    """Joins numbered lines into chains, and tells which joins were needed."""
+
+    def __init__(self, count: int):
+        self.chain, self.members = np.arange(count), {}
+
+    def join(self, line: int, others: np.ndarray) -> np.ndarray:
+        """Put ``others`` into the chain of ``line``; returns one of them for each chain that was another before."""
+        own = self.chain[line]
+        chains, at = np.unique(self.chain[others], return_index=True)
+        new = chains != own
+        for chain in chains[new].tolist():
+            moved = self.members.pop(chain, [chain])
+            self.chain[moved] = own
+            self.members.setdefault(own, [own]).extend(moved)
+        return others[at[new]]
+
+
 def _candidates_apart(shared: DataFrame, linked: DataFrame, with_text: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
-    """``(id, first, mark)``: all pairs that share a key in ``shared``, may be alike, and are not ``linked`` yet.
+    """``(id, first)``: pairs that chain up all lines that share a key in ``shared``, may be alike, and are not ``linked`` yet.
 
-    Keys whose lines are all linked by now are finished. The lines of others meet in blocks of bounded size.
+    Of lines that may all be alike, such as many copies of one with small edits, only as many pairs are given as
+    chain them up, not each with each. Keys whose lines are all linked by now are finished. The lines of others
+    meet in blocks of bounded size.
     """
     placed = shared.select("key", "id", "mark").join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
     counts = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.ceil(F.count("*") / BLOCK_LINES).alias("n"))
@@ -248,28 +269,68 @@ def _candidates_apart(shared: DataFrame, linked: DataFrame, with_text: Callable[
     met = met.withColumn("a", F.least("own", "with")).withColumn("b", F.greatest("own", "with")).withColumn("group", F.pmod(F.xxhash64("key"), F.lit(groups)))
 
     def pair(table: pa.Table) -> pa.Table:
+        crossed = table["a"][0] != table["b"][0]
         ids, component, own, key = (table[c].to_numpy() for c in ("id", "component", "own", "key"))
         order = np.argsort(key, kind="stable")
-        ids, component, own, key, mark = ids[order], component[order], own[order], key[order], table["mark"].to_numpy().view(np.uint64)[order]
-        bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(-1, 16)[order]
-        ends, crossed, found = np.searchsorted(key, key, "right"), table["a"][0] != table["b"][0], [np.zeros((0, 3), np.int64)]
+        component, own, key, mark = component[order], own[order], key[order], table["mark"].to_numpy().view(np.uint64)[order]
+        ids, place, line = np.unique(ids, return_index=True, return_inverse=True)
+        bits = np.frombuffer(b"".join(table["bits"].take(pa.array(place)).to_pylist()), np.uint64).reshape(-1, 16)
+        line, ends, chains, found = line[order], np.searchsorted(key, key, "right"), _Chains(len(ids)), [np.zeros((0, 2), np.int64)]
+        counts = np.zeros(len(ids), np.uint64)
+        counts[line] = mark
         i = 0
         while i < len(key):
             end = ends[i]
             rows = slice(i, min(end, i + PAIRS_AT_ONCE // (end - i) + 1))
             near = (component[rows, None] != component[i:end]) & (np.arange(i, rows.stop)[:, None] < np.arange(i, end))
+            near &= chains.chain[line[rows], None] != chains.chain[line[i:end]]
             if crossed:
                 near &= own[rows, None] != own[i:end]
-            a, b = i + np.stack(np.nonzero(near & may_be_alike(mark[rows, None], mark[i:end], similarity)))
-            alike = _long_marks_alike(bits, mark, a, b, similarity)
+            a, b = line[i + np.stack(np.nonzero(near & may_be_alike(mark[rows, None], mark[i:end], similarity)))]
+            alike = _long_marks_alike(bits, counts, a, b, similarity)
             a, b = a[alike], b[alike]
-            high = np.where(ids[a] > ids[b], a, b)
-            found.append(np.stack([ids[high], np.minimum(ids[a], ids[b]), mark[high].view(np.int64)], axis=1))
+            for one, others in zip(a[np.flatnonzero(np.diff(a, prepend=-1))], np.split(b, np.flatnonzero(np.diff(a)) + 1)):
+                joined = chains.join(one, others)
+                found.append(np.stack([ids[joined], np.full(len(joined), ids[one])], axis=1))
             i = rows.stop
-        return pa.table(dict(zip(("id", "first", "mark"), _different(np.concatenate(found)).T)))
+        return pa.table(dict(zip(("id", "first"), np.concatenate(found).T)))
 
     columns = met.select("group", "a", "b", "key", "own", "id", "mark", "component", "bits")
-    return columns.groupBy("group", "a", "b").applyInArrow(pair, "id long, first long, mark long")
+    return columns.groupBy("group", "a", "b").applyInArrow(pair, "id long, first long")
+
+
+def _coded(texts: pa.ChunkedArray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Of each line the hashes of its words, its long marks, and its count of words."""
+    words, bits = [], []
+    for chunk in chunks(texts):
+        hashes = chunk.word_hashes(LOWER)
+        words += [hashes[a:b] for a, b in zip(chunk.bounds, chunk.bounds[1:])]
+        bits.append(long_marks(hashes, chunk.bounds))
+    return words, np.concatenate(bits), np.minimum([len(x) for x in words], 65535).astype(np.uint64)
+
+
+def word_tallies(words: list[np.ndarray]) -> np.ndarray:
+    """Per line how many of its words fall into each of 1,024 bins."""
+    return np.stack([np.bincount((x & np.uint64(1023)).astype(np.int64), minlength=1024) for x in words]).astype(np.int32)
+
+
+def alike_groups(texts: pa.Array, similarity: float) -> np.ndarray:
+    """For each of some lines the index of the first one that it is alike with, through others if need be."""
+    words, bits, counts = _coded(texts)
+    group, tallies = np.full(len(words), -1), word_tallies(words)
+    for first in range(len(words)):
+        if group[first] < 0:
+            group[first], front = first, [first]
+            while front:
+                line, others = front.pop(), np.flatnonzero(group < 0)
+                others = others[_long_marks_alike(bits, counts, line, others, similarity)]
+                more = tallies[others] - tallies[line]
+                missing = np.maximum(np.maximum(more, 0).sum(axis=1), np.maximum(-more, 0).sum(axis=1))
+                others = others[missing <= most_edits(np.maximum(counts[others], counts[line]), similarity)]
+                found = [i for i in others.tolist() if alike(words[line], words[i], similarity)]
+                group[found] = first
+                front += found
+    return group
 
 
 def _links(candidates: DataFrame, with_text: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
@@ -288,16 +349,11 @@ def _links(candidates: DataFrame, with_text: Callable[[DataFrame], DataFrame], s
 
     def compare(table: pa.Table) -> pa.Table:
         ids, firsts = table["id"].to_numpy(), table["first"].to_numpy()
-        words, bits = [], []
-        for chunk in chunks(table["text"]):
-            hashes = chunk.word_hashes(LOWER)
-            words += [hashes[a:b] for a, b in zip(chunk.bounds, chunk.bounds[1:])]
-            bits.append(long_marks(hashes, chunk.bounds))
+        words, bits, counts = _coded(table["text"])
         place = {firsts[i]: i for i in np.flatnonzero(ids == firsts)}
         others = np.flatnonzero(ids != firsts)
         own = np.array([place[x] for x in firsts[others]], np.int64)
-        counts = np.minimum([len(x) for x in words], 65535).astype(np.uint64)
-        near = _long_marks_alike(np.concatenate(bits), counts, own, others, similarity)
+        near = _long_marks_alike(bits, counts, own, others, similarity)
         linked = [i for first, i in zip(own[near], others[near]) if alike(words[first], words[i], similarity)]
         return pa.table({"id": ids[linked].astype(np.int64), "first": firsts[linked].astype(np.int64)})
 
@@ -328,8 +384,10 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     linked = connected_components(links, "id", "first")
     shared = candidates.where("first is null")
     if not shared.isEmpty():
-        more = _links(_candidates_apart(shared, linked, with_text, similarity), with_text, similarity)
-        linked = connected_components(links.unionByName(more), "id", "first")
+        apart = _candidates_apart(shared, linked, with_text, similarity).checkpoint()
+        sizes = lines.groupBy(F.col("hash").alias("id")).agg(F.first("n_words").alias("n_words")).select("id", (8 * F.col("n_words")).alias("size"))
+        more = confirm_candidates(apart, sizes, with_text, partial(alike_groups, similarity=similarity))
+        linked = connected_components(linked.unionByName(more), "id", "component")
     linked = linked.select(F.col("id").alias("hash"), "component")
     several = lines.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash").unionByName(linked.select("hash")).distinct()
     found = lines.join(several, "hash").join(linked, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
