@@ -202,11 +202,15 @@ def _candidates(rows: DataFrame, keys: int, similarity: float) -> DataFrame:
         sizes = np.diff(np.append(starts, len(key)))
         first, end, many = np.repeat(starts, sizes), np.repeat(starts + sizes, sizes), np.repeat(sizes > FEW_LINES, sizes)
         others = np.flatnonzero(many & (first != np.arange(len(key))))
-        pairs, few = [(others, first[others])], np.flatnonzero(~many)
+
+        def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            alike = may_be_alike(mark[a], mark[b], similarity)
+            return np.stack([line[a[alike]], line[b[alike]], mark[a[alike]]], axis=1)
+
+        pairs, few = [near(others, first[others])], np.flatnonzero(~many)
         for apart in range(1, FEW_LINES):
             few = few[few + apart < end[few]]
-            pairs.append((few + apart, few))
-        pairs = [np.stack([line[a], line[b], mark[a]], axis=1)[may_be_alike(mark[a], mark[b], similarity)] for a, b in pairs]
+            pairs.append(near(few + apart, few))
         pairs = _different(np.concatenate(pairs)).view(np.int64)
         return pa.table(
             {
