@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lexispark.llm.text_arrays import TextChunk, chunks
+from lexispark.llm.text_arrays import LOWER, SEPARATOR, TextChunk, chunks
 from lexispark.sources.catalog import table_path
 
 CONTEXTS = (512, 1024, 2048, 4096)
@@ -50,8 +51,26 @@ class WordTokenizer:
         vocabulary = self.encoder.get_vocab()
         self.final = np.zeros(max(vocabulary.values()) + 1, bool)
         self.final[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        normalizer = self.encoder.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+        self.marks = np.zeros(256, bool)
+        self.marks[[token.content.encode()[0] for token in self.encoder.get_added_tokens_decoder().values()]] = True
         self.hashes, self.starts, self.sizes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
+    def _word_hashes(self, chunk: TextChunk) -> np.ndarray:
+        """Equal for words that have the same ids: A-Z count as a-z if the tokenizer lower-cases.
+
+        Not so in words that may hold a special token, which is found before lower-casing.
+        """
+        if not self.lowers:
+            return chunk.word_hashes()
+        hashes, marks = chunk.word_hashes(LOWER), np.flatnonzero(self.marks[chunk.data])
+        marks = marks[~SEPARATOR[chunk.data[marks]]]
+        if len(marks):
+            special = np.unique(np.searchsorted(chunk.starts, marks, "right") - 1)
+            hashes[special] = chunk.word_hashes()[special]
+        return hashes
+
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.encoder.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
@@ -98,7 +117,7 @@ class WordTokenizer:
         """Ids of all texts of a chunk one after another, and where each text's ids begin."""
         if not len(chunk.starts):
             return np.zeros(0, np.uint32), np.zeros(len(chunk) + 1, np.int64)
-        different, first, which = np.unique(chunk.word_hashes(), return_index=True, return_inverse=True)
+        different, first, which = np.unique(self._word_hashes(chunk), return_index=True, return_inverse=True)
         known = np.isin(different, self.hashes, assume_unique=True)
         if not known.all() and len(self.hashes) + (~known).sum() > CACHED_WORDS:
             known[:] = False
