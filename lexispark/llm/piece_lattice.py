@@ -8,8 +8,8 @@ spans exactly them; a path of best total score would give other pieces than the
 
 A unit that makes up at least one in ``COMMON_UNITS`` of all occurrences is common. There can't be more
 than ``COMMON_UNITS`` of them (in natural language there are a tenth), so every task gets their ids. The
-many rare spellings are folded where they stand, by the same edges in the same order: bringing their ids
-back by a join would shuffle several times the size of the texts.
+many rare spellings are folded where they stand, many at once, by the same edges in the same order: bringing
+their ids back by a join would shuffle several times the size of the texts.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ SPACE = "▁"
 COMMON_UNITS = 1_000_000
 LONG_UNIT = 64
 RECENT_UNITS = 50_000
+UNITS_AT_ONCE = 1 << 17
 BATCH_IDS = 1 << 20
 _UNIT = re.compile(f"[\n\t]|{SPACE}+[^{SPACE}\n\t]*|[^{SPACE}\n\t]+")
 
@@ -46,6 +47,18 @@ class TextUnits:
         self.longest = max(map(len, self.pieces))
         self.beginnings = {p[:i] for p in self.pieces for i in range(1, len(p) + 1)}
         self.neighbours = {p[i:i + 2] for p in self.pieces for i in range(len(p) - 1)}
+        self._number_beginnings()
+
+    def _number_beginnings(self) -> None:
+        """Number the beginnings of pieces, so that arrays of them can be looked up with one more character each."""
+        number = {"": 0} | {p: i for i, p in enumerate(sorted(self.beginnings), 1)}
+        steps = np.array([number[p[:-1]] << 21 | ord(p[-1]) for p in number if p], np.int64)
+        order = np.argsort(steps)
+        self.steps, self.reached = steps[order], order + 1
+        self.piece_ids, self.piece_ranks = np.full(len(number), -1), np.zeros(len(number), np.int64)
+        at = [number[p] for p in self.pieces]
+        self.piece_ids[at] = [i for _, i in self.pieces.values()]
+        self.piece_ranks[at] = np.unique([rank for rank, _ in self.pieces.values()], return_inverse=True)[1]
 
     def cut(self, text: str | None) -> list[str]:
         """Units of a text in order; longer ones are also cut between characters that no piece has side by side."""
@@ -87,6 +100,55 @@ class TextUnits:
                 ids += [known[1]] if known else [self.first_byte + b for b in unit[at].encode()]
         return ids
 
+    def _edges(self, codes: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, size and number of every piece in some characters, each with ``room`` characters up to its unit's end."""
+        at, begun, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), []
+        for size in range(1, self.longest + 1):
+            inside = room[at] >= size
+            at = at[inside]
+            step = begun[inside] << 21 | codes[at + size - 1]
+            place = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            known = self.steps[place] == step
+            at, begun = at[known], self.reached[place[known]]
+            whole = self.piece_ids[begun] >= 0
+            found.append((at[whole], np.full(np.count_nonzero(whole), size), begun[whole]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def fold_all(self, units: list[str]) -> list[list[int]]:
+        """Ids of each unit as ``fold`` gives them: the next edge of every unit is taken at the same time."""
+        if not units:
+            return []
+        lengths = np.array([len(u) for u in units])
+        ends = np.cumsum(lengths)
+        unit = np.repeat(np.arange(len(units)), lengths)
+        codes = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32).astype(np.int64)
+        at, size, piece = self._edges(codes, ends[unit] - np.arange(len(codes)))
+        ids, single = np.full(len(codes), -1), size == 1
+        ids[at[single]] = self.piece_ids[piece[single]]
+        at, size, piece = at[~single], size[~single], piece[~single]
+        place = (at - (ends - lengths)[unit[at]]) * (self.longest + 1) + size
+        order = np.argsort((unit[at] * len(self.piece_ranks) + self.piece_ranks[piece]) * (lengths.max() * (self.longest + 1)) + place)
+        at, size, piece = at[order], size[order], self.piece_ids[piece[order]]
+        counts = np.bincount(unit[at], minlength=len(units))
+        most_first = np.argsort(-counts)
+        following, remaining = (np.cumsum(counts) - counts)[most_first], -counts[most_first]
+        sizes = np.append(np.ones(len(codes), np.int64), 0)
+        for turn in range(counts.max()):
+            edge = following[:np.searchsorted(remaining, -turn)] + turn
+            start, whole = at[edge], size[edge]
+            left = sizes[start]
+            fits = np.flatnonzero((left > 0) & (left < whole))
+            fits = fits[sizes[start[fits] + left[fits]] == whole[fits] - left[fits]]
+            start = start[fits]
+            sizes[start + left[fits]] = 0
+            sizes[start], ids[start] = whole[fits], piece[edge[fits]]
+        stay = np.flatnonzero(sizes)
+        bounds = np.searchsorted(stay, np.append(0, ends)).tolist()
+        ids = ids[stay]
+        spelled = set(unit[stay[ids < 0]].tolist())
+        ids = ids.tolist()
+        return [self.fold(u) if i in spelled else ids[a:b] for i, (u, a, b) in enumerate(zip(units, bounds, bounds[1:]))]
+
 
 def read_pieces(spark: SparkSession, model_file: str) -> DataFrame:
     """``id``, ``piece``, ``rank`` (lower merges first), ``byte`` (null but for byte pieces) of a model; its vocabulary bounds the rows."""
@@ -152,13 +214,27 @@ def encode_texts(documents: DataFrame, pieces: DataFrame) -> DataFrame:
     common = {r["unit"]: r["ids"] for r in coded.toLocalIterator()}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fold = lru_cache(RECENT_UNITS)(cutter.fold)
+        known = dict(common)
         for batch in batches:
-            first, ends, ids = 0, [0], []
+            first, ends, ids, waiting, held = 0, [0], [], [], 0
             for i, value in enumerate(batch["text"]):
-                for unit in cutter.cut(value.as_py()):
-                    ids += common.get(unit) or fold(unit)
-                ends.append(len(ids))
+                waiting.append(cutter.cut(value.as_py()))
+                held += len(waiting[-1])
+                if held < UNITS_AT_ONCE and i + 1 < len(batch):
+                    continue
+                new = set().union(*waiting).difference(known)
+                short = [unit for unit in new if len(unit) <= LONG_UNIT]
+                known.update(zip(short, cutter.fold_all(short)))
+                long = new.difference(short)
+                known.update((unit, cutter.fold(unit)) for unit in long)
+                for units in waiting:
+                    ids += chain.from_iterable(map(known.__getitem__, units))
+                    ends.append(len(ids))
+                for unit in long:
+                    del known[unit]
+                if len(known) > len(common) + RECENT_UNITS:
+                    known = dict(common)
+                waiting, held = [], 0
                 if len(ids) >= BATCH_IDS or i + 1 == len(batch):
                     lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
                     yield pa.record_batch({"doc_id": batch["doc_id"][first:i + 1], "version": batch["version"][first:i + 1], "ids": lists})
