@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexispark.llm.components import connected_components
-from lexispark.llm.linking import broadcast_if_small, confirm_candidates, with_document
+from lexispark.llm.linking import broadcast_if_small, confirm_candidates, stored_columns, with_document
 from lexispark.llm.text_arrays import LOWER, chunks, mix, windows
 from lexispark.operators.ordering import ensure_checkpoint_dir
 from lexispark.sources.catalog import table_path
@@ -131,6 +131,17 @@ def alike(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
     return word_edits(a[first:len(a) - last].tolist(), b[first:len(b) - last].tolist()) <= most
 
 
+def differ_in_few_places(words: list[np.ndarray], a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether lines a and b have equally many words, and so few of them differ where they stand that the lines are alike."""
+    sizes = np.array([len(x) for x in words], np.int64)
+    found = (sizes[a] == sizes[b]) & (sizes[a] > 0)
+    if found.any():
+        left, right = (np.concatenate([words[i] for i in x[found].tolist()]) for x in (a, b))
+        counts = sizes[a[found]]
+        found[found] = np.add.reduceat(left != right, np.cumsum(counts) - counts, dtype=np.int64) <= most_edits(counts, similarity)
+    return found
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text the place, hash and length of its lines with enough words."""
     for batch in batches:
@@ -343,7 +354,8 @@ def _links(candidates: DataFrame, with_text: Callable[[DataFrame], DataFrame], s
     Pairs travel in groups of about ``GROUP_BYTES`` of text. A first line with more partners than that is sent along
     with each part of them.
     """
-    sized = candidates.select("id", "first", (F.col("mark").bitwiseAND(65535) * 8).alias("size")).distinct().checkpoint()
+    sized = candidates.select("id", "first", (F.col("mark").bitwiseAND(65535) * 8).alias("size")).distinct()
+    sized = stored_columns(sized)
     total = sized.agg(F.sum("size")).first()[0] or 0
     groups = 2 * total // GROUP_BYTES + 1
     loads = sized.groupBy("first").agg(F.ceil(4 * F.sum("size") / GROUP_BYTES).alias("loads"))
@@ -358,7 +370,10 @@ def _links(candidates: DataFrame, with_text: Callable[[DataFrame], DataFrame], s
         others = np.flatnonzero(ids != firsts)
         own = np.array([place[x] for x in firsts[others]], np.int64)
         near = _long_marks_alike(bits, counts, own, others, similarity)
-        linked = [i for first, i in zip(own[near], others[near]) if alike(words[first], words[i], similarity)]
+        own, others = own[near], others[near]
+        found = differ_in_few_places(words, own, others, similarity)
+        shifted = [i for first, i in zip(own[~found], others[~found]) if alike(words[first], words[i], similarity)]
+        linked = np.concatenate([others[found], np.array(shifted, np.int64)])
         return pa.table({"id": ids[linked].astype(np.int64), "first": firsts[linked].astype(np.int64)})
 
     return with_text(placed).select("group", "first", "id", "text").groupBy("group").applyInArrow(compare, "id long, first long").checkpoint()
@@ -374,22 +389,26 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     ensure_checkpoint_dir(documents.sparkSession)
     text = F.col("text").cast("string")
     rows = documents.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64(text).alias("version"), text.alias("text")).where("id is not null")
-    lines = rows.mapInArrow(_describe, "id long, version long, line int, hash long, n_words int").checkpoint()
+    lines = stored_columns(rows.mapInArrow(_describe, "id long, version long, line int, hash long, n_words int"))
     place = F.struct("id", "version", "line")
 
+    words = lines.agg(F.sum("n_words")).first()[0] or 0
+    candidates = stored_columns(_candidates(rows, int(words * run_width(similarity) * (1 / similarity - 1)), similarity))
+    used = candidates.select(F.explode(F.array("id", "first")).alias("hash")).distinct()
+    firsts = stored_columns(lines.join(used, "hash").groupBy("hash").agg(F.min(place).alias("at"), F.max("n_words").alias("n_words")).select("hash", "at.*", "n_words"))
+
     def with_text(placed: DataFrame) -> DataFrame:
-        at = lines.join(placed.select(F.col("id").alias("hash")).distinct(), "hash").groupBy("hash").agg(F.min(place).alias("at"))
-        texts = rows.join(broadcast_if_small(at.select("hash", "at.*")), ["id", "version"]).select(F.col("hash").alias("id"), F.split("text", "\n")[F.col("line")].alias("text"))
+        at = firsts.drop("n_words").join(placed.select(F.col("id").alias("hash")).distinct(), "hash")
+        split = rows.select("id", "version", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+        texts = split.join(broadcast_if_small(at), ["id", "version", "line"]).select(F.col("hash").alias("id"), "text")
         return placed.join(texts.dropDuplicates(["id"]), "id")
 
-    words = lines.agg(F.sum("n_words")).first()[0] or 0
-    candidates = _candidates(rows, int(words * run_width(similarity) * (1 / similarity - 1)), similarity).checkpoint()
     links = _links(candidates.where("first is not null"), with_text, similarity)
     linked = connected_components(links, "id", "first")
     shared = candidates.where("first is null")
     if not shared.isEmpty():
         apart = _candidates_apart(shared, linked, with_text, similarity).checkpoint()
-        sizes = lines.groupBy(F.col("hash").alias("id")).agg(F.first("n_words").alias("n_words")).select("id", (8 * F.col("n_words")).alias("size"))
+        sizes = firsts.select(F.col("hash").alias("id"), (8 * F.col("n_words")).alias("size"))
         more = confirm_candidates(apart, sizes, with_text, partial(alike_groups, similarity=similarity))
         linked = connected_components(linked.unionByName(more), "id", "component")
     linked = linked.select(F.col("id").alias("hash"), "component")

@@ -9,6 +9,7 @@ with its rows. Only clusters that still fall apart have their blocks compared wi
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexispark.llm.components import connected_components
+from lexispark.operators.ordering import ensure_checkpoint_dir
 
 BLOCK_ROWS = 800
 BROADCAST_ROWS = 500_000
@@ -24,6 +26,16 @@ BLOCK_CHARS = 8 << 20
 _COLUMNS = 4096
 
 
+def stored_columns(rows: DataFrame) -> DataFrame:
+    """``rows`` written below the session's checkpoint folder and read from there.
+
+    Like a checkpoint, but by column: for many rows that are read again and again, a few columns at a time.
+    """
+    folder = f"{ensure_checkpoint_dir(rows.sparkSession)}/rows-{uuid.uuid4()}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def broadcast_if_small(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """``rows`` stored, to be broadcast if there are at most ``most`` of them, and shuffled otherwise.
 

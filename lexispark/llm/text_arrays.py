@@ -2,7 +2,7 @@
 
 Texts are read as the UTF-8 bytes of an Arrow string column. A word is a run of characters other
 than space and U+0009 to U+000D. Those separators are single bytes, so words are found on bytes,
-whatever the language. Work goes through in chunks of a few megabytes, so memory stays bounded
+whatever the language. Work goes through in chunks that fit a processor's cache, so memory stays bounded
 however many or long the texts of a batch are; only a single text longer than a chunk is taken whole.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 
 SEPARATOR = np.zeros(256, bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
